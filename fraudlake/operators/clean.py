@@ -88,3 +88,144 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
         .transform(deduplicate)
         .transform(drop_incomplete)
     )
+
+
+def replicate(df: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
+    """Repeats each row ``count`` times (rows with 0 vanish).
+
+    Copies are generated in chunks of at most ``chunk`` rows, so no row ever
+    holds an array proportional to a very large count.
+    """
+    n = F.col(count).cast("long")
+    size = F.lit(chunk).cast("long")
+    chunks = df.filter(n > 0).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / size).cast("long")))
+    )
+    rows = chunks.withColumn("_size", F.least(size, n - F.col("_chunk") * size)).withColumn(
+        "_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size")))
+    )
+    return rows.drop("_chunk", "_size", "_i", count)
+
+
+def stage_counts(raw: DataFrame) -> DataFrame:
+    """Row and column counts of the raw, processed and feature zones, with drop counts.
+
+    Computed from one row per transaction ID, without materialising either
+    zone: an ID has a kept copy when any copy is complete, and the kept copy
+    has no parsed time when no complete copy has one.
+    """
+    from fraudlake.schemas import FEATURES, PROCESSED, RAW
+
+    parsed = parse_iso_utc("transaction_ts")
+    complete = is_complete()
+    per_id = raw.groupBy("transaction_id").agg(
+        F.count("*").alias("n"),
+        F.max(complete).alias("has_complete"),
+        F.max(complete & parsed.isNotNull()).alias("has_scorable"),
+    )
+    kept = F.col("transaction_id").isNotNull() & F.col("has_complete")
+    totals = per_id.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.count_if(kept).alias("processed"),
+        F.coalesce(F.sum(F.when(kept, F.col("n"))), F.lit(0)).alias("kept_id_rows"),
+        F.count_if(kept & ~F.col("has_scorable")).alias("unscorable"),
+    )
+    zero = F.lit(0).cast("long")
+    stages = F.array(
+        F.struct(
+            F.lit("raw").alias("stage"),
+            F.col("rows").cast("long").alias("row_count"),
+            F.lit(len(RAW.fields)).alias("column_count"),
+            zero.alias("dropped_duplicates"),
+            zero.alias("dropped_incomplete"),
+            zero.alias("dropped_unscorable"),
+        ),
+        F.struct(
+            F.lit("processed").alias("stage"),
+            F.col("processed").cast("long").alias("row_count"),
+            F.lit(len(PROCESSED.fields)).alias("column_count"),
+            (F.col("kept_id_rows") - F.col("processed")).cast("long").alias("dropped_duplicates"),
+            (F.col("rows") - F.col("kept_id_rows")).cast("long").alias("dropped_incomplete"),
+            zero.alias("dropped_unscorable"),
+        ),
+        F.struct(
+            F.lit("features").alias("stage"),
+            (F.col("processed") - F.col("unscorable")).cast("long").alias("row_count"),
+            F.lit(len(FEATURES.fields)).alias("column_count"),
+            zero.alias("dropped_duplicates"),
+            zero.alias("dropped_incomplete"),
+            F.col("unscorable").cast("long").alias("dropped_unscorable"),
+        ),
+    )
+    return totals.select(F.inline(stages))
+
+
+QUARANTINE_COLUMNS = ("reason", "transaction_id", "transaction_ts", "year", "month", "day")
+
+
+def quarantine_rows(raw: DataFrame) -> DataFrame:
+    """Every raw row that does not reach the feature zone, with the reason.
+
+    ``null_id``: no transaction ID. ``incomplete``: no copy of the ID has a
+    customer and an amount. ``duplicate``: another copy was kept.
+    ``unparseable_ts``: the kept copy, whose time did not parse.
+
+    Identical rows are first collapsed into one row with a count, and the
+    kept copy of each ID is found by the same partial minimum as
+    ``deduplicate``; the output is then expanded from the counts, so an ID
+    with very many copies never becomes one large group.
+    """
+    columns = raw.columns
+    keys = ["transaction_id"]
+    parsed = raw.withColumn("_parsed_ts", parse_iso_utc("transaction_ts"))
+    contents = parsed.groupBy(*parsed.columns).agg(F.count("*").alias("_copies"))
+    order_cols = [c if c != "transaction_ts" else "_parsed_ts" for c in columns]
+
+    def order_struct() -> Column:
+        return F.struct(*copy_order(order_cols, keys, "_parsed_ts"), F.col("transaction_ts").alias("_text"))
+
+    kept = (
+        contents.filter(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
+        .agg(F.min(order_struct()).alias("_kept"))
+    )
+    joined = contents.join(kept, "transaction_id", "left")
+    copies = F.col("_copies")
+    is_kept = order_struct().eqNullSafe(F.col("_kept"))
+
+    def out(reason: str, n: Column) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), n.cast("long").alias("n"))
+
+    outcomes = (
+        F.when(F.col("transaction_id").isNull(), F.array(out("null_id", copies)))
+        .when(F.col("_kept._incomplete") == 1, F.array(out("incomplete", copies)))
+        .when(
+            is_kept & F.col("_kept._parsed_ts").isNull(),
+            F.array(out("unparseable_ts", F.lit(1)), out("duplicate", copies - 1)),
+        )
+        .when(is_kept, F.array(out("duplicate", copies - 1)))
+        .otherwise(F.array(out("duplicate", copies)))
+    )
+    counted = joined.select(*[c for c in QUARANTINE_COLUMNS if c != "reason"], F.inline(outcomes))
+    return replicate(counted, "n").select(*QUARANTINE_COLUMNS)
+
+
+def merge_history(history: DataFrame, slice_clean: DataFrame) -> DataFrame:
+    """Merges the cleaned rows of a new raw slice into a processed history by ID.
+
+    IDs only in the history stay, IDs only in the slice are added, and for
+    an ID in both the better copy wins: earliest parsed time (nulls last),
+    then earliest arrival date; a tie keeps the history row.
+    """
+    columns = history.columns
+    both = history.select(*columns, F.lit(0).alias("_src")).unionByName(
+        slice_clean.select(*columns, F.lit(1).alias("_src"))
+    )
+    order = [F.col("transaction_ts").isNull().cast("int").alias("_ts_missing"), F.col("transaction_ts")]
+    order += [F.col(c) for c in PARTITION_COLUMNS]
+    order += [F.col("_src")]
+    order += [F.col(c) for c in columns if c not in ("transaction_id", "transaction_ts") and c not in PARTITION_COLUMNS]
+    best = both.groupBy("transaction_id").agg(F.min(F.struct(*order)).alias("best"))
+    return best.select(
+        *[F.col(c) if c == "transaction_id" else F.col(f"best.{c}").alias(c) for c in columns]
+    )

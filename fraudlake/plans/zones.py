@@ -52,30 +52,47 @@ _ORDER_TAIL = ", ".join(
     )
 )
 
-# Common table expressions: `parsed` (times parsed), `processed` (one kept copy per ID).
-PROCESSED_CTES = rf"""
-parsed AS (
-  SELECT * REPLACE (
-    CASE WHEN regexp_full_match(transaction_ts,
-        '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?')
+# DuckDB expression of the parsed payment time (UTC), from the text column `transaction_ts`.
+PARSED_TS_SQL = r"""CASE WHEN regexp_full_match(transaction_ts,
+        '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?')
       THEN timezone('UTC', TRY_CAST(
-        CASE WHEN regexp_matches(transaction_ts, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')
+        CASE WHEN regexp_matches(transaction_ts, '(Z|[+-][0-9]{2}:[0-9]{2})$')
              THEN transaction_ts ELSE transaction_ts || 'Z' END AS TIMESTAMPTZ))
-    END AS transaction_ts)
-  FROM raw_transactions
+    END"""
+
+# DuckDB ORDER BY of the copies of one ID, best first, over parsed times.
+COPY_ORDER_SQL = (
+    "CASE WHEN customer_id IS NOT NULL AND amount IS NOT NULL THEN 0 ELSE 1 END, "
+    f"transaction_ts IS NULL, transaction_ts, year, month, day, {_ORDER_TAIL}"
+)
+
+
+def processed_ctes(source: str = "raw_transactions", name: str = "processed") -> str:
+    """CTEs computing the processed rows of ``source`` as ``name``.
+
+    For the default name the helpers are `parsed` (every row, times parsed)
+    and `ranked`; otherwise they are prefixed with ``name``.
+    """
+    parsed = "parsed" if name == "processed" else f"{name}_parsed"
+    ranked = "ranked" if name == "processed" else f"{name}_ranked"
+    return f"""
+{parsed} AS (
+  SELECT * REPLACE ({PARSED_TS_SQL} AS transaction_ts)
+  FROM {source}
 ),
-ranked AS (
-  SELECT *, row_number() OVER (
-    PARTITION BY transaction_id
-    ORDER BY CASE WHEN customer_id IS NOT NULL AND amount IS NOT NULL THEN 0 ELSE 1 END,
-             transaction_ts IS NULL, transaction_ts, year, month, day, {_ORDER_TAIL}) AS copy_rank
-  FROM parsed WHERE transaction_id IS NOT NULL
+{ranked} AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {COPY_ORDER_SQL}) AS copy_rank
+  FROM {parsed} WHERE transaction_id IS NOT NULL
 ),
-processed AS (
-  SELECT * EXCLUDE (copy_rank) FROM ranked
+{name} AS (
+  SELECT * EXCLUDE (copy_rank) FROM {ranked}
   WHERE copy_rank = 1 AND customer_id IS NOT NULL AND amount IS NOT NULL
 )"""
 
+
+# Common table expressions: `parsed` (times parsed), `processed` (one kept copy per ID).
+PROCESSED_CTES = processed_ctes()
+
 # Adds `features`: the feature zone's rows.
 FEATURE_CTES = (
     PROCESSED_CTES

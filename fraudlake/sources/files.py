@@ -20,12 +20,17 @@ def scan_raw(spark: SparkSession, path: str, schema: StructType = RAW) -> DataFr
 
     The schema declares the partitions as strings, so ``month=03`` stays "03".
     """
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    return (
+        spark.read.schema(schema).option("mode", "PERMISSIVE").json(path).select(*schema.fieldNames())
+    )
 
 
 def scan_processed(spark: SparkSession, path: str, schema: StructType = PROCESSED) -> DataFrame:
-    """Processed or feature zone: partitioned Parquet."""
-    return spark.read.schema(schema).parquet(path)
+    """Processed or feature zone: partitioned Parquet, columns in schema order.
+
+    Spark lists the partition columns last; the select restores the zone's order.
+    """
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
