@@ -93,10 +93,8 @@ def processed_ctes(source: str = "raw_transactions", name: str = "processed") ->
 # Common table expressions: `parsed` (times parsed), `processed` (one kept copy per ID).
 PROCESSED_CTES = processed_ctes()
 
-# Adds `features`: the feature zone's rows.
-FEATURE_CTES = (
-    PROCESSED_CTES
-    + """,
+# Continues `processed` into `features`: the feature zone's rows.
+FEATURE_TAIL_CTES = """,
 flagged AS (
   SELECT *,
     CAST(hour(transaction_ts) AS INTEGER) AS transaction_hour,
@@ -117,7 +115,9 @@ features AS (
                  WHEN fraud_risk_score >= 2 THEN 'MEDIUM' ELSE 'LOW' END AS fraud_risk_band
   FROM scored
 )"""
-)
+
+# Adds `features`: the feature zone's rows.
+FEATURE_CTES = PROCESSED_CTES + FEATURE_TAIL_CTES
 
 # The processed zone: one kept, complete copy per transaction ID.
 PROCESSED_ZONE_SQL = f"WITH {PROCESSED_CTES}\nSELECT * FROM processed"
