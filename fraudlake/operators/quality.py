@@ -16,8 +16,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from fraudlake.schemas import CONTENT_FIELDS, PARTITION_COLUMNS
+from fraudlake.streaming.records import TEXT_FIELDS, typed_field
 
 HIGH_VALUE_THRESHOLD = 1000
 FRAUD_TYPES = ("HIGH_VALUE", "GEO_ANOMALY", "VELOCITY")
@@ -307,3 +309,57 @@ def quality_report_by_day(
 ) -> DataFrame:
     """The report for each arrival-date partition on its own."""
     return quality_counts(tx, customers, accounts, merchants, by=PARTITION_COLUMNS)
+
+
+BATCH_COLUMNS = ("batch_id", "file_name", "parsed") + QUALITY_COLUMNS
+
+
+def parse_batch_body(body) -> tuple[Column, Column]:
+    """(is a JSON array, its payment objects) of a batch file's text.
+
+    Fields are read as text and cast one by one, as on the stream, so an
+    odd value type spoils only that value, never the file.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    element = StructType([f for f in TEXT_FIELDS.fields if not f.name.startswith("_")])
+    parsed = F.from_json(body, ArrayType(element))
+    text = F.trim(body)
+    ok = F.coalesce(parsed.isNotNull() & text.startswith("[") & text.endswith("]"), F.lit(False))
+    typed = F.transform(
+        parsed,
+        lambda t: F.struct(*[typed_field(t, f.name).alias(f.name) for f in element.fields]),
+    )
+    return ok, typed
+
+
+def validate_json_batches(
+    batches: DataFrame, customers: DataFrame, accounts: DataFrame, merchants: DataFrame
+) -> DataFrame:
+    """The validator per labelled batch file, each body one JSON array of payments.
+
+    A body that is not a JSON array gives an ERROR row with zero counts and
+    never fails the job; an empty array passes. The payments of all files
+    are checked together by ``quality_counts`` grouped by file.
+    """
+    ok, rows = parse_batch_body("body")
+    files = batches.select("batch_id", "file_name", ok.alias("parsed"), rows.alias("rows"))
+    payments = files.filter("parsed").select("batch_id", F.explode("rows").alias("t")).select(
+        "batch_id", "t.*"
+    )
+    counts = quality_counts(payments, customers, accounts, merchants, by=["batch_id"]).drop("status")
+    joined = files.drop("rows").join(counts, "batch_id", "left")
+    filled = joined.select(
+        "batch_id",
+        "file_name",
+        "parsed",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in QUALITY_COLUMNS[:-1]],
+    )
+    clean = F.lit(True)
+    for c in _VIOLATIONS:
+        clean = clean & (F.col(c) == 0)
+    status = (
+        F.when(~F.col("parsed"), F.lit("ERROR"))
+        .when(clean, F.lit("PASS"))
+        .otherwise(F.lit("FAIL"))
+    )
+    return filled.withColumn("status", status).select(*BATCH_COLUMNS)

@@ -62,7 +62,8 @@ def error_type(data) -> Column:
     )
 
 
-def _typed(parsed: Column, name: str) -> Column:
+def typed_field(parsed: Column, name: str) -> Column:
+    """Field ``name`` of a text-parsed record, cast to its payment type."""
     text = parsed.getField(name)
     kind = _TYPED[name]
     if isinstance(kind, DoubleType):
@@ -78,7 +79,7 @@ def decode_records(records: DataFrame, data: str = "data") -> DataFrame:
     with_parsed = records.withColumn("_parsed", parse_record(data))
     ok = is_json_object(data, F.col("_parsed"))
     fields = {
-        name: F.when(F.col("decode_ok"), _typed(F.col("_parsed"), name)).cast(_TYPED[name])
+        name: F.when(F.col("decode_ok"), typed_field(F.col("_parsed"), name)).cast(_TYPED[name])
         for name in TRANSACTION_FIELDS
     }
     return with_parsed.withColumn("decode_ok", ok).withColumns(fields).drop("_parsed")
