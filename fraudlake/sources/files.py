@@ -14,6 +14,10 @@ from fraudlake.schemas import PARTITION_COLUMNS, PROCESSED, RAW, TRANSACTION
 # Microsecond ISO-8601 with offset, as payments are written.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
+# How a null field is written in CSV. Every other field is quoted, so an
+# empty text is "" and stays distinct from null.
+CSV_NULL = "\\N"
+
 
 def scan_raw(spark: SparkSession, path: str, schema: StructType = RAW) -> DataFrame:
     """Raw zone: (gzip) JSON lines under ``year=/month=/day=`` folders.
@@ -44,8 +48,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("nullValue", CSV_NULL)
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -80,9 +83,10 @@ def sink_parquet(
 def sink_csv(df: DataFrame, path: str) -> bool:
     """Overwrites a headed CSV folder; an empty ``df`` leaves the target untouched.
 
-    Every non-null field is quoted, so commas, quotes, line breaks and
-    leading or trailing spaces survive; inner quotes are doubled. Returns
-    whether anything was written.
+    Every field is quoted, so commas, quotes, line breaks and leading or
+    trailing spaces survive; inner quotes are doubled. A null is written as
+    ``CSV_NULL``, so it reads back as null while an empty text reads back as
+    empty text. Returns whether anything was written.
     """
     if df.isEmpty():
         return False
@@ -95,8 +99,7 @@ def sink_csv(df: DataFrame, path: str) -> bool:
         .option("quoteAll", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
+        .option("nullValue", CSV_NULL)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )

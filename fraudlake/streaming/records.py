@@ -67,7 +67,8 @@ def typed_field(parsed: Column, name: str) -> Column:
     text = parsed.getField(name)
     kind = _TYPED[name]
     if isinstance(kind, DoubleType):
-        return text.try_cast(DoubleType())
+        # a bare NaN or Infinity token comes through as its quoted name
+        return F.regexp_replace(text, '^"(.*)"$', "$1").try_cast(DoubleType())
     if isinstance(kind, BooleanType):
         lowered = F.lower(text)
         return F.when(lowered == "true", F.lit(True)).when(lowered == "false", F.lit(False))
