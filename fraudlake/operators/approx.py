@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fraudlake.functions.timestamps import utc_date
 
 # Relative standard deviation of the HyperLogLog++ sketches.
-DISTINCT_IDS_RSD = 0.005
+DISTINCT_IDS_RSD = 0.007
 DISTINCT_CUSTOMERS_RSD = 0.01
 # Rank accuracy of the quantile sketch: relative rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000

@@ -169,14 +169,20 @@ def is_holdout(seed=CLASSIFIER_SEED, share: float = HOLDOUT_SHARE) -> Column:
 
 
 def fraud_classifier(
-    inputs: DataFrame, seed=CLASSIFIER_SEED, holdout: float = HOLDOUT_SHARE, reg: float = 0.01
+    inputs: DataFrame,
+    model_path: str,
+    seed=CLASSIFIER_SEED,
+    holdout: float = HOLDOUT_SHARE,
+    reg: float = 0.01,
 ) -> DataFrame:
-    """Trains on the kept payments and scores the held-out ones.
+    """Trains on the kept payments, saves the model to ``model_path`` and scores
+    the held-out payments with the saved model.
 
     Returns transaction_id, is_fraud, fraud_probability and predicted_fraud
-    for every held-out payment.
+    for every held-out payment. Scoring with the reloaded model keeps the
+    training summary out of the scoring tasks.
     """
-    from pyspark.ml import Pipeline
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
@@ -201,7 +207,8 @@ def fraud_classifier(
         featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=30, tol=1e-6
     )
     fitted = Pipeline(stages=[indexer, encoder, assembler, model]).fit(train)
-    scored = fitted.transform(test)
+    fitted.write().overwrite().save(model_path)
+    scored = PipelineModel.load(model_path).transform(test)
     return scored.select(
         "transaction_id",
         (F.col("label") == 1.0).alias("is_fraud"),

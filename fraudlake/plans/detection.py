@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudlake.operators import models
 from fraudlake.operators.bursts import velocity_bursts as _bursts
 from fraudlake.plans.zones import feature_rows, with_features
-from fraudlake.session import shared_dir
+from fraudlake.session import run_dir
 from fraudlake.sources.tables import read_table
 
 
@@ -48,11 +48,11 @@ def fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
     passes over them many times, and without the cut each pass would rerun
     the cleaning and the joins.
     """
-    shared_dir(spark)
+    base = run_dir(spark, "fraud_classifier")
     inputs = models.classifier_inputs(
         feature_rows(spark, root),
         read_table(spark, root, "customer_master"),
         read_table(spark, root, "account_master"),
         read_table(spark, root, "merchant_master"),
     ).checkpoint(eager=True)
-    return models.fraud_classifier(inputs)
+    return models.fraud_classifier(inputs, f"{base}/model")
