@@ -69,10 +69,12 @@ def approx_top_merchants(features: DataFrame, support: float = 0.01) -> DataFram
 
     Counting is exact and partial: each task counts its own rows per
     merchant before the shuffle, so the marketplace merchant that takes a
-    tenth of the traffic moves one row per task. The total is a scalar
-    subquery over the same per-merchant counts, not a join.
+    tenth of the traffic moves one row per task. The per-merchant counts
+    (one row per merchant) are checkpointed to the shared folder, and the
+    total is a scalar subquery over them, so the payments are read once and
+    nothing is joined. Requires ``spark.checkpoint.dir``.
     """
-    per_merchant = features.groupBy("merchant_id").agg(F.count("*").alias("n"))
+    per_merchant = features.groupBy("merchant_id").agg(F.count("*").alias("n")).checkpoint()
     total = per_merchant.agg(F.sum("n")).scalar()
     return per_merchant.filter(
         F.col("merchant_id").isNotNull() & (F.col("n") >= F.lit(support) * total)

@@ -1,43 +1,95 @@
 """Velocity bursts: runs of rapid payments by one customer.
 
 A burst is a maximal run of a customer's payments, in time order, in which
-each follows the previous one by at most ``gap``. That is exactly Spark's
-session window with a gap one microsecond longer (a session closes when the
-next event is ``gap`` or more after the last), so bursts are planned as a
-session-window aggregation rather than a hand-written per-customer scan.
+each follows the previous one by at most ``gap``. Within one group that is
+Spark's session window with a gap one microsecond longer (a session closes
+when the next event is ``gap`` or more after the last).
+
+A plain per-customer session window would sort all of a customer's
+payments in one task, so a customer holding a large share of the traffic
+would stall the job. Instead payments are first grouped by customer and
+time bucket (an hour by default), which spreads a busy customer over many
+tasks. A segment found inside a bucket can only continue into the
+neighbouring bucket if it lies within ``gap`` of the bucket's edge; only
+those open segments (at most two per customer and bucket) are stitched
+together by a second session window with a per-segment gap. All other
+segments are already final.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _interval(micros: Column) -> Column:
+    return F.concat(micros.cast("string"), F.lit(" microseconds"))
+
+
 def velocity_bursts(
-    features: DataFrame, gap_seconds: float = 1.0, min_count: int = 5
+    features: DataFrame,
+    gap_seconds: float = 1.0,
+    min_count: int = 5,
+    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """Bursts of at least ``min_count`` payments, compared with VELOCITY labels."""
-    gap_us = int(round(gap_seconds * 1_000_000)) + 1
-    session = F.session_window("transaction_ts", f"{gap_us} microseconds")
+    gap_us = int(round(gap_seconds * 1_000_000))
+    bucket_us = int(bucket_seconds) * 1_000_000
     velocity = F.coalesce(F.col("is_fraud"), F.lit(False)) & (F.col("fraud_type") == "VELOCITY")
-    bursts = (
-        features.filter(F.col("transaction_ts").isNotNull())
-        .groupBy("customer_id", session.alias("session"))
-        .agg(
-            F.min("transaction_ts").alias("start_ts"),
-            F.max("transaction_ts").alias("end_ts"),
-            F.count("*").alias("transactions"),
-            F.size(F.collect_set("merchant_id")).cast("long").alias("merchants"),
-            F.sum("amount").alias("total_amount"),
-            F.count_if(velocity).alias("velocity_labelled"),
-        )
+    rows = features.filter(F.col("transaction_ts").isNotNull()).select(
+        "customer_id",
+        "transaction_ts",
+        "merchant_id",
+        "amount",
+        velocity.alias("velocity"),
+        F.floor(F.unix_micros("transaction_ts") / F.lit(bucket_us)).alias("bucket"),
+    )
+    session = F.session_window("transaction_ts", f"{gap_us + 1} microseconds")
+    segments = rows.groupBy("customer_id", "bucket", session.alias("s")).agg(
+        F.min("transaction_ts").alias("start_ts"),
+        F.max("transaction_ts").alias("end_ts"),
+        F.count("*").alias("transactions"),
+        F.collect_set("merchant_id").alias("merchant_ids"),
+        F.sum("amount").alias("total_amount"),
+        F.count_if(F.col("velocity")).alias("velocity_labelled"),
+    )
+    bucket_start = F.col("bucket") * F.lit(bucket_us)
+    is_open = (F.unix_micros("start_ts") - bucket_start < F.lit(gap_us)) | (
+        bucket_start + F.lit(bucket_us) - F.unix_micros("end_ts") <= F.lit(gap_us)
     )
-    return bursts.filter(F.col("transactions") >= min_count).select(
+    marked = segments.withColumn("open", is_open)
+    columns = [
         "customer_id",
         "start_ts",
         "end_ts",
         "transactions",
-        "merchants",
+        "merchant_ids",
         "total_amount",
         "velocity_labelled",
+    ]
+    closed = marked.filter(~F.col("open")).select(*columns)
+
+    span = F.unix_micros("end_ts") - F.unix_micros("start_ts") + F.lit(gap_us + 1)
+    stitched = (
+        marked.filter(F.col("open"))
+        .groupBy("customer_id", F.session_window("start_ts", _interval(span)).alias("s"))
+        .agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            F.sum("transactions").alias("transactions"),
+            F.array_distinct(F.flatten(F.collect_list("merchant_ids"))).alias("merchant_ids"),
+            F.sum("total_amount").alias("total_amount"),
+            F.sum("velocity_labelled").alias("velocity_labelled"),
+        )
+        .select(*columns)
+    )
+    bursts = closed.unionByName(stitched).filter(F.col("transactions") >= min_count)
+    return bursts.select(
+        "customer_id",
+        "start_ts",
+        "end_ts",
+        F.col("transactions").cast("long").alias("transactions"),
+        F.size("merchant_ids").cast("long").alias("merchants"),
+        "total_amount",
+        F.col("velocity_labelled").cast("long").alias("velocity_labelled"),
     )

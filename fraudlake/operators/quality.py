@@ -247,7 +247,7 @@ def quality_counts(
 
     Three partial results are unioned and summed once: row and distinct-ID
     counts from one row per (group, ID); orphan counts from one row per
-    (group, reference, key) anti-joined with the master keys; label checks
+    (group, reference, key) matched against the master keys; label checks
     from a plain pass. Nothing is joined back to the payments.
     """
     by = list(by)
@@ -260,7 +260,11 @@ def quality_counts(
     )
 
     per_key = _references(tx, by).groupBy(*by, "reference", "value").agg(F.count("*").alias("n"))
-    orphans = per_key.join(master_keys(customers, accounts, merchants), ["reference", "value"], "left_anti")
+    known = master_keys(customers, accounts, merchants).distinct().withColumn("_known", F.lit(True))
+    # A left join plus a null test, not an anti-join: Catalyst would push an
+    # anti-join below the aggregation and join every payment row instead of
+    # the distinct keys, which is the costly plan when master data is large.
+    orphans = per_key.join(known, ["reference", "value"], "left").filter(F.col("_known").isNull())
     orphan_counts = _part(
         orphans,
         by,

@@ -15,7 +15,7 @@ from fraudlake.operators.inject import inject_fraud, inject_targeted
 from fraudlake.operators.inject import labelled_backtest_sample as _sample
 from fraudlake.plans.zones import feature_rows, processed_rows, raw_rows, with_features
 from fraudlake.schemas import TRANSACTION, TRANSACTION_FIELDS
-from fraudlake.session import run_dir
+from fraudlake.session import run_dir, shared_dir
 from fraudlake.sources.files import TIMESTAMP_FORMAT, sink_json
 
 DEFAULT_SEED = 42
@@ -38,6 +38,7 @@ def approx_amount_quantiles_by_category(spark: SparkSession, root: str) -> DataF
 
 def approx_top_merchants(spark: SparkSession, root: str, support: float = 0.01) -> DataFrame:
     """Merchants taking at least 1% of scored payments."""
+    shared_dir(spark)
     return approx.approx_top_merchants(feature_rows(spark, root), support)
 
 
