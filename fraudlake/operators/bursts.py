@@ -2,8 +2,8 @@
 
 A burst is a maximal run of a customer's payments, in time order, in which
 each follows the previous one by at most ``gap``. Within one group that is
-Spark's session window with a gap one microsecond longer (a session closes
-when the next event is ``gap`` or more after the last).
+Spark's session window with the same gap: an event exactly ``gap`` after the
+session's last event still joins it.
 
 A plain per-customer session window would sort all of a customer's
 payments in one task, so a customer holding a large share of the traffic
@@ -44,7 +44,7 @@ def velocity_bursts(
         velocity.alias("velocity"),
         F.floor(F.unix_micros("transaction_ts") / F.lit(bucket_us)).alias("bucket"),
     )
-    session = F.session_window("transaction_ts", f"{gap_us + 1} microseconds")
+    session = F.session_window("transaction_ts", f"{gap_us} microseconds")
     segments = rows.groupBy("customer_id", "bucket", session.alias("s")).agg(
         F.min("transaction_ts").alias("start_ts"),
         F.max("transaction_ts").alias("end_ts"),
@@ -69,7 +69,7 @@ def velocity_bursts(
     ]
     closed = marked.filter(~F.col("open")).select(*columns)
 
-    span = F.unix_micros("end_ts") - F.unix_micros("start_ts") + F.lit(gap_us + 1)
+    span = F.unix_micros("end_ts") - F.unix_micros("start_ts") + F.lit(gap_us)
     stitched = (
         marked.filter(F.col("open"))
         .groupBy("customer_id", F.session_window("start_ts", _interval(span)).alias("s"))
