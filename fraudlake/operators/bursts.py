@@ -57,22 +57,13 @@ def velocity_bursts(
     is_open = (F.unix_micros("start_ts") - bucket_start < F.lit(gap_us)) | (
         bucket_start + F.lit(bucket_us) - F.unix_micros("end_ts") <= F.lit(gap_us)
     )
-    marked = segments.withColumn("open", is_open)
-    columns = [
-        "customer_id",
-        "start_ts",
-        "end_ts",
-        "transactions",
-        "merchant_ids",
-        "total_amount",
-        "velocity_labelled",
-    ]
-    closed = marked.filter(~F.col("open")).select(*columns)
-
+    # Open segments of a customer share one stitching group; every closed
+    # segment is a group of its own, so one aggregation handles both.
+    group = F.when(is_open, F.lit(None).cast("long")).otherwise(F.unix_micros("start_ts"))
     span = F.unix_micros("end_ts") - F.unix_micros("start_ts") + F.lit(gap_us)
     stitched = (
-        marked.filter(F.col("open"))
-        .groupBy("customer_id", F.session_window("start_ts", _interval(span)).alias("s"))
+        segments.withColumn("group", group)
+        .groupBy("customer_id", "group", F.session_window("start_ts", _interval(span)).alias("s"))
         .agg(
             F.min("start_ts").alias("start_ts"),
             F.max("end_ts").alias("end_ts"),
@@ -81,9 +72,8 @@ def velocity_bursts(
             F.sum("total_amount").alias("total_amount"),
             F.sum("velocity_labelled").alias("velocity_labelled"),
         )
-        .select(*columns)
     )
-    bursts = closed.unionByName(stitched).filter(F.col("transactions") >= min_count)
+    bursts = stitched.filter(F.col("transactions") >= min_count)
     return bursts.select(
         "customer_id",
         "start_ts",

@@ -218,22 +218,6 @@ QUALITY_COLUMNS = (
     "status",
 )
 _VIOLATIONS = QUALITY_COLUMNS[2:8]
-_PART_COLUMNS = (
-    "total_rows",
-    "distinct_ids",
-    "orphan_customer_ids",
-    "orphan_account_ids",
-    "orphan_merchant_ids",
-    "invalid_geo_labels",
-    "invalid_high_value_labels",
-)
-
-
-def _part(df: DataFrame, by: Sequence[str], **values: Column) -> DataFrame:
-    cols = [F.col(c) for c in by]
-    for name in _PART_COLUMNS:
-        cols.append(values.get(name, F.lit(0).cast("long")).cast("long").alias(name))
-    return df.select(*cols)
 
 
 def quality_counts(
@@ -245,50 +229,68 @@ def quality_counts(
 ) -> DataFrame:
     """The validator's report per group of ``by`` (one row overall when ``by`` is empty).
 
-    Three partial results are unioned and summed once: row and distinct-ID
-    counts from one row per (group, ID); orphan counts from one row per
-    (group, reference, key) matched against the master keys; label checks
-    from a plain pass. Nothing is joined back to the payments.
+    One pass over the payments: each row becomes four keyed rows, its
+    transaction ID (carrying the two label checks) and its customer, account
+    and merchant references. These are reduced map-side to one row per
+    (group, kind, value) with counts, matched against the master keys, and
+    summed per group. Nothing is joined back to the payments.
     """
     by = list(by)
-    per_id = tx.groupBy(*by, "transaction_id").agg(F.count("*").alias("n"))
-    ids = _part(
-        per_id.groupBy(*by).agg(F.sum("n").alias("t"), F.count("*").alias("d")),
-        by,
-        total_rows=F.col("t"),
-        distinct_ids=F.col("d"),
+    geo = F.coalesce(invalid_geo_condition(), F.lit(False)).cast("int")
+    high = F.coalesce(invalid_high_value_condition(), F.lit(False)).cast("int")
+    zero = F.lit(0)
+    kinds = F.array(
+        F.struct(
+            F.lit("id").alias("reference"),
+            F.col("transaction_id").alias("value"),
+            geo.alias("geo"),
+            high.alias("high"),
+        ),
+        *[
+            F.struct(
+                F.lit(ref).alias("reference"),
+                F.col(col).alias("value"),
+                zero.alias("geo"),
+                zero.alias("high"),
+            )
+            for ref, col, _ in REFERENCES
+        ],
+    )
+    keyed = tx.select(*by, F.inline(kinds)).groupBy(*by, "reference", "value").agg(
+        F.count("*").alias("n"), F.sum("geo").alias("geo"), F.sum("high").alias("high")
     )
-
-    per_key = _references(tx, by).groupBy(*by, "reference", "value").agg(F.count("*").alias("n"))
     known = master_keys(customers, accounts, merchants).distinct().withColumn("_known", F.lit(True))
     # A left join plus a null test, not an anti-join: Catalyst would push an
-    # anti-join below the aggregation and join every payment row instead of
+    # anti-join below the aggregation and match every payment row instead of
     # the distinct keys, which is the costly plan when master data is large.
-    orphans = per_key.join(known, ["reference", "value"], "left").filter(F.col("_known").isNull())
-    orphan_counts = _part(
-        orphans,
-        by,
-        **{
-            f"orphan_{ref}_ids": F.when(F.col("reference") == ref, F.col("n")).otherwise(0)
-            for ref, _, _ in REFERENCES
-        },
+    matched = keyed.join(known, ["reference", "value"], "left")
+    is_id = F.col("reference") == "id"
+
+    def orphan(ref: str) -> Column:
+        hit = (F.col("reference") == ref) & F.col("_known").isNull()
+        return F.sum(F.when(hit, F.col("n")).otherwise(0))
+
+    sums = matched.groupBy(*by).agg(
+        F.sum(F.when(is_id, F.col("n")).otherwise(0)).alias("total_rows"),
+        F.count_if(is_id).alias("distinct_ids"),
+        *[orphan(ref).alias(f"orphan_{ref}_ids") for ref, _, _ in REFERENCES],
+        F.sum("geo").alias("invalid_geo_labels"),
+        F.sum("high").alias("invalid_high_value_labels"),
     )
-
-    labels = _part(
-        tx.groupBy(*by).agg(
-            _count_if(invalid_geo_condition()).alias("g"),
-            _count_if(invalid_high_value_condition()).alias("h"),
-        ),
-        by,
-        invalid_geo_labels=F.col("g"),
-        invalid_high_value_labels=F.col("h"),
-    )
-
-    summed = (
-        ids.unionByName(orphan_counts)
-        .unionByName(labels)
-        .groupBy(*by)
-        .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in _PART_COLUMNS])
+    summed = sums.select(
+        *by,
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+            for c in (
+                "total_rows",
+                "distinct_ids",
+                "orphan_customer_ids",
+                "orphan_account_ids",
+                "orphan_merchant_ids",
+                "invalid_geo_labels",
+                "invalid_high_value_labels",
+            )
+        ],
     )
     with_dups = summed.withColumn("duplicate_ids", F.col("total_rows") - F.col("distinct_ids"))
     clean = F.lit(True)

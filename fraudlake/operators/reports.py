@@ -151,10 +151,13 @@ def fraud_rate_by_category(features: DataFrame) -> DataFrame:
 def lookup_bounded(keys: DataFrame, dim: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     """Left-joins dimension columns onto a small, bounded set of rows.
 
-    The dimension is first cut to the wanted keys by a semi-join that
-    broadcasts those keys (their number is bounded by the caller, e.g. a
-    top-k), so the dimension is scanned once and never shuffled.
+    The rows (bounded by the caller, e.g. a top-k) are checkpointed to the
+    shared folder first, since they are used twice and would otherwise be
+    computed twice. The dimension is then cut to the wanted keys by a
+    semi-join that broadcasts those keys, so it is scanned once and never
+    shuffled.
     """
+    keys = keys.checkpoint()
     wanted = F.broadcast(keys.select(key).filter(F.col(key).isNotNull()).distinct())
     found = dim.select(key, *cols).join(wanted, key, "left_semi")
     return keys.join(found, key, "left")
@@ -402,16 +405,22 @@ def customer_threshold_flags(
 ) -> DataFrame:
     """Scored payments above their customer's own threshold, beside the fixed-rule flag.
 
-    A customer with a very large history is one hot join key; AQE's skew
-    join splits that partition of the payments and repeats the single
-    threshold row for each split.
+    The five needed columns of the payments are checkpointed to the shared
+    folder, because both the thresholds and the comparison read them. A
+    customer with a very large history is one hot join key; AQE's skew join
+    splits that partition of the payments and repeats the single threshold
+    row for each split.
     """
-    thresholds = customer_amount_thresholds(features, k, min_history).select(
+    valid = (
+        features.filter(_valid_amount())
+        .select("transaction_id", "customer_id", "amount", "high_amount_flag", "is_fraud")
+        .checkpoint()
+    )
+    thresholds = customer_amount_thresholds(valid, k, min_history).select(
         "customer_id", "threshold"
     )
     return (
-        features.filter(_valid_amount())
-        .join(thresholds, "customer_id", "inner")
+        valid.join(thresholds, "customer_id", "inner")
         .filter(F.col("amount") > F.col("threshold"))
         .select(
             "transaction_id", "customer_id", "amount", "threshold", "high_amount_flag", "is_fraud"

@@ -20,6 +20,7 @@ from fraudlake.plans.zones import (
     with_features,
     with_processed,
 )
+from fraudlake.session import shared_dir
 from fraudlake.sources.tables import read_table
 
 
@@ -139,6 +140,7 @@ FROM features GROUP BY merchant_category"""
 
 def merchant_risk_ranking(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` merchants with the most fraud-labelled payments."""
+    shared_dir(spark)
     return ops.merchant_risk_ranking(
         feature_rows(spark, root), read_table(spark, root, "merchant_master"), k
     )
@@ -180,6 +182,7 @@ FROM features GROUP BY customer_id"""
 
 def top_risky_customers(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     """The ``k`` customers with the highest summed risk score."""
+    shared_dir(spark)
     return ops.top_risky_customers(
         feature_rows(spark, root), read_table(spark, root, "customer_master"), k
     )
@@ -339,6 +342,7 @@ def customer_threshold_flags(
     spark: SparkSession, root: str, k: float = 3.0, min_history: int = 5
 ) -> DataFrame:
     """Scored payments above their customer's own threshold."""
+    shared_dir(spark)
     return ops.customer_threshold_flags(feature_rows(spark, root), k, min_history)
 
 
