@@ -173,3 +173,14 @@ def customer_attribute_drift(tx: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_risk_tier",
         "master_risk_tier",
     )
+
+
+def currency_mismatch_by_country(resolved: DataFrame) -> DataFrame:
+    """Per exact payment country: clean payments whose currency matches the one
+    implied, differs from it, or cannot be compared."""
+    return resolved.groupBy("country_code").agg(
+        F.count("*").alias("transactions"),
+        F.count_if(F.coalesce(F.col("matches"), F.lit(False))).alias("matching"),
+        F.count_if(F.coalesce(~F.col("matches"), F.lit(False))).alias("mismatching"),
+        F.count_if(F.col("matches").isNull()).alias("unknown"),
+    )

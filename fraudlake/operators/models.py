@@ -215,3 +215,61 @@ def fraud_classifier(
         vector_to_array("probability")[1].alias("fraud_probability"),
         (F.col("prediction") == 1.0).alias("predicted_fraud"),
     )
+
+
+# Probability cuts at which the learned weights are back-tested.
+WEIGHTED_CUTS = (0.1, 0.25, 0.5, 0.75, 0.9)
+
+
+def weighted_flag_backtest(
+    spark: SparkSession,
+    features: DataFrame,
+    seed=CLASSIFIER_SEED,
+    holdout: float = HOLDOUT_SHARE,
+    cuts=WEIGHTED_CUTS,
+) -> DataFrame:
+    """Learned flag weights against the unweighted bands, on held-out payments.
+
+    Weights are fitted on the kept payments (keyed split, as for the
+    classifier); the held-out payments are then scored both ways and each
+    rule (the two band cuts, and the weighted probability at each cut)
+    gets its confusion counts, precision and recall in one pass.
+    """
+    labelled = features.filter(F.col("is_fraud").isNotNull())
+    held = is_holdout(seed, holdout)
+    weights = {
+        r["term"]: r["weight"]
+        for r in flag_weight_model(spark, labelled.filter(~held)).collect()
+    }
+    test = labelled.filter(held).withColumn("p", weighted_score(weights))
+    rules = [
+        ("band_medium_or_high", F.col("fraud_risk_score") >= 2),
+        ("band_high", F.col("fraud_risk_score") >= 4),
+    ] + [(f"weighted_p_{c:g}", F.col("p") >= F.lit(c)) for c in cuts]
+    fraud = F.col("is_fraud")
+    aggs = []
+    for i, (_, fired) in enumerate(rules):
+        aggs += [
+            F.count_if(fired & fraud).alias(f"tp{i}"),
+            F.count_if(fired & ~fraud).alias(f"fp{i}"),
+            F.count_if(~fired & fraud).alias(f"fn{i}"),
+            F.count_if(~fired & ~fraud).alias(f"tn{i}"),
+        ]
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("rule"),
+                F.col(f"tp{i}").alias("true_positive"),
+                F.col(f"fp{i}").alias("false_positive"),
+                F.col(f"fn{i}").alias("false_negative"),
+                F.col(f"tn{i}").alias("true_negative"),
+            )
+            for i, (name, _) in enumerate(rules)
+        ]
+    )
+    tp, fp, fn = F.col("true_positive"), F.col("false_positive"), F.col("false_negative")
+    return test.agg(*aggs).select(F.inline(rows)).select(
+        "*",
+        F.when(tp + fp > 0, tp / (tp + fp)).alias("rule_precision"),
+        F.when(tp + fn > 0, tp / (tp + fn)).alias("rule_recall"),
+    )

@@ -56,3 +56,8 @@ def fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "merchant_master"),
     ).checkpoint(eager=True)
     return models.fraud_classifier(inputs, f"{base}/model")
+
+
+def weighted_flag_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Learned flag weights against the unweighted bands, on held-out payments."""
+    return models.weighted_flag_backtest(spark, feature_rows(spark, root))

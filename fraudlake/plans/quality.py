@@ -312,3 +312,27 @@ CUSTOMER_ATTRIBUTE_DRIFT_SQL = with_processed(
   FROM processed p JOIN customer_master c ON p.customer_id = c.customer_id)
 WHERE country_differs OR tier_differs"""
 )
+
+
+def currency_mismatch_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per payment country: clean payments whose currency matches the implied one or not."""
+    resolved = lookups.resolve_currency(
+        processed_rows(spark, root), read_table(spark, root, "account_master")
+    )
+    return lookups.currency_mismatch_by_country(resolved)
+
+
+CURRENCY_MISMATCH_BY_COUNTRY_SQL = with_processed(
+    """, resolved AS (
+  SELECT p.country_code, p.currency,
+    CASE p.country_code WHEN 'US' THEN 'USD' WHEN 'GB' THEN 'GBP' WHEN 'CA' THEN 'CAD'
+      WHEN 'DE' THEN 'EUR' WHEN 'FR' THEN 'EUR' WHEN 'SG' THEN 'SGD' WHEN 'AE' THEN 'AED'
+      ELSE a.currency END AS expected_currency
+  FROM processed p LEFT JOIN account_master a ON p.account_id = a.account_id
+), compared AS (SELECT country_code, currency = expected_currency AS matches FROM resolved)
+SELECT country_code, count(*) AS transactions,
+       count(*) FILTER (WHERE matches) AS matching,
+       count(*) FILTER (WHERE NOT matches) AS mismatching,
+       count(*) FILTER (WHERE matches IS NULL) AS unknown
+FROM compared GROUP BY country_code"""
+)

@@ -93,3 +93,16 @@ def test_classifier_beats_chance_on_held_out_rows(spark, sf001):
     labelled = scored.withColumn("label", F.col("is_fraud").cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="fraud_probability").evaluate(labelled)
     assert auc > 0.75
+
+
+def test_weighted_backtest_covers_every_held_out_row(spark, sf001):
+    from fraudlake.operators.models import is_holdout
+
+    rows = {r["rule"]: r for r in detection.weighted_flag_backtest(spark, sf001).collect()}
+    held = feature_rows(spark, sf001).filter(F.col("is_fraud").isNotNull() & is_holdout()).count()
+    assert {"band_medium_or_high", "band_high", "weighted_p_0.5"} <= set(rows)
+    for r in rows.values():
+        total = r["true_positive"] + r["false_positive"] + r["false_negative"] + r["true_negative"]
+        assert total == held
+    # the learned weights separate fraud at least as well as the HIGH band at the middle cut
+    assert rows["weighted_p_0.5"]["true_positive"] >= rows["band_high"]["true_positive"]

@@ -94,6 +94,10 @@ PAIRS = {
         quality.customer_attribute_drift,
         quality.CUSTOMER_ATTRIBUTE_DRIFT_SQL,
     ),
+    "currency_mismatch_by_country": (
+        quality.currency_mismatch_by_country,
+        quality.CURRENCY_MISMATCH_BY_COUNTRY_SQL,
+    ),
     "approx_top_merchants": (backtest.approx_top_merchants, backtest.APPROX_TOP_MERCHANTS_SQL),
     "validate_json_batches": (exports.validate_json_batches, exports.VALIDATE_JSON_BATCHES_SQL),
     "velocity_bursts": (detection.velocity_bursts, detection.VELOCITY_BURSTS_SQL),
