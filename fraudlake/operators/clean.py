@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlake.functions.timestamps import parse_iso_utc
@@ -51,16 +51,16 @@ def deduplicate(
 ) -> DataFrame:
     """Keeps the best copy (see ``copy_order``) of each key, across all dates.
 
-    Planned as a grouped ``min`` over the struct of the order: Spark computes
-    a partial minimum per map task before the shuffle, so a key with very
-    many copies moves one row per task, never the whole group.
+    Planned as ``row_number() == 1`` over the key: Spark inserts a partial
+    ``WindowGroupLimit`` before the shuffle, so each map task keeps only its
+    best row per key and a key with very many copies moves one row per task,
+    never the whole group. The order is total up to identical rows, so the
+    kept copy is repeatable.
     """
     keys = list(keys)
-    columns = df.columns
-    best = F.min(F.struct(*copy_order(columns, keys, ts)))
-    return df.groupBy(*keys).agg(best.alias("best")).select(
-        *[F.col(c) if c in keys else F.col(f"best.{c}").alias(c) for c in columns]
-    )
+    order = [o.asc_nulls_first() for o in copy_order(df.columns, keys, ts)]
+    ranked = df.withColumn("_copy_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.filter(F.col("_copy_rank") == 1).drop("_copy_rank")
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str] = REQUIRED_FOR_CLEANING) -> DataFrame:
