@@ -117,14 +117,21 @@ def transaction_counts(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _distinct_dates() -> Column:
+    """Distinct arrival dates of a group, as the size of a set of at most one entry per day.
+
+    A set aggregate keeps the other aggregates of the same pass partial;
+    a distinct count would make Spark expand every row once per distinct
+    group.
+    """
+    return F.size(F.collect_set(F.concat_ws("-", *PARTITION_COLUMNS))).cast("long")
+
+
 def duplicate_transactions(tx: DataFrame) -> DataFrame:
     """IDs held by more than one row (all null IDs form one group), with surplus copies."""
     return (
         tx.groupBy("transaction_id")
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct(*PARTITION_COLUMNS).alias("arrival_dates"),
-        )
+        .agg(F.count("*").alias("copies"), _distinct_dates().alias("arrival_dates"))
         .filter(F.col("copies") > 1)
         .select(
             "transaction_id",
@@ -139,22 +146,23 @@ def duplicate_conflicts(tx: DataFrame) -> DataFrame:
     """Repeated IDs whose copies disagree in content, and which columns disagree.
 
     A column differs within an ID when its minimum and maximum differ or
-    when nulls and values are mixed; both are partial aggregates, so this
-    needs one shuffle and no per-column distinct count.
+    when nulls and values are mixed; both are partial aggregates, so no
+    per-column distinct count is needed. Repeated IDs are found first from
+    the ID column alone, and only their rows go through the wide
+    aggregation.
     """
-    aggs = [F.count("*").alias("copies"), F.count_distinct(*PARTITION_COLUMNS).alias("landed_days")]
+    aggs = [F.count("*").alias("copies"), _distinct_dates().alias("landed_days")]
     for i, c in enumerate(CONTENT_FIELDS):
         aggs += [
             F.min(c).alias(f"lo{i}"),
             F.max(c).alias(f"hi{i}"),
             F.count(c).alias(f"nn{i}"),
         ]
-    per_id = (
-        tx.filter(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
-        .agg(*aggs)
-        .filter(F.col("copies") > 1)
-    )
+    keyed = tx.filter(F.col("transaction_id").isNotNull())
+    repeated = (
+        keyed.groupBy("transaction_id").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
+    ).select("transaction_id")
+    per_id = keyed.join(repeated, "transaction_id", "left_semi").groupBy("transaction_id").agg(*aggs)
     differs = []
     for i, c in enumerate(CONTENT_FIELDS):
         nn = F.col(f"nn{i}")
