@@ -123,7 +123,10 @@ def stream_to_feature_zone(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB) of the drained streams' results.
 
-_DECODED_CTES = """records AS (SELECT DISTINCT ON (sequence_number) * FROM stream_records),
+_DECODED_CTES = """records AS (
+  SELECT * REPLACE (timezone('UTC', arrival_ts) AS arrival_ts)
+  FROM (SELECT DISTINCT ON (sequence_number) * FROM stream_records)
+),
 decoded AS (
   SELECT sequence_number, shard_id, partition_key, arrival_ts, data,
          coalesce(CASE WHEN json_valid(data) THEN json_type(data) = 'OBJECT' END, false) AS decode_ok
@@ -156,9 +159,9 @@ fields AS (
 STREAM_DECODE_RECORDS_SQL = f"WITH {_DECODED_CTES}\nSELECT * EXCLUDE (data) FROM fields"
 
 LAND_STREAM_RAW_SQL = f"""WITH {_DECODED_CTES}
-SELECT data AS value, strftime(timezone('UTC', arrival_ts), '%Y') AS year,
-       strftime(timezone('UTC', arrival_ts), '%m') AS month,
-       strftime(timezone('UTC', arrival_ts), '%d') AS day
+SELECT data AS value, strftime(arrival_ts, '%Y') AS year,
+       strftime(arrival_ts, '%m') AS month,
+       strftime(arrival_ts, '%d') AS day
 FROM decoded WHERE decode_ok"""
 
 STREAM_QUARANTINE_RECORDS_SQL = f"""WITH {_DECODED_CTES}
@@ -189,7 +192,7 @@ SELECT fraud_risk_band, count(*) AS records, count(*) FILTER (WHERE is_fraud) AS
 FROM features GROUP BY fraud_risk_band"""
 
 STREAM_ARRIVAL_COUNTS_SQL = f"""WITH {_DECODED_CTES}
-SELECT CAST(timezone('UTC', arrival_ts) AS DATE) AS arrival_date, shard_id, count(*) AS records,
+SELECT CAST(arrival_ts AS DATE) AS arrival_date, shard_id, count(*) AS records,
        count(*) FILTER (WHERE decode_ok) AS decoded,
        count(*) FILTER (WHERE NOT decode_ok) AS quarantined,
        count(DISTINCT partition_key) AS distinct_keys
@@ -223,9 +226,9 @@ FROM windows WHERE transactions >= 5"""
 STREAM_TO_FEATURE_ZONE_SQL = f"""WITH {_DECODED_CTES},
 landed_raw AS (
   SELECT * EXCLUDE (sequence_number, shard_id, partition_key, arrival_ts, decode_ok, data),
-         strftime(timezone('UTC', arrival_ts), '%Y') AS year,
-         strftime(timezone('UTC', arrival_ts), '%m') AS month,
-         strftime(timezone('UTC', arrival_ts), '%d') AS day
+         strftime(arrival_ts, '%Y') AS year,
+         strftime(arrival_ts, '%m') AS month,
+         strftime(arrival_ts, '%d') AS day
   FROM fields WHERE decode_ok
 ),
 {processed_ctes("landed_raw")}{FEATURE_TAIL_CTES}

@@ -34,8 +34,7 @@ def _norm(v):
             return ("nan",)
         return round(v, 6)
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        # reference SQL must state instants as naive UTC, as Spark returns them
         return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
