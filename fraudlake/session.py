@@ -10,13 +10,18 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger("fraudlake")
 
-# Settings that the jobs are designed for. AQE picks broadcast joins from
-# runtime sizes, coalesces small shuffle partitions and splits skewed ones;
-# the rest keep gzip/JSON/CSV output faithful.
+# Settings the jobs are designed for. AQE picks broadcast joins from runtime
+# sizes, coalesces small shuffle partitions and splits skewed ones; RocksDB
+# keeps large stream state (every sequence number seen) on local disk
+# instead of the executor heap. Results do not depend on the time zone; UTC
+# only makes displayed times read as the data is written.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
 }
 
