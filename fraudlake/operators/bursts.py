@@ -18,7 +18,9 @@ segments are already final.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -83,3 +85,53 @@ def velocity_bursts(
         "total_amount",
         F.col("velocity_labelled").cast("long").alias("velocity_labelled"),
     )
+
+
+# Look-back windows of the velocity features, in seconds.
+VELOCITY_WINDOWS = {"1h": 3600, "24h": 86400}
+
+
+def customer_velocity_features(
+    features: DataFrame, windows: dict[str, int] | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Per payment: the customer's payments and money in each look-back window.
+
+    A window covers ``[ts - length, ts]``, the payment itself and every
+    payment of the same customer at the same time included. Payments are
+    grouped by customer and day-sized bucket (the longest window), and each
+    payment is also copied, as context only, into the next bucket; a range
+    window inside each bucket then sees every earlier payment it needs. A
+    busy customer is thus spread over its days instead of one task, and no
+    pairs of payments are formed. Columns named in ``carry`` are passed
+    through, so callers need no join back to the payments.
+    """
+    windows = windows or VELOCITY_WINDOWS
+    keys = ["transaction_id", "customer_id", "transaction_ts"]
+    extra = [c for c in carry if c not in keys]
+    base = keys + ([] if "amount" in extra else ["amount"])
+    bucket_us = max(windows.values()) * 1_000_000
+    ts_us = F.unix_micros("transaction_ts")
+    rows = features.filter(F.col("transaction_ts").isNotNull()).select(
+        *base,
+        *extra,
+        ts_us.alias("_ts_us"),
+        F.floor(ts_us / F.lit(bucket_us)).alias("_bucket"),
+    )
+    # every row in its own bucket, and as context in the following one
+    placed = rows.withColumn(
+        "_place", F.explode(F.array(F.lit(0), F.lit(1)))
+    ).withColumn("_bucket", F.col("_bucket") + F.col("_place"))
+    out = placed
+    for name, seconds in windows.items():
+        w = (
+            Window.partitionBy("customer_id", "_bucket")
+            .orderBy("_ts_us")
+            .rangeBetween(-seconds * 1_000_000, 0)
+        )
+        out = out.withColumn(f"transactions_{name}", F.count(F.lit(1)).over(w)).withColumn(
+            f"amount_{name}", F.sum("amount").over(w)
+        )
+    metrics = [c for name in windows for c in (f"transactions_{name}", f"amount_{name}")]
+    return out.filter(F.col("_place") == 0).select(
+        "transaction_id", "customer_id", "transaction_ts", *extra, *metrics
+    )

@@ -101,6 +101,9 @@ def classifier_inputs(
 ) -> DataFrame:
     """Scored payments with master-data attributes for the classifier.
 
+    When the payments carry the customer velocity counts
+    (``transactions_1h``, ``transactions_24h``), they become inputs too.
+
     Master tables have unique keys, so the left joins add no rows; AQE
     broadcasts them while they are small and splits skewed payment keys.
     """
@@ -124,6 +127,12 @@ def classifier_inputs(
         .join(merch, "merchant_id", "left")
     )
     amount = F.when(F.isnan("amount"), None).otherwise(F.col("amount"))
+    velocity = [
+        F.log1p(F.coalesce(F.col(c), F.lit(0)).cast("double")).alias(c)
+        if c in joined.columns
+        else F.lit(0.0).alias(c)
+        for c in ("transactions_1h", "transactions_24h")
+    ]
     return joined.select(
         "transaction_id",
         F.col("is_fraud").cast("double").alias("label"),
@@ -142,6 +151,7 @@ def classifier_inputs(
         F.coalesce("account_type", F.lit("UNKNOWN")).alias("account_type"),
         F.coalesce("master_category", F.lit("UNKNOWN")).alias("master_category"),
         F.coalesce("device_type", F.lit("UNKNOWN")).alias("device_type"),
+        *velocity,
     )
 
 
@@ -160,6 +170,8 @@ _NUMERIC = tuple(FLAG_COLUMNS) + (
     "hour_cos",
     "owner_mismatch",
     "foreign_vs_master",
+    "transactions_1h",
+    "transactions_24h",
 )
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlake.operators import models
+from fraudlake.operators.bursts import customer_velocity_features as _velocity
 from fraudlake.operators.bursts import velocity_bursts as _bursts
 from fraudlake.plans.zones import feature_rows, with_features
 from fraudlake.session import run_dir
@@ -49,8 +50,10 @@ def fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
     the cleaning and the joins.
     """
     base = run_dir(spark, "fraud_classifier")
+    scored = feature_rows(spark, root)
+    with_velocity = _velocity(scored, carry=scored.columns)
     inputs = models.classifier_inputs(
-        feature_rows(spark, root),
+        with_velocity,
         read_table(spark, root, "customer_master"),
         read_table(spark, root, "account_master"),
         read_table(spark, root, "merchant_master"),
@@ -61,3 +64,22 @@ def fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
 def weighted_flag_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Learned flag weights against the unweighted bands, on held-out payments."""
     return models.weighted_flag_backtest(spark, feature_rows(spark, root))
+
+
+def customer_velocity_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per scored payment: the customer's payments and money in the preceding hour and day."""
+    return _velocity(feature_rows(spark, root))
+
+
+CUSTOMER_VELOCITY_FEATURES_SQL = with_features(
+    """SELECT transaction_id, customer_id, transaction_ts,
+  count(*) OVER (PARTITION BY customer_id ORDER BY transaction_ts
+                 RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) AS transactions_1h,
+  sum(amount) OVER (PARTITION BY customer_id ORDER BY transaction_ts
+                    RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) AS amount_1h,
+  count(*) OVER (PARTITION BY customer_id ORDER BY transaction_ts
+                 RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW) AS transactions_24h,
+  sum(amount) OVER (PARTITION BY customer_id ORDER BY transaction_ts
+                    RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW) AS amount_24h
+FROM features"""
+)

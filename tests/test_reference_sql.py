@@ -101,6 +101,10 @@ PAIRS = {
     "approx_top_merchants": (backtest.approx_top_merchants, backtest.APPROX_TOP_MERCHANTS_SQL),
     "validate_json_batches": (exports.validate_json_batches, exports.VALIDATE_JSON_BATCHES_SQL),
     "velocity_bursts": (detection.velocity_bursts, detection.VELOCITY_BURSTS_SQL),
+    "customer_velocity_features": (
+        detection.customer_velocity_features,
+        detection.CUSTOMER_VELOCITY_FEATURES_SQL,
+    ),
     "land_stream_raw": (streams.land_stream_raw, streams.LAND_STREAM_RAW_SQL),
     "stream_quarantine_records": (
         streams.stream_quarantine_records,

@@ -60,6 +60,10 @@ CHECKS = {
     "customer_risk_profile": (reports.customer_risk_profile, reports.CUSTOMER_RISK_PROFILE_SQL),
     "customer_threshold_flags": (reports.customer_threshold_flags, reports.CUSTOMER_THRESHOLD_FLAGS_SQL),
     "velocity_bursts": (detection.velocity_bursts, detection.VELOCITY_BURSTS_SQL),
+    "customer_velocity_features": (
+        detection.customer_velocity_features,
+        detection.CUSTOMER_VELOCITY_FEATURES_SQL,
+    ),
     "enrich_transactions": (quality.enrich_transactions, quality.ENRICH_TRANSACTIONS_SQL),
 }
 
