@@ -170,26 +170,42 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
     customer and an amount. ``duplicate``: another copy was kept.
     ``unparseable_ts``: the kept copy, whose time did not parse.
 
-    Identical rows are first collapsed into one row with a count, and the
-    kept copy of each ID is found by the same partial minimum as
-    ``deduplicate``; the output is then expanded from the counts, so an ID
-    with very many copies never becomes one large group.
+    Rows are first joined with the number of rows of their ID (counted
+    map-side from the ID column alone). An ID with a single row needs no
+    comparison, which leaves one shuffle of the rows for the common case.
+    Only IDs with several rows go on: identical rows are collapsed into one
+    row with a count, the kept copy of each ID is found by a partial
+    minimum over the preference order, and the output is expanded from the
+    counts, so an ID with very many copies never becomes one large group.
     """
     columns = raw.columns
     keys = ["transaction_id"]
     parsed = raw.withColumn("_parsed_ts", parse_iso_utc("transaction_ts"))
-    contents = parsed.groupBy(*parsed.columns).agg(F.count("*").alias("_copies"))
+    per_id = (
+        parsed.filter(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
+        .agg(F.count("*").alias("_rows"))
+    )
+    counted = parsed.join(per_id, "transaction_id", "left")
+    output = [c for c in QUARANTINE_COLUMNS if c != "reason"]
+
+    single = counted.filter(F.col("_rows").isNull() | (F.col("_rows") == 1))
+    reason = (
+        F.when(F.col("transaction_id").isNull(), F.lit("null_id"))
+        .when(~is_complete(), F.lit("incomplete"))
+        .when(F.col("_parsed_ts").isNull(), F.lit("unparseable_ts"))
+    )
+    singles = single.select(reason.alias("reason"), *output).filter(F.col("reason").isNotNull())
+
+    several = counted.filter(F.col("_rows") > 1).drop("_rows")
+    contents = several.groupBy(*several.columns).agg(F.count("*").alias("_copies"))
     order_cols = [c if c != "transaction_ts" else "_parsed_ts" for c in columns]
 
     def order_struct() -> Column:
         return F.struct(*copy_order(order_cols, keys, "_parsed_ts"), F.col("transaction_ts").alias("_text"))
 
-    kept = (
-        contents.filter(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
-        .agg(F.min(order_struct()).alias("_kept"))
-    )
-    joined = contents.join(kept, "transaction_id", "left")
+    kept = contents.groupBy("transaction_id").agg(F.min(order_struct()).alias("_kept"))
+    joined = contents.join(kept, "transaction_id", "inner")
     copies = F.col("_copies")
     is_kept = order_struct().eqNullSafe(F.col("_kept"))
 
@@ -197,8 +213,7 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
         return F.struct(F.lit(reason).alias("reason"), n.cast("long").alias("n"))
 
     outcomes = (
-        F.when(F.col("transaction_id").isNull(), F.array(out("null_id", copies)))
-        .when(F.col("_kept._incomplete") == 1, F.array(out("incomplete", copies)))
+        F.when(F.col("_kept._incomplete") == 1, F.array(out("incomplete", copies)))
         .when(
             is_kept & F.col("_kept._parsed_ts").isNull(),
             F.array(out("unparseable_ts", F.lit(1)), out("duplicate", copies - 1)),
@@ -206,8 +221,9 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
         .when(is_kept, F.array(out("duplicate", copies - 1)))
         .otherwise(F.array(out("duplicate", copies)))
     )
-    counted = joined.select(*[c for c in QUARANTINE_COLUMNS if c != "reason"], F.inline(outcomes))
-    return replicate(counted, "n").select(*QUARANTINE_COLUMNS)
+    counted_out = joined.select(*output, F.inline(outcomes))
+    repeated = replicate(counted_out, "n").select(*QUARANTINE_COLUMNS)
+    return singles.select(*QUARANTINE_COLUMNS).unionByName(repeated)
 
 
 def merge_history(history: DataFrame, slice_clean: DataFrame) -> DataFrame:
