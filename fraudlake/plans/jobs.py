@@ -136,8 +136,10 @@ def stage_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Writes every raw row that misses the feature zone, with its reason, next to
-    the processed zone, and returns the written rows."""
+    """Writes the raw rows that miss the feature zone, with reasons, beside the processed zone.
+
+    Returns the written rows.
+    """
     base = run_dir(spark, "zones")
     raw = read_source(spark, table_path(root, "raw_transactions"))
     run_clean_job(spark, raw, f"{base}/processed")

@@ -111,3 +111,40 @@ def test_landing_survives_restart(spark, sf0001):
         r[0] for r in want.select("data").collect()
     )
     assert errors.select("sequence_number").distinct().count() == errors.count()
+
+
+def _stop_after_first_batch(query):
+    while query.lastProgress is None and query.isActive:
+        query.awaitTermination(0.2)
+    query.stop()
+
+
+def _canon(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_stateful_jobs_survive_restart(spark, sf0001):
+    source_dir = _split_stream(spark, sf0001, 4)
+
+    def records(one_file):
+        return stream_source(spark, source_dir, options={"maxFilesPerTrigger": "1"} if one_file else None)
+
+    def run(job, interrupted):
+        out = tempfile.mkdtemp(prefix="stateful-")
+        if interrupted:
+            _stop_after_first_batch(
+                job(records(True), f"{out}/out", f"{out}/cp", trigger={"processingTime": "0 seconds"})
+            )
+        job(records(False), f"{out}/out", f"{out}/cp", trigger={"availableNow": True}).awaitTermination()
+        return out
+
+    # running band counts
+    a, b = run(jobs.band_counts, False), run(jobs.band_counts, True)
+    assert _canon(spark.read.parquet(f"{a}/out")) == _canon(spark.read.parquet(f"{b}/out"))
+    # per-ID first copies and per-window velocity state, read through their changelogs
+    a, b = run(jobs.first_copies, False), run(jobs.first_copies, True)
+    final = [jobs.latest_state(spark.read.parquet(f"{d}/out"), ["transaction_id"]) for d in (a, b)]
+    assert _canon(final[0]) == _canon(final[1])
+    a, b = run(jobs.customer_windows, False), run(jobs.customer_windows, True)
+    final = [jobs.velocity_windows(spark.read.parquet(f"{d}/out"), 1) for d in (a, b)]
+    assert _canon(final[0]) == _canon(final[1])
