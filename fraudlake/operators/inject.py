@@ -112,8 +112,15 @@ def velocity_burst(df: DataFrame, seed, count: int = 5, gap_ms: int = 200) -> Da
 
 
 def mix_labelled(base: DataFrame, bursts: DataFrame, seed) -> DataFrame:
-    """Concatenates both sets, keeping duplicates, in an order drawn from the seed."""
-    return base.unionByName(bursts).orderBy(keyed_hash(seed, "mix", "transaction_id"), "transaction_id")
+    """Concatenates both sets, keeping duplicates, in an order drawn from the seed.
+
+    Rows are spread over partitions by a keyed hash and sorted by it inside
+    each partition, so bursts are scattered through every output file
+    without the sampling pass and range shuffle of a global sort.
+    """
+    mix = keyed_hash(seed, "mix", "transaction_id")
+    both = base.unionByName(bursts).withColumn("_mix", mix)
+    return both.repartition("_mix").sortWithinPartitions("_mix", "transaction_id").drop("_mix")
 
 
 def labelled_backtest_sample(
