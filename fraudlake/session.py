@@ -42,12 +42,15 @@ def shared_dir(spark: SparkSession) -> str:
     because a machine-local folder is not visible to the executors.
     """
     value = _conf(spark, "spark.checkpoint.dir")
-    if value:
-        return value.rstrip("/")
     try:
         current = spark.sparkContext.getCheckpointDir()
     except Exception:
         current = None
+    if value:
+        if not current:
+            # DataFrame.checkpoint() reads the context's folder, not the setting
+            spark.sparkContext.setCheckpointDir(value)
+        return value.rstrip("/")
     if current:
         return current.rstrip("/")
     master = _conf(spark, "spark.master") or ""
