@@ -45,3 +45,8 @@ def odd():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="fraudlake-scratch-")
+
+
+@pytest.fixture(scope="session")
+def sf01():
+    return os.path.join(data_dir(), "sf0.1")
