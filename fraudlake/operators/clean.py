@@ -93,18 +93,29 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
 def replicate(df: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
     """Repeats each row ``count`` times (rows with 0 vanish).
 
-    Copies are generated in chunks of at most ``chunk`` rows, so no row ever
-    holds an array proportional to a very large count.
+    Rows with at most ``chunk`` copies are expanded where they are. Larger
+    counts are cut into chunks of at most ``chunk`` copies, and only those
+    chunk rows are spread over the shuffle partitions before expanding, so
+    one huge count is produced by many tasks and no row ever holds an array
+    proportional to it.
     """
     n = F.col(count).cast("long")
     size = F.lit(chunk).cast("long")
-    chunks = df.filter(n > 0).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / size).cast("long")))
+    one = F.lit(1).cast("long")
+    small = df.filter((n > 0) & (n <= size)).withColumn("_i", F.explode(F.sequence(one, n)))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = (
+        df.filter(n > size)
+        .withColumn(
+            "_chunk",
+            F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / size).cast("long"))),
+        )
+        .repartition(partitions, "_chunk")
     )
-    rows = chunks.withColumn("_size", F.least(size, n - F.col("_chunk") * size)).withColumn(
-        "_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size")))
+    large = chunks.withColumn("_size", F.least(size, n - F.col("_chunk") * size)).withColumn(
+        "_i", F.explode(F.sequence(one, F.col("_size")))
     )
-    return rows.drop("_chunk", "_size", "_i", count)
+    return small.drop("_i", count).unionByName(large.drop("_chunk", "_size", "_i", count))
 
 
 def stage_counts(raw: DataFrame) -> DataFrame:

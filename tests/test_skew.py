@@ -102,3 +102,16 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
             assert_same(fn(spark, sf001), sf001, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_replicate_counts_exactly_and_spreads_large_counts(spark):
+    from fraudlake.operators.clean import replicate
+
+    rows = [("a", 0), ("b", 1), ("c", 3), ("d", 7), ("e", 10), ("f", None)]
+    df = spark.createDataFrame(rows, "key string, n long")
+    out = replicate(df, "n", chunk=3)
+    counts = {r["key"]: r["count"] for r in out.groupBy("key").count().collect()}
+    assert counts == {"b": 1, "c": 3, "d": 7, "e": 10}
+    assert out.columns == ["key"]
+    spread = out.filter(F.col("key") == "e").select(F.spark_partition_id().alias("p")).distinct()
+    assert spread.count() > 1
