@@ -99,39 +99,54 @@ def _send(hashes: np.ndarray, ids: np.ndarray, buckets: int, later: bool) -> pa.
     return pa.concat_batches(parts)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], *names: str) -> tuple[np.ndarray, ...]:
+    """All hashes and IDs of a partition; with a flag column, those flagged follow apart."""
+    parts: dict[bool, tuple[list, list]] = {False: ([], []), True: ([], [])}
+    for batch in batches:
+        flags = batch.column("settled").to_pylist() if "settled" in names else [False] * len(batch)
+        for flag, hashes, ids in zip(flags, batch.column("hashes").to_pylist(), batch.column("ids").to_pylist()):
+            parts[flag][0].append(np.frombuffer(hashes, np.uint64))
+            parts[flag][1].append(np.frombuffer(ids, np.int64))
+    return tuple(
+        np.concatenate([np.zeros(0, kind), *found])
+        for flag in (False, True)
+        for found, kind in zip(parts[flag], (np.uint64, np.int64))
+    )
+
+
 def _repeated(sent: DataFrame, buckets: int, later: bool) -> DataFrame:
     """Hashes that occur in several documents, packed by document.
 
-    ``later`` leaves out the document with the smallest ID.
+    ``later`` leaves out the document with the smallest ID. The answers travel
+    packed by buckets of documents, so their rows do not grow with the number
+    of partitions that each document's windows went to.
     """
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_, done = ([], []), ([], [])
-        for batch in batches:
-            for flag, hashes, ids in zip(*(batch.column(c).to_pylist() for c in ("settled", "hashes", "ids"))):
-                into = done if flag else open_
-                into[0].append(np.frombuffer(hashes, np.uint64))
-                into[1].append(np.frombuffer(ids, np.int64))
-        join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-        hashes, ids, low, high = _grouped(join(open_[0], np.uint64), join(open_[1], np.int64))
+        hashes, ids, done_hashes, done_ids = _gathered(batches, "settled")
+        hashes, ids, low, high = _grouped(hashes, ids)
         found = ids > low if later else low < high
-        hashes = np.concatenate([hashes[found], join(done[0], np.uint64)])
-        ids = np.concatenate([ids[found], join(done[1], np.int64)])
+        hashes, ids = np.concatenate([hashes[found], done_hashes]), np.concatenate([ids[found], done_ids])
+        home = (mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+        keys, packed = _blobs(home, hashes, ids)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), *packed], ["bucket", "hashes", "ids"])
+
+    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, ids, _, _ = _gathered(batches)
         owners, (packed,) = _blobs(ids, hashes)
         yield pa.RecordBatch.from_arrays([pa.array(owners), packed], ["doc_id", "found"])
 
     return (
         sent.repartitionById(buckets, "bucket")
-        .mapInArrow(settle, "doc_id long, found binary")
-        .groupBy("doc_id")
-        .agg(F.collect_list("found").alias("found"))
+        .mapInArrow(settle, "bucket int, hashes binary, ids binary")
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(by_document, "doc_id long, found binary")
     )
 
 
 def _known(part: pa.RecordBatch) -> np.ndarray:
     """The packed hashes of each document, tied to its row in the slice."""
-    lists = part.column("found")
-    rows = [b"".join(r) if r else b"" for r in lists.to_pylist()]
+    rows = [r or b"" for r in part.column("found").to_pylist()]
     text = np.repeat(np.arange(len(rows), dtype=np.uint64), [len(r) // 8 for r in rows])
     return _tied(np.frombuffer(b"".join(rows), np.uint64), text)
 
@@ -177,12 +192,12 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, keep: tuple[str,
         text = _without(texts, found, gone, removed > 0)
         return [pa.array(text, pa.string()), pa.array(np.diff(found.first)), pa.array(removed)]
 
-    known = documents.select("doc_id", "text").where("doc_id is not null")
-    first = _repeated(known.mapInArrow(anchors, _EXCHANGED), buckets, later=False)
+    # both joins read the texts in one way, so that Spark shuffles them once
+    rows = documents.select(*dict.fromkeys(["doc_id", *keep, "text"]))
+    known, unknown = rows.where("doc_id is not null"), rows.where("doc_id is null")
+    first = _repeated(known.select("doc_id", "text").mapInArrow(anchors, _EXCHANGED), buckets, later=False)
     second = _repeated(known.join(first, "doc_id").mapInArrow(windows, _EXCHANGED), buckets, later=True)
-    rows = documents.select(*dict.fromkeys(["doc_id", *keep, "text"])).join(
-        second.select("doc_id", "found"), "doc_id", "left"
-    )
+    rows = known.join(second, "doc_id", "left").unionByName(unknown, allowMissingColumns=True)
     return map_texts(rows, "text string, n_words long, n_removed long", cut, keep, also=["found"])
 
 
