@@ -64,7 +64,9 @@ def velocity_bursts(
     group = F.when(is_open, F.lit(None).cast("long")).otherwise(F.unix_micros("start_ts"))
     span = F.unix_micros("end_ts") - F.unix_micros("start_ts") + F.lit(gap_us)
     stitched = (
-        segments.withColumn("group", group)
+        # a closed segment stays as it is, so a short one is never a burst
+        segments.filter(is_open | (F.col("transactions") >= min_count))
+        .withColumn("group", group)
         .groupBy("customer_id", "group", F.session_window("start_ts", _interval(span)).alias("s"))
         .agg(
             F.min("start_ts").alias("start_ts"),

@@ -26,12 +26,14 @@ def is_complete(df: DataFrame | None = None) -> Column:
     return F.col("customer_id").isNotNull() & F.col("amount").isNotNull()
 
 
-def copy_order(columns: Sequence[str], keys: Sequence[str], ts: str = "transaction_ts") -> list[Column]:
+def copy_order(
+    columns: Sequence[str], keys: Sequence[str], ts: str = "transaction_ts", total: bool = True
+) -> list[Column]:
     """Preference order among copies of one payment, best first.
 
     Complete copies first, then the earliest parsed time with nulls last,
-    then the earliest arrival date. The remaining columns only break the
-    ties that are left, so the kept copy is repeatable. Every non-key
+    then the earliest arrival date. With ``total`` the remaining columns break
+    the ties that are left, so the kept copy is repeatable, and every non-key
     column appears under its own name, so the row can be rebuilt from it.
     """
     order = [
@@ -40,7 +42,8 @@ def copy_order(columns: Sequence[str], keys: Sequence[str], ts: str = "transacti
         F.col(ts),
     ]
     order += [F.col(c) for c in PARTITION_COLUMNS if c in columns]
-    order += [F.col(c) for c in columns if c not in keys and c != ts and c not in PARTITION_COLUMNS]
+    if total:
+        order += [F.col(c) for c in columns if c not in keys and c != ts and c not in PARTITION_COLUMNS]
     return order
 
 
@@ -48,6 +51,7 @@ def deduplicate(
     df: DataFrame,
     keys: Sequence[str] = ("transaction_id",),
     ts: str = "transaction_ts",
+    total: bool = True,
 ) -> DataFrame:
     """Keeps the best copy (see ``copy_order``) of each key, across all dates.
 
@@ -55,10 +59,11 @@ def deduplicate(
     ``WindowGroupLimit`` before the shuffle, so each map task keeps only its
     best row per key and a key with very many copies moves one row per task,
     never the whole group. The order is total up to identical rows, so the
-    kept copy is repeatable.
+    kept copy is repeatable. Without ``total`` any of the equally good copies
+    may be kept, and only the columns that a report uses are read and moved.
     """
     keys = list(keys)
-    order = [o.asc_nulls_first() for o in copy_order(df.columns, keys, ts)]
+    order = [o.asc_nulls_first() for o in copy_order(df.columns, keys, ts, total)]
     ranked = df.withColumn("_copy_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.filter(F.col("_copy_rank") == 1).drop("_copy_rank")
 
@@ -76,16 +81,16 @@ def drop_unscorable(df: DataFrame) -> DataFrame:
     return drop_incomplete(df, REQUIRED_FOR_SCORING)
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
+def clean_transactions(raw: DataFrame, total: bool = True) -> DataFrame:
     """The processed zone's rows: parse, keep one copy per ID, drop incomplete rows.
 
     Null IDs are dropped before deduplication: they would all shuffle to one
-    task and never survive the null filter anyway.
+    task and never survive the null filter anyway. For ``total`` see ``deduplicate``.
     """
     return (
         raw.filter(F.col("transaction_id").isNotNull())
         .transform(parse_timestamp)
-        .transform(deduplicate)
+        .transform(deduplicate, total=total)
         .transform(drop_incomplete)
     )
 
@@ -93,29 +98,18 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
 def replicate(df: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
     """Repeats each row ``count`` times (rows with 0 vanish).
 
-    Rows with at most ``chunk`` copies are expanded where they are. Larger
-    counts are cut into chunks of at most ``chunk`` copies, and only those
-    chunk rows are spread over the shuffle partitions before expanding, so
-    one huge count is produced by many tasks and no row ever holds an array
+    Counts are cut into chunks of at most ``chunk`` copies, and the chunks are
+    spread over the shuffle partitions before they are expanded, so one huge
+    count is produced by many tasks and no row ever holds an array
     proportional to it.
     """
-    n = F.col(count).cast("long")
-    size = F.lit(chunk).cast("long")
-    one = F.lit(1).cast("long")
-    small = df.filter((n > 0) & (n <= size)).withColumn("_i", F.explode(F.sequence(one, n)))
+    n, size = F.col(count).cast("long"), F.lit(chunk).cast("long")
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    last = F.floor((n - 1) / size).cast("long")
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = (
-        df.filter(n > size)
-        .withColumn(
-            "_chunk",
-            F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / size).cast("long"))),
-        )
-        .repartition(partitions, "_chunk")
-    )
-    large = chunks.withColumn("_size", F.least(size, n - F.col("_chunk") * size)).withColumn(
-        "_i", F.explode(F.sequence(one, F.col("_size")))
-    )
-    return small.drop("_i", count).unionByName(large.drop("_chunk", "_size", "_i", count))
+    chunks = df.filter(n > 0).withColumn("_chunk", F.explode(F.sequence(zero, last))).repartition(partitions)
+    copies = F.sequence(one, F.least(size, n - F.col("_chunk") * size))
+    return chunks.withColumn("_i", F.explode(copies)).drop("_chunk", "_i", count)
 
 
 def stage_counts(raw: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from fraudlake.schemas import CONTENT_FIELDS, PARTITION_COLUMNS
-from fraudlake.streaming.records import TEXT_FIELDS, typed_field
+from fraudlake.streaming.records import TEXT_FIELDS, is_one_json_value, typed_field
 
 HIGH_VALUE_THRESHOLD = 1000
 FRAUD_TYPES = ("HIGH_VALUE", "GEO_ANOMALY", "VELOCITY")
@@ -36,11 +36,6 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def distinct_keys(dim: DataFrame, key: str) -> DataFrame:
-    """Distinct non-null values of a dimension key."""
-    return dim.select(key).filter(F.col(key).isNotNull()).distinct()
-
-
 def invalid_geo_condition() -> Column:
     """Fraud labelled GEO_ANOMALY although both countries are equal (two nulls equal)."""
     return (
@@ -108,15 +103,6 @@ def label_balance(tx: DataFrame) -> DataFrame:
     )
 
 
-def transaction_counts(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rows and distinct transaction IDs (null counted once) per group of ``by``."""
-    by = list(by)
-    per_id = tx.groupBy(*by, "transaction_id").agg(F.count("*").alias("n"))
-    return per_id.groupBy(*by).agg(
-        F.sum("n").alias("total_rows"), F.count("*").alias("distinct_ids")
-    )
-
-
 def _distinct_dates() -> Column:
     """Distinct arrival dates of a group, as the size of a set of at most one entry per day.
 
@@ -337,8 +323,7 @@ def parse_batch_body(body) -> tuple[Column, Column]:
     body = F.col(body) if isinstance(body, str) else body
     element = StructType([f for f in TEXT_FIELDS.fields if not f.name.startswith("_")])
     parsed = F.from_json(body, ArrayType(element))
-    text = F.trim(body)
-    ok = F.coalesce(parsed.isNotNull() & text.startswith("[") & text.endswith("]"), F.lit(False))
+    ok = is_one_json_value(body, "[")
     typed = F.transform(
         parsed,
         lambda t: F.struct(*[typed_field(t, f.name).alias(f.name) for f in element.fields]),

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,14 @@ def _write_observed(df: DataFrame, target: str, rebalance: bool, dynamic: bool =
     sink_parquet(df, target, dynamic=dynamic)
 
 
+def _rows(observed: Observation) -> int:
+    """Rows that a finished write observed; Spark reports no metrics for a branch it found empty."""
+    try:
+        return observed.get["rows"]
+    except Py4JJavaError:
+        return 0
+
+
 def run_clean_job(
     spark: SparkSession,
     source,
@@ -81,7 +90,7 @@ def run_clean_job(
     )
     log.info("Source schema: %s", raw.schema.simpleString())
     _write_observed(processed, target, rebalance, dynamic)
-    counts = {"raw": raw_in.get["rows"], "processed": processed_out.get["rows"]}
+    counts = {"raw": _rows(raw_in), "processed": _rows(processed_out)}
     log.info("Processed schema: %s", processed.schema.simpleString())
     log.info("Source record count: %d; processed record count: %d", counts["raw"], counts["processed"])
     return counts
@@ -106,7 +115,7 @@ def run_feature_job(
     )
     features = score_transactions(processed).observe(rows_out, F.count(F.lit(1)).alias("rows"))
     _write_observed(features, target, rebalance)
-    counts = {"processed": rows_in.get["rows"], "features": rows_out.get["rows"]}
+    counts = {"processed": _rows(rows_in), "features": _rows(rows_out)}
     log.info("Processed record count: %d; feature record count: %d", counts["processed"], counts["features"])
     if preview:
         shown = feature_preview(scan_processed(spark, target, FEATURES), preview).collect()
@@ -151,11 +160,16 @@ def refresh_partitions(spark: SparkSession, raw_slice: DataFrame, zone: str) ->
     """Rebuilds only the arrival dates of a new raw slice in a processed zone.
 
     Each date present in the cleaned slice is replaced by the cleaning result
-    of the slice alone; other dates stay as they are. Spark stages the new
-    partitions and swaps them in at commit, so a rerun after a stop gives
-    the same zone.
+    of the slice alone; other dates stay as they are. A date whose rows all
+    lose to copies on other dates is written without rows. A rerun after a
+    stop gives the same zone.
     """
     run_clean_job(spark, raw_slice, zone, dynamic=True)
+    kept = clean_transactions(raw_slice)
+    dates = raw_slice.select(*PARTITION_COLUMNS).distinct()
+    for date in dates.exceptAll(kept.select(*PARTITION_COLUMNS).distinct()).collect():
+        folder = "/".join(f"{c}={date[c]}" for c in PARTITION_COLUMNS)
+        kept.limit(0).drop(*PARTITION_COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{zone}/{folder}")
 
 
 # Arrival date from which the raw zone counts as a new slice, unless one is given.
@@ -178,7 +192,9 @@ def committed_version(spark: SparkSession, history: str) -> int | None:
     """The newest committed version of a history table, or None when it has none."""
     try:
         row = spark.read.schema("version long").json(f"{history}/_commits").agg(F.max("version")).first()
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row is None else row[0]
 

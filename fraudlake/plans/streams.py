@@ -7,7 +7,9 @@ shared folder, and returns what the sinks hold once the stream is drained.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fraudlake.plans.jobs import run_clean_job, run_feature_job
 from fraudlake.plans.zones import FEATURE_TAIL_CTES, PARSED_TS_SQL, processed_ctes
@@ -16,7 +18,7 @@ from fraudlake.session import run_dir
 from fraudlake.sources.files import scan_processed
 from fraudlake.sources.tables import table_path
 from fraudlake.streaming import jobs
-from fraudlake.streaming.records import LANDED_TEXT, read_landed, stream_source
+from fraudlake.streaming.records import read_landed, scan_landed, stream_source
 
 DRAIN = {"availableNow": True}
 
@@ -25,6 +27,16 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
     return stream_source(spark, table_path(root, "stream_records"))
 
 
+def _result(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """What a drained query wrote; a query that had nothing to write may have made no folder."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _drain(*queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -44,51 +56,53 @@ def land_stream_raw(spark: SparkSession, root: str) -> DataFrame:
     """Lands every decodable record unchanged under its arrival date; returns the raw zone."""
     base = run_dir(spark, "stream_landing")
     land(spark, root, base)
-    return spark.read.schema(LANDED_TEXT).text(f"{base}/raw")
+    return scan_landed(spark, f"{base}/raw")
 
 
 def stream_quarantine_records(spark: SparkSession, root: str) -> DataFrame:
     """Lands the stream and returns the error area: every undecodable record by error type."""
     base = run_dir(spark, "stream_landing")
     land(spark, root, base)
-    return spark.read.parquet(f"{base}/errors").select(
-        "sequence_number", "shard_id", "data", "arrival_ts", "error_type"
-    )
+    fields = "sequence_number long, shard_id string, data string, arrival_ts timestamp, error_type string"
+    return _result(spark, f"{base}/errors", fields)
 
 
 def stream_decode_records(spark: SparkSession, root: str) -> DataFrame:
     """Decodes every distinct record of the stream into payment fields."""
     base = run_dir(spark, "stream_decoded")
-    _drain(jobs.decode_to_table(_records(spark, root), f"{base}/out", f"{base}/_checkpoint", DRAIN))
-    return spark.read.parquet(f"{base}/out")
+    records = _records(spark, root)
+    _drain(jobs.decode_to_table(records, f"{base}/out", f"{base}/_checkpoint", DRAIN))
+    return _result(spark, f"{base}/out", jobs.decoded_stream(records).schema)
 
 
 def stream_score_live(spark: SparkSession, root: str) -> DataFrame:
     """Scores every decodable stream record as it arrives."""
     base = run_dir(spark, "stream_scores")
-    _drain(jobs.score_live(_records(spark, root), f"{base}/out", f"{base}/_checkpoint", DRAIN))
-    return spark.read.parquet(f"{base}/out").select(*jobs.LIVE_SCORE_COLUMNS)
+    records = _records(spark, root)
+    _drain(jobs.score_live(records, f"{base}/out", f"{base}/_checkpoint", DRAIN))
+    scores = jobs.live_scores(records).select(*jobs.LIVE_SCORE_COLUMNS)
+    return _result(spark, f"{base}/out", scores.schema)
 
 
 def stream_band_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running counts of live-scored records per band, after the stream is drained."""
     base = run_dir(spark, "stream_bands")
     _drain(jobs.band_counts(_records(spark, root), f"{base}/out", f"{base}/_checkpoint", DRAIN))
-    return spark.read.parquet(f"{base}/out").select("fraud_risk_band", "records", "fraud_labelled")
+    return _result(spark, f"{base}/out", "fraud_risk_band string, records long, fraud_labelled long")
 
 
 def stream_arrival_counts(spark: SparkSession, root: str) -> DataFrame:
     """Records received, decoded and quarantined per arrival day and shard."""
     base = run_dir(spark, "stream_arrivals")
     _drain(jobs.arrival_log(_records(spark, root), f"{base}/log", f"{base}/_checkpoint", DRAIN))
-    return jobs.arrival_counts(spark.read.parquet(f"{base}/log"))
+    return jobs.arrival_counts(_result(spark, f"{base}/log", jobs.ARRIVAL_LOG))
 
 
 def stream_dedup_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The first-arriving record of each payment on the stream, with its copy count."""
     base = run_dir(spark, "stream_first_copies")
     _drain(jobs.first_copies(_records(spark, root), f"{base}/changes", f"{base}/_checkpoint", DRAIN))
-    final = jobs.latest_state(spark.read.parquet(f"{base}/changes"), ["transaction_id"])
+    final = jobs.latest_state(_result(spark, f"{base}/changes", jobs.FIRST_COPIES), ["transaction_id"])
     return final.select("transaction_id", "sequence_number", "arrival_ts", "copies")
 
 
@@ -100,7 +114,7 @@ def stream_late_records(spark: SparkSession, root: str, max_delay_seconds: int =
             _records(spark, root), f"{base}/out", f"{base}/_checkpoint", max_delay_seconds, DRAIN
         )
     )
-    return spark.read.parquet(f"{base}/out")
+    return _result(spark, f"{base}/out", jobs.LATE_RECORDS)
 
 
 def stream_customer_velocity(spark: SparkSession, root: str, min_count: int = 5) -> DataFrame:
@@ -109,7 +123,7 @@ def stream_customer_velocity(spark: SparkSession, root: str, min_count: int = 5)
     _drain(
         jobs.customer_windows(_records(spark, root), f"{base}/changes", f"{base}/_checkpoint", trigger=DRAIN)
     )
-    return jobs.velocity_windows(spark.read.parquet(f"{base}/changes"), min_count)
+    return jobs.velocity_windows(_result(spark, f"{base}/changes", jobs.CUSTOMER_WINDOWS), min_count)
 
 
 def stream_to_feature_zone(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ def raw_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def processed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the processed zone, computed from the raw zone."""
-    return clean_transactions(raw_rows(spark, root))
+    return clean_transactions(raw_rows(spark, root), total=False)
 
 
 def feature_rows(spark: SparkSession, root: str) -> DataFrame:

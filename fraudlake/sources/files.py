@@ -7,7 +7,8 @@ zero-padded partitions, which Spark's writer defaults would lose.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from fraudlake.schemas import PARTITION_COLUMNS, PROCESSED, RAW, TRANSACTION
 
@@ -17,6 +18,13 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 # How a null field is written in CSV. Every other field is quoted, so an
 # empty text is "" and stays distinct from null.
 CSV_NULL = "\\N"
+# A text that reads like the null mark is written with one more backslash.
+_LIKE_NULL, _ESCAPED_NULL = r"^(\\+N)$", r"^\\(\\+N)$"
+
+
+def _replace_texts(df: DataFrame, pattern: str, by: str) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.regexp_replace(f"`{c}`", pattern, by) for c in texts})
 
 
 def scan_raw(spark: SparkSession, path: str, schema: StructType = RAW) -> DataFrame:
@@ -39,7 +47,7 @@ def scan_processed(spark: SparkSession, path: str, schema: StructType = PROCESSE
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Headed UTF-8 CSV with quoted fields, doubled inner quotes and line breaks."""
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("encoding", "UTF-8")
@@ -52,6 +60,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return _replace_texts(rows, _ESCAPED_NULL, "$1")
 
 
 def scan_json_array(spark: SparkSession, path: str, schema: StructType = TRANSACTION) -> DataFrame:
@@ -69,8 +78,8 @@ def sink_parquet(
 
     By default the whole target is replaced. With ``dynamic`` only the
     partitions present in ``df`` are replaced and the others stay; Spark
-    stages the new partitions and swaps them in at job commit, so a stopped
-    run leaves the previous zone intact.
+    swaps the new partitions in one by one at job commit, so after a stop at
+    that point a date can be missing until the job has run again.
     """
     writer = df.write.mode("overwrite")
     if dynamic:
@@ -91,7 +100,8 @@ def sink_csv(df: DataFrame, path: str) -> bool:
     if df.isEmpty():
         return False
     (
-        df.write.mode("overwrite")
+        _replace_texts(df, _LIKE_NULL, r"\\$1")
+        .write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("quote", '"')

@@ -25,9 +25,25 @@ from fraudlake.streaming.records import (
     distinct_records,
     error_type,
     is_json_object,
+    one_line,
 )
 
 FLUSH_EVERY = {"processingTime": "60 seconds"}
+# Layouts of the tables that the jobs below append to.
+ARRIVAL_LOG = (
+    "arrival_date date, shard_id string, partition_key string, sequence_number long, decoded boolean"
+)
+FIRST_COPIES = (
+    "transaction_id string, sequence_number long, arrival_ts timestamp, copies long, batch long"
+)
+LATE_RECORDS = (
+    "sequence_number long, transaction_id string, transaction_ts timestamp, arrival_ts timestamp, "
+    "delay_seconds long"
+)
+CUSTOMER_WINDOWS = (
+    "customer_id string, window_start timestamp, window_end timestamp, ids array<string>, "
+    "merchant_ids array<string>, batch long"
+)
 RECORD_COLUMNS = ("sequence_number", "shard_id", "partition_key", "arrival_ts")
 
 
@@ -41,11 +57,10 @@ def land_raw(
     raw_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    delay: str | None = None,
 ) -> StreamingQuery:
-    """Appends each decodable record unchanged, gzipped, under its UTC arrival date."""
-    landed = distinct_records(records, delay).filter(is_json_object("data")).select(
-        F.col("data").alias("value"), *arrival_partitions()
+    """Appends each decodable record on one line, gzipped, under its UTC arrival date."""
+    landed = distinct_records(records).filter(is_json_object("data")).select(
+        one_line("data").alias("value"), *arrival_partitions()
     )
     writer = (
         landed.writeStream.format("text")
@@ -60,19 +75,18 @@ def quarantine_errors(
     errors_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    delay: str | None = None,
 ) -> StreamingQuery:
     """Files every undecodable record under its error type, with its own checkpoint."""
-    errors = distinct_records(records, delay).filter(~is_json_object("data")).select(
+    errors = distinct_records(records).filter(~is_json_object("data")).select(
         "sequence_number", "shard_id", "data", "arrival_ts", error_type("data").alias("error_type")
     )
     writer = errors.writeStream.format("parquet").partitionBy("error_type")
     return _start(writer, checkpoint, trigger, errors_path)
 
 
-def decoded_stream(records: DataFrame, delay: str | None = None) -> DataFrame:
+def decoded_stream(records: DataFrame) -> DataFrame:
     """Distinct records with ``decode_ok`` and the sixteen payment fields."""
-    decoded = decode_records(distinct_records(records, delay))
+    decoded = decode_records(distinct_records(records))
     return decoded.select(*RECORD_COLUMNS, "decode_ok", *TRANSACTION_FIELDS)
 
 
@@ -133,7 +147,7 @@ def latest_state(changelog: DataFrame, keys: list[str]) -> DataFrame:
     """The newest row per key of a changelog written by an update-mode query."""
     values = [c for c in changelog.columns if c not in keys and c != "batch"]
     newest = changelog.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch")).alias("state")
+        F.max_by(F.struct(*values), F.col("batch").cast("long")).alias("state")
     )
     return newest.select(*keys, *[F.col(f"state.{c}").alias(c) for c in values])
 

@@ -37,26 +37,42 @@ def _col(c) -> Column:
 
 def parse_record(data) -> Column:
     """The record's fields as text, with the corrupt-record column."""
-    return F.from_json(_col(data), TEXT_FIELDS, {"columnNameOfCorruptRecord": CORRUPT})
+    options = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+    return F.from_json(_col(data), TEXT_FIELDS, options)
 
 
-def is_json_object(data, parsed: Column | None = None) -> Column:
-    """True when the text is exactly one JSON object."""
-    data = _col(data)
-    parsed = parse_record(data) if parsed is None else parsed
-    text = F.trim(data)
-    return F.coalesce(
-        parsed.isNotNull()
-        & parsed.getField(CORRUPT).isNull()
-        & text.startswith("{")
-        & text.endswith("}"),
-        F.lit(False),
+def is_one_json_value(data, opening: str) -> Column:
+    """True when the text is one JSON value that begins with ``opening``, white space aside.
+
+    The text is read as the first of two array elements. A second value, an
+    unfinished one or anything after it changes the array, so none of them
+    passes; white space and line breaks round the value do.
+    """
+    wrapped = F.concat(F.lit("["), _col(data), F.lit(',"end"]'))
+    values = F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false"})
+    found = (F.size(values) == 2) & (F.get(values, F.lit(1)) == "end")
+    return F.coalesce(found & F.get(values, F.lit(0)).startswith(opening), F.lit(False)) & F.coalesce(
+        F.regexp_like(_col(data), F.lit(rf"^[ \t\r\n]*\{opening}")), F.lit(False)
     )
 
 
+def is_json_object(data) -> Column:
+    """True when the text is exactly one JSON object."""
+    return is_one_json_value(data, "{")
+
+
+def one_line(data) -> Column:
+    """A JSON value without line breaks, which may only stand between its tokens.
+
+    Breaks at the ends are dropped and those inside become spaces; a value on
+    one line stays as it is, byte for byte.
+    """
+    return F.regexp_replace(F.regexp_replace(_col(data), r"^[\r\n]+|[\r\n]+$", ""), r"[\r\n]+", " ")
+
+
 def error_type(data) -> Column:
     """Label of an undecodable record: empty text or broken JSON."""
-    text = F.trim(_col(data))
+    text = F.regexp_replace(_col(data), r"[ \t\r\n]+", "")
     return F.when(F.coalesce(text == "", F.lit(True)), F.lit(EMPTY_RECORD)).otherwise(
         F.lit(MALFORMED_JSON)
     )
@@ -78,7 +94,7 @@ def typed_field(parsed: Column, name: str) -> Column:
 def decode_records(records: DataFrame, data: str = "data") -> DataFrame:
     """Adds ``decode_ok`` and the sixteen payment fields (all null when not decoded)."""
     with_parsed = records.withColumn("_parsed", parse_record(data))
-    ok = is_json_object(data, F.col("_parsed"))
+    ok = is_json_object(data)
     fields = {
         name: F.when(F.col("decode_ok"), typed_field(F.col("_parsed"), name)).cast(_TYPED[name])
         for name in TRANSACTION_FIELDS
@@ -133,19 +149,13 @@ def stream_source(
     return reader.load(path)
 
 
-def distinct_records(records: DataFrame, delay: str | None = None) -> DataFrame:
+def distinct_records(records: DataFrame) -> DataFrame:
     """One row per sequence number: re-read copies of a record are dropped.
 
-    Without ``delay`` every sequence number seen is kept in the state store,
-    which is exact for any arrival order. With ``delay`` (e.g. "1 day"),
-    state older than the arrival-time watermark is dropped, which bounds it
-    but ignores re-reads that arrive later than that.
+    Every sequence number seen is kept in the state store, which is exact for
+    any arrival order: a lagging shard loses nothing.
     """
-    if delay is None:
-        return records.dropDuplicates(["sequence_number"])
-    return records.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(
-        ["sequence_number"]
-    )
+    return records.dropDuplicates(["sequence_number"])
 
 
 # Raw zone as landed by the stream: the record text under arrival-date folders.
@@ -155,12 +165,18 @@ LANDED_TEXT = StructType(
 )
 
 
+def scan_landed(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The landed text and its arrival date; no rows when nothing has landed yet."""
+    if spark.read.format("binaryFile").load(raw_path).select("path").isEmpty():
+        return spark.createDataFrame([], LANDED_TEXT)
+    return spark.read.schema(LANDED_TEXT).text(raw_path)
+
+
 def read_landed(spark: SparkSession, raw_path: str) -> DataFrame:
     """The landed raw zone decoded into raw-zone rows (sixteen fields and the partitions).
 
     Fields are decoded exactly as on the stream, so a record reads the same
     whether it is scored live or cleaned in batch.
     """
-    landed = spark.read.schema(LANDED_TEXT).text(raw_path)
-    decoded = decode_records(landed, data="value")
+    decoded = decode_records(scan_landed(spark, raw_path), data="value")
     return decoded.select(*TRANSACTION_FIELDS, "year", "month", "day")
