@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlake.llm.bpe import encode_texts
@@ -22,18 +22,17 @@ from fraudlake.llm.substrings import remove_repeats
 from fraudlake.session import run_dir, shared_dir
 
 
-def _apart(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+def _apart(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
     """``docs`` with all columns but ID and text under names that no result has, and the way back."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    names = {c: f"own_{i}" for i, c in enumerate(others)}
-    return docs.withColumnsRenamed(names), {v: k for k, v in names.items()}
+    names = {c: f"own_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    return docs.withColumnsRenamed(names), [F.col(names.get(c, c)).alias(c) for c in docs.columns]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without letters."""
     rows, back = _apart(docs)
     found = identify_languages(rows, train_identifier(docs), tuple(rows.columns))
-    return found.where(F.col("lang_pred") != UNDETERMINED).withColumnsRenamed(back).select(docs.columns)
+    return found.where(F.col("lang_pred") != UNDETERMINED).select(*back)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,14 +47,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     rows, back = _apart(docs)
     left = remove_repeats(rows, keep=tuple(rows.columns)).where("n_removed = 0 or n_removed < n_words")
     size = {"n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
-    return left.withColumnsRenamed(back).withColumns(size).select(docs.columns)
+    return left.select(*back).withColumns(size)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     rows, back = _apart(docs)
     found = find_contamination(rows, read(spark, sf_dir, "benchmark"), keep=tuple(rows.columns))
-    return found.where("n_hit = 0").withColumnsRenamed(back).select(docs.columns)
+    return found.where("n_hit = 0").select(*back)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
