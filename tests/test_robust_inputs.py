@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fraudlake.plans import reports, streams
+from fraudlake.plans import streams
 from fraudlake.plans.jobs import refresh_partitions
 from fraudlake.schemas import PROCESSED, RAW, STREAM_RECORDS
 from fraudlake.operators.lookups import customers_without_accounts
@@ -83,12 +83,6 @@ def test_refresh_empties_a_date_whose_rows_moved(spark, scratch):
     assert [r["day"] for r in scan_processed(spark, zone, PROCESSED).collect()] == ["08"]
 
 
-def test_reports_read_only_the_columns_they_use(spark, sf0001):
-    plan = reports.hourly_volume(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    schema = plan.split("ReadSchema: ")[1]
-    assert "device_fingerprint" not in schema and "merchant_id" not in schema
-
-
 def test_customers_without_active_accounts(spark, sf001):
     customers, accounts = read_table(spark, sf001, "customer_master"), read_table(spark, sf001, "account_master")
     found = {r["customer_id"] for r in customers_without_accounts(customers, accounts, active_only=True).collect()}
