@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from fraudlake.llm.bpe import encoder, read_model
 from fraudlake.llm.words import Texts, map_texts
 
-BLOCK = 1024
+BLOCK = 128
 
 
 def length_histogram(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Documents by exact encoded length: ``n_tokens, documents``.
 
     A null or empty text has length 0. Every input row counts, repeated or not.
+    The histogram is checkpointed: it is small, and reading it again must not
+    encode the corpus again.
     """
     model = documents.sparkSession.sparkContext.broadcast(read_model(tokenizer))
 
@@ -24,7 +26,7 @@ def length_histogram(documents: DataFrame, tokenizer: str) -> DataFrame:
         return [pa.array([len(i) // 4 for i in ids], pa.int64())]
 
     lengths = map_texts(documents, "n_tokens long", compute, keep=())
-    return lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    return lengths.groupBy("n_tokens").agg(F.count("*").alias("documents")).checkpoint()
 
 
 def length_totals(histogram: DataFrame) -> DataFrame:
