@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def sample_per_class(rows: DataFrame, label: str, limit: int) -> DataFrame:
-    """At most ``limit`` rows of each label: ``doc_id`` and the label.
+    """All rows of a label with up to ``limit`` of them, else about ``limit``: ``doc_id`` and the label.
 
-    Only these two columns move, and each task passes on no more than
-    ``limit`` rows of a label. Rows without ID or label are left out.
+    A row is drawn when the hash of its ID falls below the label's share, so
+    only the counts of the labels are shuffled and no label gathers in one
+    task. Rows without ID or label are left out.
     """
     known = rows.select("doc_id", label).dropna()
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = known.withColumn("place", F.row_number().over(order))
-    return ranked.where(F.col("place") <= limit).drop("place")
+    counts = known.groupBy(label).agg(F.count("*").alias("size"))
+    draw = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5  # from 0 to 1
+    return known.join(F.broadcast(counts), label).where(draw * F.col("size") <= limit).select("doc_id", label)

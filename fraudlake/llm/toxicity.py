@@ -6,31 +6,54 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlake.llm.language import LETTERS
 from fraudlake.llm.sampling import sample_per_class
-from fraudlake.llm.words import LOWER, Texts, long_lists, map_texts, span_hashes
+from fraudlake.llm.words import Texts, long_lists, map_texts, span_hashes
 
 TRAINING_TEXTS = 2500  # labelled texts of each class that the model learns from, at most
 STEMS = (4, 5, 6, 7)  # bytes of a word's beginning that are terms beside the whole word
+NEARBY = 100  # words within which a second use of a term counts as repetition
 LEXICON = 120  # terms that vote
 CORRELATED = 0.3  # voters whose errors agree less count as independent
 EVIDENCE = 12.0  # least log-likelihood ratio of a term for the toxic class
 
 
-def text_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words and word stems, the text of each, and the words in each text."""
+def text_terms(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and word stems in lower case, text and place of each, and the words in each text."""
+    texts = Texts(pc.utf8_lower(part.column("text")))
     starts, ends, first = texts.spans(LETTERS)
-    data = LOWER[texts.data]
+    data = texts.data
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    hashes, owners = [span_hashes(data, starts, ends)], [text]
+    hashes, places = [span_hashes(data, starts, ends)], [np.arange(len(starts))]
     for length in STEMS:
         longer = ends - starts > length
         hashes.append(span_hashes(data, starts[longer], starts[longer] + length))
-        owners.append(text[longer])
-    return np.concatenate(hashes), np.concatenate(owners), np.diff(first)
+        places.append(np.flatnonzero(longer))
+    place = np.concatenate(places)
+    return np.concatenate(hashes), text[place], place, np.diff(first)
+
+
+def distinct_terms(hashes: np.ndarray, owners: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each term once for each text, by text; one used again nearby is a second term, its hash plus one.
+
+    A stem of ordinary words may turn up now and then in any text, yet mark
+    toxic texts by its repetition.
+    """
+    order = np.lexsort((places, hashes, owners))
+    hashes, owners, places = hashes[order], owners[order], places[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+    near = np.flatnonzero(~new[1:] & (np.diff(places) <= NEARBY)) + 1
+    once = np.flatnonzero(new)
+    again = once[np.unique(np.searchsorted(once, near, "right") - 1)]
+    terms = np.concatenate([hashes[once], hashes[again] + np.uint64(1)])
+    texts = np.concatenate([owners[once], owners[again]])
+    order = np.argsort(texts, kind="stable")
+    return terms[order], texts[order]
 
 
 @dataclass
@@ -42,8 +65,12 @@ class ToxicityModel:
     patterns: np.ndarray
     bias: float
 
-    def score(self, texts: Texts) -> np.ndarray:
-        hashes, owners, words = text_terms(texts)
+    def score(self, part: pa.RecordBatch) -> np.ndarray:
+        hashes, owners, places, words = text_terms(part)
+        if len(self.terms):
+            known = np.unique(np.concatenate([self.terms, self.terms - np.uint64(1)]))
+            found = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+            hashes, owners = distinct_terms(hashes[found], owners[found], places[found])
         present = presence(self.terms, hashes, owners, len(words))
         total = present @ self.weights + patterns(present, words) @ self.patterns + self.bias
         return 1 / (1 + np.exp(-total))
@@ -125,10 +152,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, limit: int = TRAININ
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def terms(part: pa.RecordBatch, texts: Texts) -> list[pa.Array]:
-        hashes, owners, words = text_terms(texts)
-        pairs = np.unique(np.stack([owners.astype(np.uint64), hashes]), axis=1) if len(hashes) else np.zeros((2, 0), np.uint64)
-        offsets = np.searchsorted(pairs[0], np.arange(len(words) + 1, dtype=np.uint64))
-        return [pa.array(words), long_lists(np.ascontiguousarray(pairs[1]), offsets)]
+        hashes, owners, places, words = text_terms(part)
+        hashes, owners = distinct_terms(hashes, owners, places)
+        return [pa.array(words), long_lists(hashes, np.searchsorted(owners, np.arange(len(words) + 1)))]
 
     sample = map_texts(rows, "words long, terms array<long>", terms, keep=("toxic",)).toArrow()
     toxic = sample["toxic"].to_numpy().astype(float)
@@ -154,6 +180,6 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: tuple[str,
     """
 
     def compute(part: pa.RecordBatch, texts: Texts) -> list[pa.Array]:
-        return [pa.array(model.score(texts).astype(float))]
+        return [pa.array(model.score(part).astype(float))]
 
     return map_texts(documents, "score double", compute, keep)

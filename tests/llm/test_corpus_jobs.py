@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fraudlake.llm import bpe, contamination, language, minhash, quality, rules, substrings, token_counts, toxicity
+from fraudlake.llm.sampling import sample_per_class
 from fraudlake.llm.components import connected_components
 from fraudlake.llm.html_text import extract, extract_pages
 
@@ -196,6 +197,22 @@ def test_learned_models(spark):
     assert {r["score"] for r in quality.score_quality(odd, quality.train_quality(train, none)).collect()} == {0.5}
 
 
+def test_repeated_terms_are_terms_of_their_own():
+    hashes, owners = np.array([7, 7, 7, 9, 9, 7], np.uint64), np.array([0, 0, 0, 0, 0, 1])
+    places = np.array([0, 5, 9, 0, toxicity.NEARBY + 1, 0])
+    terms, texts = toxicity.distinct_terms(hashes, owners, places)
+    assert sorted(zip(texts.tolist(), terms.tolist())) == [(0, 7), (0, 8), (0, 9), (1, 7)]
+
+
+def test_training_sample_is_bounded_for_each_label(spark):
+    """A common label is thinned to about the limit, a rare one stays whole; odd rows are left out."""
+    rows = spark.range(20_000).selectExpr("id as doc_id", "if(id % 100 = 0, 1, 0) as toxic")
+    rows = rows.union(spark.createDataFrame([(None, 1), (5, None)], "doc_id long, toxic int"))
+    found = {r["toxic"]: r["count"] for r in sample_per_class(rows, "toxic", 1000).groupBy("toxic").count().collect()}
+    assert found[1] == 200 and abs(found[0] - 1000) < 200
+    assert sample_per_class(rows.limit(0), "toxic", 10).count() == 0
+
+
 def test_pipeline_stages(spark, documents, scratch):
     """Odd rows and an empty table pass through every stage; the columns stay."""
     spark.createDataFrame([(1, "one two three four")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
