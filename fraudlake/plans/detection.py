@@ -6,11 +6,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlake.operators import models
+from fraudlake.operators import models, networks
 from fraudlake.operators.bursts import customer_velocity_features as _velocity
 from fraudlake.operators.bursts import velocity_bursts as _bursts
-from fraudlake.plans.zones import feature_rows, with_features
-from fraudlake.session import run_dir
+from fraudlake.plans.zones import feature_rows, processed_rows, with_features
+from fraudlake.session import run_dir, shared_dir
 from fraudlake.sources.tables import read_table
 
 
@@ -83,3 +83,36 @@ CUSTOMER_VELOCITY_FEATURES_SQL = with_features(
                     RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW) AS amount_24h
 FROM features"""
 )
+
+
+def compromised_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants whose customers suffer fraud elsewhere within a week of first paying there."""
+    shared_dir(spark)
+    return networks.compromised_merchants(feature_rows(spark, root))
+
+
+COMPROMISED_MERCHANTS_SQL = with_features(
+    """, exposed AS (
+  SELECT customer_id, merchant_id, min(transaction_ts) AS since
+  FROM features WHERE customer_id <> '' AND merchant_id <> '' AND is_fraud IS NOT TRUE
+  GROUP BY ALL
+), judged AS (
+  SELECT merchant_id, EXISTS (
+    SELECT 1 FROM features f
+    WHERE f.customer_id = e.customer_id AND f.is_fraud AND f.merchant_id IS DISTINCT FROM e.merchant_id
+      AND f.transaction_ts > e.since AND f.transaction_ts <= e.since + INTERVAL 168 HOUR) AS victim
+  FROM exposed e
+), counts AS (
+  SELECT merchant_id, count(*) AS exposed_customers, count(*) FILTER (WHERE victim) AS victims
+  FROM judged GROUP BY merchant_id
+)
+SELECT *, victims / exposed_customers AS victim_share,
+       victims / exposed_customers / nullif(sum(victims) OVER () / sum(exposed_customers) OVER (), 0) AS lift
+FROM counts"""
+)
+
+
+def linked_customer_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Customers connected, directly or through others, by payments from the same accounts or devices."""
+    shared_dir(spark)
+    return networks.linked_customer_rings(processed_rows(spark, root))

@@ -7,6 +7,7 @@ from fraudlake.plans import backtest, detection, exports, jobs, quality, reports
 from oracle import assert_same
 
 PAIRS = {
+    "compromised_merchants": (detection.compromised_merchants, detection.COMPROMISED_MERCHANTS_SQL),
     "clean_raw_zone": (jobs.clean_raw_zone, jobs.CLEAN_RAW_ZONE_SQL),
     "score_feature_zone": (jobs.score_feature_zone, jobs.SCORE_FEATURE_ZONE_SQL),
     "stage_counts": (jobs.stage_counts, jobs.STAGE_COUNTS_SQL),
