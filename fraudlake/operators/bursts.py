@@ -99,41 +99,49 @@ def customer_velocity_features(
     """Per payment: the customer's payments and money in each look-back window.
 
     A window covers ``[ts - length, ts]``, the payment itself and every
-    payment of the same customer at the same time included. Payments are
-    grouped by customer and day-sized bucket (the longest window), and each
-    payment is also copied, as context only, into the next bucket; a range
-    window inside each bucket then sees every earlier payment it needs. A
-    busy customer is thus spread over its days instead of one task, and no
-    pairs of payments are formed. Columns named in ``carry`` are passed
+    payment of the same customer at the same time included. Time is cut into
+    buckets as long as the window, so a window is the start of the payment's
+    own bucket and the end of the one before. Both are running totals: the
+    first over the bucket's payments in time order, the second, from the
+    back, over the previous bucket's payments placed at the moment they leave
+    the window. The work grows in proportion to the payments however busy a
+    customer is, and nothing is ever subtracted, so a NaN or a huge amount
+    does not outlast its window. Columns named in ``carry`` are passed
     through, so callers need no join back to the payments.
     """
     windows = windows or VELOCITY_WINDOWS
     keys = ["transaction_id", "customer_id", "transaction_ts"]
     extra = [c for c in carry if c not in keys]
     base = keys + ([] if "amount" in extra else ["amount"])
-    bucket_us = max(windows.values()) * 1_000_000
-    ts_us = F.unix_micros("transaction_ts")
-    rows = features.filter(F.col("transaction_ts").isNotNull()).select(
-        *base,
-        *extra,
-        ts_us.alias("_ts_us"),
-        F.floor(ts_us / F.lit(bucket_us)).alias("_bucket"),
+    micros = {seconds: seconds * 1_000_000 for seconds in sorted(windows.values(), reverse=True)}
+    longest = max(windows.values())
+    stays, at, amount = F.col("_stays"), F.col("_at"), F.col("amount")
+    own = stays == 0
+    placed = (
+        features.filter(F.col("transaction_ts").isNotNull())
+        .select(*base, *extra, F.explode(F.array(*[F.lit(n).cast("long") for n in (0, *micros.values())])).alias("_stays"))
+        .withColumn("_at", F.unix_micros("transaction_ts") + stays)
+        # a payment leaving a window is only counted, so it carries nothing else
+        .withColumns({c: F.when(own, F.col(c)) for c in base + extra if c not in ("customer_id", "amount")})
     )
-    # every row in its own bucket, and as context in the following one
-    placed = rows.withColumn(
-        "_place", F.explode(F.array(F.lit(0), F.lit(1)))
-    ).withColumn("_bucket", F.col("_bucket") + F.col("_place"))
-    out = placed
-    for name, seconds in windows.items():
-        w = (
-            Window.partitionBy("customer_id", "_bucket")
-            .orderBy("_ts_us")
-            .rangeBetween(-seconds * 1_000_000, 0)
-        )
-        out = out.withColumn(f"transactions_{name}", F.count(F.lit(1)).over(w)).withColumn(
-            f"amount_{name}", F.sum("amount").over(w)
+    metrics = {}
+    for seconds, length in micros.items():
+        # buckets that fit into the longest ones need no shuffle of their own
+        sizes = sorted({longest, seconds}, reverse=True) if longest % seconds == 0 else [seconds]
+        bucket = Window.partitionBy("customer_id", *[f"_bucket_{s}" for s in sizes])
+        placed = placed.withColumns({f"_bucket_{s}": at - F.pmod(at, F.lit(micros[s])) for s in sizes})
+        until = bucket.orderBy(at.asc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        since = bucket.orderBy(at.desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        leaving = stays == length
+        placed = placed.withColumns(
+            {
+                f"_n_{seconds}": F.count_if(own).over(until) + F.count_if(leaving).over(since),
+                f"_new_{seconds}": F.sum(F.when(own, amount)).over(until),
+                f"_old_{seconds}": F.sum(F.when(leaving, amount)).over(since),
+            }
         )
-    metrics = [c for name in windows for c in (f"transactions_{name}", f"amount_{name}")]
-    return out.filter(F.col("_place") == 0).select(
-        "transaction_id", "customer_id", "transaction_ts", *extra, *metrics
-    )
+    for name, seconds in windows.items():
+        new, old = F.col(f"_new_{seconds}"), F.col(f"_old_{seconds}")
+        metrics[f"transactions_{name}"] = F.col(f"_n_{seconds}")
+        metrics[f"amount_{name}"] = F.coalesce(new + old, new, old)
+    return placed.filter(own).select(*keys, *extra, *[m.alias(name) for name, m in metrics.items()])
