@@ -132,10 +132,9 @@ def duplicate_conflicts(tx: DataFrame) -> DataFrame:
     """Repeated IDs whose copies disagree in content, and which columns disagree.
 
     A column differs within an ID when its minimum and maximum differ or
-    when nulls and values are mixed; both are partial aggregates, so no
-    per-column distinct count is needed. Repeated IDs are found first from
-    the ID column alone, and only their rows go through the wide
-    aggregation.
+    when nulls and values are mixed. Both are partial aggregates: each task
+    reduces the copies of an ID to one row before the shuffle, so an ID with
+    very many copies never gathers in one task.
     """
     aggs = [F.count("*").alias("copies"), _distinct_dates().alias("landed_days")]
     for i, c in enumerate(CONTENT_FIELDS):
@@ -145,10 +144,7 @@ def duplicate_conflicts(tx: DataFrame) -> DataFrame:
             F.count(c).alias(f"nn{i}"),
         ]
     keyed = tx.filter(F.col("transaction_id").isNotNull())
-    repeated = (
-        keyed.groupBy("transaction_id").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
-    ).select("transaction_id")
-    per_id = keyed.join(repeated, "transaction_id", "left_semi").groupBy("transaction_id").agg(*aggs)
+    per_id = keyed.groupBy("transaction_id").agg(*aggs).filter(F.col("copies") > 1)
     differs = []
     for i, c in enumerate(CONTENT_FIELDS):
         nn = F.col(f"nn{i}")
