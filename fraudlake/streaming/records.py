@@ -128,25 +128,37 @@ def encode_stream_records(tx: DataFrame) -> DataFrame:
     return tx.select(key.alias("key"), value.alias("value"))
 
 
+# Formats of Spark's file source; their files hold the record columns themselves.
+FILE_FORMATS = ("parquet", "json", "text", "csv", "orc")
+
+
 def stream_source(
     spark: SparkSession,
-    path: str,
+    path: str | None = None,
     fmt: str = "parquet",
     schema: StructType = STREAM_RECORDS,
     options: dict | None = None,
+    columns: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Consumes the transaction stream from a folder of files, continuously.
+    """Consumes the transaction stream from files or a message bus, continuously.
 
     Spark's file source reads folders and glob patterns; a single file is
-    addressed as a one-file glob. Other formats (e.g. a message bus) take
-    their connector's ``fmt`` and ``options``.
+    addressed as a one-file glob. Any other ``fmt`` is a connector with a
+    layout of its own: ``options`` configure it, and ``columns`` gives the SQL
+    expression over its columns for each record column, for example
+    ``{"data": "CAST(value AS STRING)", "arrival_ts": "timestamp"}``. The
+    sequence number has to differ between all records of all shards. Record
+    columns without an expression are null.
     """
-    reader = spark.readStream.format(fmt).schema(schema)
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    if fmt in ("parquet", "json", "text", "csv", "orc") and path.endswith(".parquet"):
-        path = path[:-1] + "[" + path[-1] + "]"
-    return reader.load(path)
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if fmt in FILE_FORMATS:
+        if path.endswith(".parquet"):
+            path = path[:-1] + "[" + path[-1] + "]"
+        return reader.schema(schema).load(path)
+    if not columns or "sequence_number" not in columns:
+        raise ValueError("a connector's records need an expression for their sequence_number")
+    layout = [F.expr(columns.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return reader.load(path).select(*layout)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
