@@ -14,6 +14,24 @@ from fraudlake.schemas import PARTITION_COLUMNS
 REQUIRED_FOR_CLEANING = ("transaction_id", "customer_id", "amount")
 # Scoring also needs the payment time.
 REQUIRED_FOR_SCORING = REQUIRED_FOR_CLEANING + ("transaction_ts",)
+# Columns that decide between otherwise equal copies. Those that most reports
+# read come first and the widest comes last, so few reports have to read it.
+TIE_COLUMNS = (
+    "customer_id",
+    "amount",
+    "country_code",
+    "registered_country",
+    "is_online",
+    "customer_risk_tier",
+    "is_fraud",
+    "fraud_type",
+    "merchant_id",
+    "merchant_category",
+    "account_id",
+    "currency",
+    "device_type",
+    "device_fingerprint",
+)
 
 
 def parse_timestamp(df: DataFrame, col: str = "transaction_ts") -> DataFrame:
@@ -31,19 +49,32 @@ def copy_order(columns: Sequence[str], keys: Sequence[str], ts: str = "transacti
 
     Complete copies first, then the earliest parsed time with nulls last,
     then the earliest arrival date. The remaining columns only break the
-    ties that are left, so the kept copy is repeatable. Every non-key
-    column appears under its own name, so the row can be rebuilt from it.
+    ties that are left, in the order of ``TIE_COLUMNS``, so the kept copy is
+    repeatable, also for a caller that reads only the first of them. Every
+    non-key column appears under its own name, so the row can be rebuilt.
     """
+    ranks = {c: i for i, c in enumerate(TIE_COLUMNS)}
     order = [
         F.when(is_complete(), 0).otherwise(1).alias("_incomplete"),
         F.col(ts).isNull().cast("int").alias("_ts_missing"),
         F.col(ts),
     ]
     order += [F.col(c) for c in PARTITION_COLUMNS if c in columns]
-    order += [F.col(c) for c in columns if c not in keys and c != ts and c not in PARTITION_COLUMNS]
+    rest = [c for c in columns if c not in keys and c != ts and c not in PARTITION_COLUMNS]
+    order += [F.col(c) for c in sorted(rest, key=lambda c: ranks.get(c, len(ranks)))]
     return order
 
 
+def columns_to_clean(columns: Sequence[str]) -> list[str]:
+    """What cleaning must read to give ``columns`` the values of the processed zone.
+
+    Copies that tie are told apart column by column, so a report needs the tie
+    columns up to the last one it uses and none after it.
+    """
+    last = max((TIE_COLUMNS.index(c) for c in columns if c in TIE_COLUMNS), default=0)
+    return [*dict.fromkeys((*REQUIRED_FOR_SCORING, *PARTITION_COLUMNS, *TIE_COLUMNS[: last + 1]))]
+
+
 def deduplicate(
     df: DataFrame,
     keys: Sequence[str] = ("transaction_id",),

@@ -28,18 +28,18 @@ def approx_distinct_transaction_ids(spark: SparkSession, root: str) -> DataFrame
 
 def approx_distinct_customers_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct paying customers per payment day."""
-    return approx.approx_distinct_customers_by_day(feature_rows(spark, root))
+    return approx.approx_distinct_customers_by_day(feature_rows(spark, root, "customer_id"))
 
 
 def approx_amount_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Approximate amount percentiles per merchant category."""
-    return approx.approx_amount_quantiles_by_category(feature_rows(spark, root))
+    return approx.approx_amount_quantiles_by_category(feature_rows(spark, root, "merchant_category"))
 
 
 def approx_top_merchants(spark: SparkSession, root: str, support: float = 0.01) -> DataFrame:
     """Merchants taking at least 1% of scored payments."""
     shared_dir(spark)
-    return approx.approx_top_merchants(feature_rows(spark, root), support)
+    return approx.approx_top_merchants(feature_rows(spark, root, "merchant_id"), support)
 
 
 # Exact counterpart of the top-merchant report: every merchant at or above the support.
@@ -101,7 +101,7 @@ def backtest_injected_detection(
     spark: SparkSession, root: str, seed=DEFAULT_SEED, probability: float = 0.10
 ) -> DataFrame:
     """How the rules score each injected fraud type, beside the untouched rows."""
-    base = processed_rows(spark, root).filter(F.col("is_fraud") == F.lit(False))
+    base = processed_rows(spark, root, "is_fraud", "fraud_type", "country_code", "registered_country", "is_online", "customer_risk_tier").filter(F.col("is_fraud") == F.lit(False))
     injected = inject_fraud(base, seed, probability, track="injected_type")
     scored = score_transactions(injected).withColumn(
         "injected_type", F.coalesce("injected_type", F.lit("NONE"))

@@ -16,7 +16,7 @@ from fraudlake.sources.tables import read_table
 
 def velocity_bursts(spark: SparkSession, root: str) -> DataFrame:
     """Bursts of five or more payments by one customer, each within a second of the last."""
-    return _bursts(feature_rows(spark, root))
+    return _bursts(feature_rows(spark, root, "customer_id", "merchant_id", "fraud_type"))
 
 
 VELOCITY_BURSTS_SQL = with_features(
@@ -39,7 +39,7 @@ FROM numbered GROUP BY customer_id, burst HAVING count(*) >= 5"""
 
 def flag_weight_model(spark: SparkSession, root: str) -> DataFrame:
     """Logistic weights of the five risk flags learned from the fraud labels."""
-    return models.flag_weight_model(spark, feature_rows(spark, root))
+    return models.flag_weight_model(spark, feature_rows(spark, root, "is_fraud"))
 
 
 def fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +50,7 @@ def fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
     the cleaning and the joins.
     """
     base = run_dir(spark, "fraud_classifier")
-    scored = feature_rows(spark, root)
+    scored = feature_rows(spark, root, "merchant_id", "merchant_category", "account_id", "currency", "device_type", "is_fraud")
     with_velocity = _velocity(scored, carry=scored.columns)
     inputs = models.classifier_inputs(
         with_velocity,
@@ -63,12 +63,12 @@ def fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def weighted_flag_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Learned flag weights against the unweighted bands, on held-out payments."""
-    return models.weighted_flag_backtest(spark, feature_rows(spark, root))
+    return models.weighted_flag_backtest(spark, feature_rows(spark, root, "is_fraud"))
 
 
 def customer_velocity_features(spark: SparkSession, root: str) -> DataFrame:
     """Per scored payment: the customer's payments and money in the preceding hour and day."""
-    return _velocity(feature_rows(spark, root))
+    return _velocity(feature_rows(spark, root, "customer_id"))
 
 
 CUSTOMER_VELOCITY_FEATURES_SQL = with_features(
@@ -88,7 +88,7 @@ FROM features"""
 def compromised_merchants(spark: SparkSession, root: str) -> DataFrame:
     """Merchants whose customers suffer fraud elsewhere within a week of first paying there."""
     shared_dir(spark)
-    return networks.compromised_merchants(feature_rows(spark, root))
+    return networks.compromised_merchants(feature_rows(spark, root, "customer_id", "merchant_id", "is_fraud"))
 
 
 COMPROMISED_MERCHANTS_SQL = with_features(

@@ -215,7 +215,7 @@ WHERE NOT EXISTS (SELECT 1 FROM customer_master c WHERE c.customer_id = a.custom
 
 def enrich_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Clean payments with their customer, account and merchant attributes."""
-    return lookups.enrich_transactions(processed_rows(spark, root), *_masters(spark, root))
+    return lookups.enrich_transactions(processed_rows(spark, root, "customer_id", "account_id", "merchant_id", "country_code"), *_masters(spark, root))
 
 
 ENRICH_TRANSACTIONS_SQL = with_processed(
@@ -233,7 +233,7 @@ LEFT JOIN merchant_master m ON p.merchant_id = m.merchant_id"""
 def resolve_currency(spark: SparkSession, root: str) -> DataFrame:
     """The currency each clean payment should carry, and whether it does."""
     return lookups.resolve_currency(
-        processed_rows(spark, root), read_table(spark, root, "account_master")
+        processed_rows(spark, root, "country_code", "account_id", "currency"), read_table(spark, root, "account_master")
     )
 
 
@@ -252,7 +252,7 @@ SELECT *, currency = expected_currency AS matches FROM resolved"""
 def account_owner_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Clean payments on a known account of another customer."""
     return lookups.account_owner_mismatch(
-        processed_rows(spark, root), read_table(spark, root, "account_master")
+        processed_rows(spark, root, "customer_id", "account_id"), read_table(spark, root, "account_master")
     )
 
 
@@ -266,7 +266,7 @@ WHERE p.customer_id IS DISTINCT FROM a.customer_id"""
 def suspended_account_activity(spark: SparkSession, root: str) -> DataFrame:
     """Clean payments per suspended account."""
     return lookups.suspended_account_activity(
-        processed_rows(spark, root), read_table(spark, root, "account_master")
+        processed_rows(spark, root, "account_id", "is_fraud"), read_table(spark, root, "account_master")
     )
 
 
@@ -283,7 +283,7 @@ GROUP BY a.account_id, a.customer_id"""
 def merchant_category_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Clean payments whose copied category disagrees with the merchant's."""
     return lookups.merchant_category_mismatch(
-        processed_rows(spark, root), read_table(spark, root, "merchant_master")
+        processed_rows(spark, root, "merchant_id", "merchant_category"), read_table(spark, root, "merchant_master")
     )
 
 
@@ -298,7 +298,7 @@ WHERE p.merchant_category IS DISTINCT FROM m.merchant_category"""
 def customer_attribute_drift(spark: SparkSession, root: str) -> DataFrame:
     """Clean payments whose copied country or tier differs from the customer's record."""
     return lookups.customer_attribute_drift(
-        processed_rows(spark, root), read_table(spark, root, "customer_master")
+        processed_rows(spark, root, "customer_id", "registered_country", "customer_risk_tier"), read_table(spark, root, "customer_master")
     )
 
 
@@ -317,7 +317,7 @@ WHERE country_differs OR tier_differs"""
 def currency_mismatch_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Per payment country: clean payments whose currency matches the implied one or not."""
     resolved = lookups.resolve_currency(
-        processed_rows(spark, root), read_table(spark, root, "account_master")
+        processed_rows(spark, root, "country_code", "account_id", "currency"), read_table(spark, root, "account_master")
     )
     return lookups.currency_mismatch_by_country(resolved)
 

@@ -26,7 +26,7 @@ from fraudlake.sources.tables import read_table
 
 def risk_band_summary(spark: SparkSession, root: str) -> DataFrame:
     """How many payments, and how much money, fall in each risk band."""
-    return ops.risk_band_summary(feature_rows(spark, root))
+    return ops.risk_band_summary(feature_rows(spark, root, "is_fraud"))
 
 
 RISK_BAND_SUMMARY_SQL = with_features(
@@ -38,7 +38,7 @@ FROM features GROUP BY fraud_risk_band"""
 
 def feature_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The first ``n`` scored payments by ID with their features."""
-    return _preview(feature_rows(spark, root), n)
+    return _preview(feature_rows(spark, root, "is_fraud"), n)
 
 
 FEATURE_PREVIEW_SQL = with_features(
@@ -51,7 +51,7 @@ FROM features ORDER BY transaction_id LIMIT 20"""
 
 def flag_combinations(spark: SparkSession, root: str) -> DataFrame:
     """Payments and fraud labels per combination of the five flags."""
-    return ops.flag_combinations(feature_rows(spark, root))
+    return ops.flag_combinations(feature_rows(spark, root, "is_fraud"))
 
 
 FLAG_COMBINATIONS_SQL = with_features(
@@ -67,7 +67,7 @@ FROM features GROUP BY 1"""
 
 def flag_label_confusion(spark: SparkSession, root: str) -> DataFrame:
     """Agreement of each flag and band cut with the fraud label."""
-    return ops.flag_label_confusion(feature_rows(spark, root))
+    return ops.flag_label_confusion(feature_rows(spark, root, "is_fraud"))
 
 
 FLAG_LABEL_CONFUSION_SQL = with_features(
@@ -99,7 +99,7 @@ FROM counts"""
 
 def rule_recall_by_fraud_type(spark: SparkSession, root: str) -> DataFrame:
     """How the rule score and bands treat each labelled fraud type."""
-    return ops.rule_recall_by_fraud_type(feature_rows(spark, root))
+    return ops.rule_recall_by_fraud_type(feature_rows(spark, root, "fraud_type"))
 
 
 RULE_RECALL_BY_FRAUD_TYPE_SQL = with_features(
@@ -114,7 +114,7 @@ FROM features GROUP BY fraud_type"""
 
 def daily_band_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily band counts and fraud labels by the day the payment happened."""
-    return ops.daily_band_counts(feature_rows(spark, root))
+    return ops.daily_band_counts(feature_rows(spark, root, "is_fraud"))
 
 
 DAILY_BAND_COUNTS_SQL = with_features(
@@ -127,7 +127,7 @@ FROM features GROUP BY 1, 2"""
 
 def fraud_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Volume, money, fraud labels and high-band share per merchant category."""
-    return ops.fraud_rate_by_category(feature_rows(spark, root))
+    return ops.fraud_rate_by_category(feature_rows(spark, root, "merchant_category", "is_fraud"))
 
 
 FRAUD_RATE_BY_CATEGORY_SQL = with_features(
@@ -142,7 +142,7 @@ def merchant_risk_ranking(spark: SparkSession, root: str, k: int = 100) -> DataF
     """The ``k`` merchants with the most fraud-labelled payments."""
     shared_dir(spark)
     return ops.merchant_risk_ranking(
-        feature_rows(spark, root), read_table(spark, root, "merchant_master"), k
+        feature_rows(spark, root, "merchant_id", "is_fraud"), read_table(spark, root, "merchant_master"), k
     )
 
 
@@ -166,7 +166,7 @@ WHERE r.merchant_rank <= 100"""
 
 def customer_risk_profile(spark: SparkSession, root: str) -> DataFrame:
     """One risk profile per customer over scored payments."""
-    return ops.customer_risk_profile(feature_rows(spark, root))
+    return ops.customer_risk_profile(feature_rows(spark, root, "customer_id", "is_fraud"))
 
 
 CUSTOMER_RISK_PROFILE_SQL = with_features(
@@ -184,7 +184,7 @@ def top_risky_customers(spark: SparkSession, root: str, k: int = 50) -> DataFram
     """The ``k`` customers with the highest summed risk score."""
     shared_dir(spark)
     return ops.top_risky_customers(
-        feature_rows(spark, root), read_table(spark, root, "customer_master"), k
+        feature_rows(spark, root, "customer_id"), read_table(spark, root, "customer_master"), k
     )
 
 
@@ -207,7 +207,7 @@ WHERE r.customer_rank <= 50"""
 
 def hourly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Payments and fraud labels by UTC hour of day."""
-    return ops.hourly_volume(feature_rows(spark, root))
+    return ops.hourly_volume(feature_rows(spark, root, "is_fraud"))
 
 
 HOURLY_VOLUME_SQL = with_features(
@@ -220,7 +220,7 @@ FROM features GROUP BY transaction_hour"""
 
 def device_channel_mix(spark: SparkSession, root: str) -> DataFrame:
     """Volume, fraud labels and mean score per device type and channel."""
-    return ops.device_channel_mix(feature_rows(spark, root))
+    return ops.device_channel_mix(feature_rows(spark, root, "device_type", "is_fraud"))
 
 
 DEVICE_CHANNEL_MIX_SQL = with_features(
@@ -232,7 +232,7 @@ FROM features GROUP BY device_type, is_online"""
 
 def customer_daily_spend(spark: SparkSession, root: str) -> DataFrame:
     """Per customer and payment day: count, money, largest payment and merchants."""
-    return ops.customer_daily_spend(feature_rows(spark, root))
+    return ops.customer_daily_spend(feature_rows(spark, root, "customer_id", "merchant_id", "is_fraud"))
 
 
 CUSTOMER_DAILY_SPEND_SQL = with_features(
@@ -245,7 +245,7 @@ FROM features GROUP BY 1, 2"""
 
 def foreign_country_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Foreign payments per home and payment country."""
-    return ops.foreign_country_pairs(feature_rows(spark, root))
+    return ops.foreign_country_pairs(feature_rows(spark, root, "is_fraud", "fraud_type", "currency"))
 
 
 FOREIGN_COUNTRY_PAIRS_SQL = with_features(
@@ -258,7 +258,7 @@ FROM features WHERE foreign_transaction_flag = 1 GROUP BY 1, 2"""
 
 def kyc_tier_fraud(spark: SparkSession, root: str) -> DataFrame:
     """Fraud labels and volume per KYC status and master risk tier."""
-    return ops.kyc_tier_fraud(feature_rows(spark, root), read_table(spark, root, "customer_master"))
+    return ops.kyc_tier_fraud(feature_rows(spark, root, "customer_id", "is_fraud"), read_table(spark, root, "customer_master"))
 
 
 KYC_TIER_FRAUD_SQL = with_features(
@@ -272,7 +272,7 @@ FROM features f JOIN customer_master c ON f.customer_id = c.customer_id GROUP BY
 
 def high_amount_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     """The high-amount rule back-tested at several thresholds."""
-    return ops.high_amount_threshold_sweep(feature_rows(spark, root))
+    return ops.high_amount_threshold_sweep(feature_rows(spark, root, "is_fraud", "fraud_type"))
 
 
 HIGH_AMOUNT_THRESHOLD_SWEEP_SQL = with_features(
@@ -297,7 +297,7 @@ FROM counts"""
 def score_with_master_data(spark: SparkSession, root: str) -> DataFrame:
     """Rescores payments with the customer's master country and tier."""
     return ops.score_with_master_data(
-        feature_rows(spark, root), read_table(spark, root, "customer_master")
+        feature_rows(spark, root, "customer_id"), read_table(spark, root, "customer_master")
     )
 
 
@@ -327,7 +327,7 @@ def customer_amount_thresholds(
     spark: SparkSession, root: str, k: float = 3.0, min_history: int = 5
 ) -> DataFrame:
     """Per-customer statistical amount thresholds."""
-    return ops.customer_amount_thresholds(feature_rows(spark, root), k, min_history)
+    return ops.customer_amount_thresholds(feature_rows(spark, root, "customer_id"), k, min_history)
 
 
 CUSTOMER_AMOUNT_THRESHOLDS_SQL = with_features(
@@ -343,7 +343,7 @@ def customer_threshold_flags(
 ) -> DataFrame:
     """Scored payments above their customer's own threshold."""
     shared_dir(spark)
-    return ops.customer_threshold_flags(feature_rows(spark, root), k, min_history)
+    return ops.customer_threshold_flags(feature_rows(spark, root, "customer_id", "is_fraud"), k, min_history)
 
 
 CUSTOMER_THRESHOLD_FLAGS_SQL = with_features(
@@ -411,7 +411,7 @@ WHERE make_date(CAST(year AS INTEGER), CAST(month AS INTEGER), CAST(day AS INTEG
 
 def partition_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Rows per arrival-date partition in the raw, processed and feature zones."""
-    return ops.partition_inventory(raw_rows(spark, root), processed_rows(spark, root))
+    return ops.partition_inventory(raw_rows(spark, root), processed_rows(spark, root, "transaction_ts"))
 
 
 PARTITION_INVENTORY_SQL = with_processed(

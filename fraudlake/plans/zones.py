@@ -1,8 +1,9 @@
 """The processed and feature zones as lazy DataFrames over a table folder.
 
 Reports read these instead of the written zones, so that Catalyst plans the
-cleaning, the scoring and the report as one query: only the columns a report
-uses are carried past the deduplication and no zone is written twice.
+cleaning, the scoring and the report as one query and no zone is written
+twice. A report names the payment columns it uses, so that wide ones it does
+not use are never read.
 
 The SQL constants state the same rows in DuckDB's dialect over the tables
 registered as views under their own names; the tests compare both.
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlake.operators.clean import clean_transactions
+from fraudlake.operators.clean import TIE_COLUMNS, clean_transactions, columns_to_clean
 from fraudlake.operators.features import score_transactions
 from fraudlake.sources.tables import read_table
 
@@ -22,35 +23,26 @@ def raw_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "raw_transactions")
 
 
-def processed_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the processed zone, computed from the raw zone."""
-    return clean_transactions(raw_rows(spark, root))
-
-
-def feature_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the feature zone, computed from the raw zone."""
-    return score_transactions(processed_rows(spark, root))
-
-
-_ORDER_TAIL = ", ".join(
-    f"{c} NULLS FIRST"
-    for c in (
-        "customer_id",
-        "account_id",
-        "merchant_id",
-        "merchant_category",
-        "amount",
-        "currency",
-        "country_code",
-        "registered_country",
-        "is_online",
-        "device_type",
-        "device_fingerprint",
-        "customer_risk_tier",
-        "fraud_type",
-        "is_fraud",
-    )
-)
+def processed_rows(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Rows of the processed zone, computed from the raw zone.
+
+    With ``columns`` named, only they and what cleaning needs for them are
+    read and shuffled; their values are those of the full zone.
+    """
+    raw = raw_rows(spark, root)
+    return clean_transactions(raw.select(*columns_to_clean(columns)) if columns else raw)
+
+
+# Beside the amount and the time, the payment columns that the risk flags read.
+FLAG_INPUTS = ("country_code", "registered_country", "is_online", "customer_risk_tier")
+
+
+def feature_rows(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Rows of the feature zone, computed from the raw zone; ``columns`` as in ``processed_rows``."""
+    return score_transactions(processed_rows(spark, root, *((*FLAG_INPUTS, *columns) if columns else ())))
+
+
+_ORDER_TAIL = ", ".join(f"{c} NULLS FIRST" for c in TIE_COLUMNS)
 
 # DuckDB expression of the parsed payment time (UTC), from the text column `transaction_ts`.
 PARSED_TS_SQL = r"""CASE WHEN regexp_full_match(transaction_ts,
