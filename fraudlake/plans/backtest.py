@@ -13,7 +13,7 @@ from fraudlake.operators import approx
 from fraudlake.operators.features import score_transactions
 from fraudlake.operators.inject import inject_fraud, inject_targeted
 from fraudlake.operators.inject import labelled_backtest_sample as _sample
-from fraudlake.plans.zones import feature_rows, processed_rows, raw_rows, with_features
+from fraudlake.plans.zones import FLAG_INPUTS, feature_rows, processed_rows, raw_rows, with_features
 from fraudlake.schemas import TRANSACTION, TRANSACTION_FIELDS
 from fraudlake.session import run_dir, shared_dir
 from fraudlake.sources.files import TIMESTAMP_FORMAT, sink_json
@@ -101,7 +101,8 @@ def backtest_injected_detection(
     spark: SparkSession, root: str, seed=DEFAULT_SEED, probability: float = 0.10
 ) -> DataFrame:
     """How the rules score each injected fraud type, beside the untouched rows."""
-    base = processed_rows(spark, root, "is_fraud", "fraud_type", "country_code", "registered_country", "is_online", "customer_risk_tier").filter(F.col("is_fraud") == F.lit(False))
+    payments = processed_rows(spark, root, *FLAG_INPUTS, "is_fraud", "fraud_type", "currency")
+    base = payments.filter(F.col("is_fraud") == F.lit(False))
     injected = inject_fraud(base, seed, probability, track="injected_type")
     scored = score_transactions(injected).withColumn(
         "injected_type", F.coalesce("injected_type", F.lit("NONE"))
