@@ -257,22 +257,18 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
     return singles.select(*QUARANTINE_COLUMNS).unionByName(repeated)
 
 
-def merge_history(history: DataFrame, slice_clean: DataFrame) -> DataFrame:
-    """Merges the cleaned rows of a new raw slice into a processed history by ID.
-
-    IDs only in the history stay, IDs only in the slice are added, and for
-    an ID in both the better copy wins: earliest parsed time (nulls last),
-    then earliest arrival date; a tie keeps the history row.
+def history_updates(history: DataFrame, slice_clean: DataFrame) -> DataFrame:
+    """The cleaned rows of a new raw slice that enter a processed history.
+
+    A row enters when its ID is new to the history, or when it is the better
+    copy: earliest parsed time (nulls last), then earliest arrival date; a
+    tie keeps the history row. ``replaced`` is the arrival date of the history
+    row that has to go, null when there is none. Of the history only IDs,
+    times and dates are read.
     """
-    columns = history.columns
-    both = history.select(*columns, F.lit(0).alias("_src")).unionByName(
-        slice_clean.select(*columns, F.lit(1).alias("_src"))
-    )
-    order = [F.col("transaction_ts").isNull().cast("int").alias("_ts_missing"), F.col("transaction_ts")]
-    order += [F.col(c) for c in PARTITION_COLUMNS]
-    order += [F.col("_src")]
-    order += [F.col(c) for c in columns if c not in ("transaction_id", "transaction_ts") and c not in PARTITION_COLUMNS]
-    best = both.groupBy("transaction_id").agg(F.min(F.struct(*order)).alias("best"))
-    return best.select(
-        *[F.col(c) if c == "transaction_id" else F.col(f"best.{c}").alias(c) for c in columns]
-    )
+    rank = F.struct(F.col("transaction_ts").isNull().alias("no_ts"), "transaction_ts", *PARTITION_COLUMNS)
+    held = history.select("transaction_id", rank.alias("_held"))
+    joined = slice_clean.join(held, "transaction_id", "left")
+    enters = F.col("_held").isNull() | (rank < F.col("_held"))
+    date = F.struct(*[F.col(f"_held.{c}").alias(c) for c in PARTITION_COLUMNS])
+    return joined.filter(enters).select(*slice_clean.columns, F.when(F.col("_held").isNotNull(), date).alias("replaced"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlake.functions.timestamps import arrival_date
-from fraudlake.operators.clean import clean_transactions, merge_history, quarantine_rows
+from fraudlake.operators.clean import clean_transactions, history_updates, quarantine_rows
 from fraudlake.operators.clean import stage_counts as _stage_counts
 from fraudlake.operators.features import feature_preview, score_transactions
 from fraudlake.plans.zones import (
@@ -31,7 +31,7 @@ from fraudlake.plans.zones import (
     with_processed,
 )
 from fraudlake.schemas import FEATURES, PARTITION_COLUMNS, PROCESSED, RAW
-from fraudlake.session import run_dir
+from fraudlake.session import run_dir, shared_dir
 from fraudlake.sources.files import scan_processed, scan_raw, sink_parquet
 from fraudlake.sources.tables import scan_catalog, table_path
 
@@ -188,43 +188,69 @@ def refresh_processed_partitions(
     return scan_processed(spark, zone, PROCESSED)
 
 
-def committed_version(spark: SparkSession, history: str) -> int | None:
-    """The newest committed version of a history table, or None when it has none."""
+# One row per committed version of a history table: its arrival dates, each
+# with the version whose folder holds that date's rows.
+HISTORY_COMMITS = "version long, dates array<struct<year:string,month:string,day:string,held_in:bigint>>"
+
+
+def latest_commit(spark: SparkSession, history: str) -> tuple[int, dict[tuple, int]]:
+    """The newest committed version (0 for none) and which version holds each arrival date."""
     try:
-        row = spark.read.schema("version long").json(f"{history}/_commits").agg(F.max("version")).first()
+        commits = spark.read.schema(HISTORY_COMMITS).json(f"{history}/_commits")
+        newest = commits.orderBy(F.desc("version")).first()
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    return None if row is None else row[0]
+        newest = None
+    if newest is None:
+        return 0, {}
+    return newest["version"], {tuple(date[:-1]): date["held_in"] for date in newest["dates"]}
 
 
 def _version_path(history: str, version: int) -> str:
     return f"{history}/version={version:06d}"
 
 
+def _read_dates(spark: SparkSession, history: str, held: dict[tuple, int]) -> DataFrame:
+    if not held:
+        return spark.createDataFrame([], PROCESSED)
+    folders = [
+        "/".join([_version_path(history, version), *(f"{c}={v}" for c, v in zip(PARTITION_COLUMNS, date))])
+        for date, version in held.items()
+    ]
+    rows = spark.read.schema(PROCESSED).option("basePath", history).parquet(*folders)
+    return rows.select(*PROCESSED.fieldNames())
+
+
 def read_history(spark: SparkSession, history: str) -> DataFrame:
     """The newest committed version of a history table (empty when none)."""
-    version = committed_version(spark, history)
-    if version is None:
-        return spark.createDataFrame([], PROCESSED)
-    return scan_processed(spark, _version_path(history, version), PROCESSED)
+    return _read_dates(spark, history, latest_commit(spark, history)[1])
 
 
 def upsert_history(spark: SparkSession, history: str, raw_slice: DataFrame) -> int:
     """Merges a raw slice into a history table by transaction ID; returns the new version.
 
-    The merged rows are written as a new version folder and only then
-    recorded in the commit log, so readers see either the old or the new
-    version. A rerun after a stop rewrites the same uncommitted version.
+    Only the arrival dates that gain or lose a row are written, into the new
+    version's folder; all others stay where they are. The version counts once
+    the commit log names it, so readers see either the old or the new one. A
+    rerun after a stop rewrites the same uncommitted version.
     """
-    current = committed_version(spark, history)
-    merged = merge_history(read_history(spark, history), clean_transactions(raw_slice))
-    version = (current or 0) + 1
-    sink_parquet(merged.hint("rebalance", *PARTITION_COLUMNS), _version_path(history, version))
-    spark.createDataFrame([(version,)], "version long").write.mode("append").json(
-        f"{history}/_commits"
+    shared_dir(spark)
+    current, held = latest_commit(spark, history)
+    updates = history_updates(_read_dates(spark, history, held), clean_transactions(raw_slice)).checkpoint()
+    dates = updates.select(F.inline(F.array(F.struct(*PARTITION_COLUMNS), "replaced"))).distinct()
+    touched = {tuple(date) for date in dates.collect()}
+    staying = _read_dates(spark, history, {d: v for d, v in held.items() if d in touched}).join(
+        updates.select("transaction_id"), "transaction_id", "left_anti"
     )
+    version = current + 1
+    target = _version_path(history, version)
+    rows = staying.unionByName(updates.drop("replaced"))
+    sink_parquet(rows.hint("rebalance", *PARTITION_COLUMNS), target)
+    written = scan_processed(spark, target).select(*PARTITION_COLUMNS).distinct().collect()
+    held = {d: v for d, v in held.items() if d not in touched} | {tuple(date): version for date in written}
+    commit = [(version, [(*date, v) for date, v in sorted(held.items())])]
+    spark.createDataFrame(commit, HISTORY_COMMITS).coalesce(1).write.mode("append").json(f"{history}/_commits")
     return version
 
 

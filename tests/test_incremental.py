@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from fraudlake.functions.timestamps import arrival_date
-from fraudlake.plans.jobs import read_history, refresh_partitions, run_clean_job, upsert_history
+from fraudlake.plans.jobs import latest_commit, read_history, refresh_partitions, run_clean_job, upsert_history
 from fraudlake.plans.zones import raw_rows
 from fraudlake.schemas import PROCESSED
 from fraudlake.sources.files import scan_processed
@@ -57,3 +57,28 @@ def test_history_merge_is_repeatable_and_survives_a_stop(spark, sf001, scratch):
     # the rerun rewrites that version and commits it
     assert upsert_history(spark, history, second) == 3
     assert canon(read_history(spark, history)) == want
+
+
+def test_history_merge_rewrites_only_the_dates_it_changes(spark, sf001, scratch):
+    # made-up copies: one that is later than the payment it repeats, one that is earlier
+    first = raw_rows(spark, sf001).filter("transaction_id IS NOT NULL AND day <= '05'").dropDuplicates(["transaction_id"])
+    history = os.path.join(scratch, "dates")
+    upsert_history(spark, history, first)
+    rows = read_history(spark, history).filter("transaction_ts IS NOT NULL").orderBy("transaction_id")
+    by_day = {r["day"]: r for r in rows.collect()}
+    assert len(by_day) > 2
+    late, early = [by_day[d] for d in sorted(by_day)[:2]]
+
+    def copy(row, ts):
+        return first.filter(F.col("transaction_id") == row["transaction_id"]).withColumns(
+            {"transaction_ts": F.lit(ts), "day": F.lit("28")}
+        )
+
+    upsert_history(spark, history, copy(late, "2031-01-01T00:00:00Z").unionByName(copy(early, "2001-01-01T00:00:00Z")))
+    version, held = latest_commit(spark, history)
+    moved = (early["year"], early["month"], early["day"])
+    changed = {date for date, v in held.items() if v == version}
+    assert version == 2 and changed == {moved, (early["year"], early["month"], "28")}
+    days = {r["transaction_id"]: r["day"] for r in read_history(spark, history).collect()}
+    assert days[early["transaction_id"]] == "28" and days[late["transaction_id"]] == late["day"]
+    assert len(days) == rows.count() + read_history(spark, history).filter("transaction_ts IS NULL").count()
