@@ -5,7 +5,7 @@ import datetime as dt
 
 import pytest
 
-from fraudlake.operators.bursts import velocity_bursts
+from fraudlake.operators.bursts import customer_velocity_features, velocity_bursts
 from fraudlake.plans import detection
 from fraudlake.plans.zones import feature_rows
 from fraudlake.schemas import FEATURES
@@ -49,3 +49,25 @@ def test_runs_across_bucket_edges(spark):
         assert got["busy"]["velocity_labelled"] == 12
         assert got["edge"]["transactions"] == 6
         assert got["same"]["transactions"] == 5
+
+
+@pytest.mark.parametrize("windows", [{"1h": 3600, "24h": 86400}, {"short": 2, "long": 5}, {"a": 3, "b": 3}])
+def test_velocity_windows_match_brute_force(spark, windows):
+    t0 = dt.datetime(2025, 3, 1, 23, 59, 50)
+    # made-up payments: ties, exact window edges, a NaN and a huge amount that later windows must not keep
+    offsets = [0, 0, 1, 2, 3, 5, 5, 8, 10, 13, 3600, 3610, 7200, 86400, 86410, 90000, 200000]
+    amounts = [float(i + 1) for i in range(len(offsets))]
+    amounts[2], amounts[4] = float("nan"), 1e300
+    rows = [
+        _row(c, t0 + dt.timedelta(seconds=s), merchant=f"M{i}", amount=a)
+        for c in ("x", "y")
+        for i, (s, a) in enumerate(zip(offsets, amounts))
+    ]
+    got = customer_velocity_features(spark.createDataFrame(rows, FEATURES), windows, carry=("merchant_id",)).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        at = offsets[int(r["merchant_id"][1:])]
+        for name, seconds in windows.items():
+            inside = [a for s, a in zip(offsets, amounts) if at - seconds <= s <= at]
+            assert r[f"transactions_{name}"] == len(inside)
+            assert r[f"amount_{name}"] == pytest.approx(sum(inside), nan_ok=True)

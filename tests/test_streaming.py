@@ -148,3 +148,17 @@ def test_stateful_jobs_survive_restart(spark, sf0001):
     a, b = run(jobs.customer_windows, False), run(jobs.customer_windows, True)
     final = [jobs.velocity_windows(spark.read.parquet(f"{d}/out"), 1) for d in (a, b)]
     assert _canon(final[0]) == _canon(final[1])
+
+
+def test_records_of_a_connector_are_mapped_to_the_record_layout(spark, scratch):
+    columns = {
+        "sequence_number": "value",
+        "data": "concat('{\"transaction_id\":\"T', value, '\"}\n')",
+        "arrival_ts": "timestamp",
+    }
+    records = stream_source(spark, fmt="rate-micro-batch", options={"rowsPerBatch": "7"}, columns=columns)
+    assert records.schema.names == STREAM_RECORDS.names
+    query = jobs.decode_to_table(records, f"{scratch}/out", f"{scratch}/checkpoint", {"availableNow": True})
+    query.awaitTermination()
+    ids = {r["transaction_id"] for r in spark.read.parquet(f"{scratch}/out").filter("decode_ok").collect()}
+    assert ids >= {f"T{i}" for i in range(7)}
