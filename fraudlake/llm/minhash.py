@@ -23,6 +23,8 @@ WIDTH = 5  # words in a shingle
 SIMILARITY = 75  # per cent of the union that linked documents share
 BANDS = 24
 PERMUTATIONS = 48  # each gives a minimum and a maximum, so 4 values to a band
+SKETCH = 16  # 64-bit numbers in the parity sketch of a set
+SLOT = 1000  # members of a bucket that one task compares with its leaders, about
 
 
 def shingle_sets(texts: Texts, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
@@ -70,6 +72,19 @@ def band_keys(shingles: np.ndarray, offsets: np.ndarray, bands: int, permutation
     return keys
 
 
+def parity_sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each set and bit, whether an odd number of its shingles fall on the bit.
+
+    A shingle that two sets share changes both sketches alike, so the sketches
+    differ in at most as many bits as the sets differ in shingles.
+    """
+    out = np.zeros((len(offsets) - 1) * SKETCH, np.uint64)
+    owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    place = mix(shingles) % np.uint64(64 * SKETCH)
+    np.bitwise_xor.at(out, owners * SKETCH + (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return out
+
+
 def near_duplicates(
     documents: DataFrame,
     similarity: int = SIMILARITY,
@@ -86,10 +101,13 @@ def near_duplicates(
     no ``component_id`` and is kept.
 
     Equal sets are one node from the start, so any number of copies costs one
-    comparison. In each band bucket, every set is compared with two leaders,
-    the smallest ID and one that the bucket's key picks; the pairs that share
-    enough on their full sets are links. Two sets at the threshold share a
-    bucket with probability 1 - 1e-4, and nearer ones almost surely.
+    comparison. Sets that share a band bucket are candidates; those that share
+    enough on their full sets are links. First, every set is compared with two
+    leaders of its bucket, the smallest ID and one that the bucket's key picks,
+    which joins most groups. Then the bucket mates that are still in different
+    components are compared, with some leaders and at last all with all. Two
+    sets at the threshold share a bucket with probability 1 - 1e-4, and nearer
+    ones almost surely.
     """
 
     def marks(part: pa.RecordBatch, texts: Texts) -> list[pa.Array]:
@@ -107,11 +125,12 @@ def near_duplicates(
             pa.array(sizes),
             *(pa.array(s.view(np.int64)) for s in sums),
             long_lists(keys.ravel(), np.concatenate([[0], np.cumsum(full * bands)])),
+            long_lists(parity_sketches(shingles, offsets), np.arange(len(offsets)) * SKETCH),
         ]
 
     same = ["n_shingles", "sum_1", "sum_2"]
     rows = map_texts(
-        documents, "n_shingles long, sum_1 long, sum_2 long, bands array<long>", marks
+        documents, "n_shingles long, sum_1 long, sum_2 long, bands array<long>, sketch array<long>", marks
     ).checkpoint()
     known = rows.where("doc_id is not null and n_shingles > 0")
     nodes = known.groupBy(*same).agg(F.min("doc_id").alias("node"))
@@ -138,12 +157,19 @@ def near_duplicates(
     )
     links = _confirmed(documents, pairs, similarity, width)
     reached = connected_components(links)
+    for everyone in (False, True):
+        more = _still_apart(known, keyed, reached, similarity, everyone).join(pairs, ["a", "b"], "left_anti").checkpoint()
+        if more.isEmpty():
+            continue
+        links = _confirmed(documents, more, similarity, width)
+        reached = connected_components(reached.toDF("a", "b").unionByName(links))
+        pairs = pairs.unionByName(more)
     nodes = nodes.join(reached, "node", "left").select(
         *same, F.coalesce("component", "node").alias("component_id")
     )
     alone = F.coalesce("component_id", "doc_id")
     return (
-        rows.drop("bands")
+        rows.drop("bands", "sketch")
         .join(nodes, same, "left")
         .select(
             "doc_id",
@@ -154,6 +180,57 @@ def near_duplicates(
     )
 
 
+def _still_apart(known: DataFrame, keyed: DataFrame, reached: DataFrame, similarity: int, everyone: bool) -> DataFrame:
+    """Bucket mates in different components that may share enough, by sizes and sketches.
+
+    With ``everyone``, these are all such pairs: one of the two is always
+    outside the largest component of the bucket, so those outside it lead.
+    Otherwise about the square root of a bucket's members lead, which joins
+    large groups before all their pairs would count.
+    """
+    component = F.coalesce("component", "doc_id").alias("component")
+    placed = keyed.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "band", component)
+    buckets = (
+        placed.groupBy("band", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("band")
+        .agg(F.sum("n").alias("members"), F.count("*").alias("components"), F.max_by("component", "n").alias("largest"))
+        .where("components > 1 and members > 2")  # two members have been compared
+    )
+    some = F.expr("pmod(xxhash64(doc_id, band), ceil(sqrt(members))) = 0")
+    slots = F.ceil(F.col("members") / SLOT)
+    mates = (
+        placed.join(buckets, "band")
+        .select(
+            "doc_id",
+            "band",
+            "component",
+            (F.col("component") != F.col("largest") if everyone else some).alias("leads"),
+            slots.alias("slots"),
+            F.pmod(F.xxhash64("doc_id"), slots).alias("slot"),
+        )
+        .distinct()
+        .checkpoint()
+    )
+    sketches = known.select("doc_id", "n_shingles", "sketch").join(mates, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    mates = mates.join(sketches, "doc_id")
+    leaders = mates.where("leads").select(
+        "band",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1)).alias("slot"),
+        *(F.col(c).alias(f"leader_{c}") for c in ("doc_id", "component", "n_shingles", "sketch")),
+    )
+    bits = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("leader_sketch")[i])) for i in range(SKETCH))
+    sizes = F.col("n_shingles") + F.col("leader_n_shingles")
+    differing = F.greatest(bits, F.abs(F.col("n_shingles") - F.col("leader_n_shingles")))
+    return (
+        mates.join(leaders, ["band", "slot"])
+        .where("component <> leader_component and (not leads or doc_id < leader_doc_id)")
+        .where((100 - similarity) * sizes >= (100 + similarity) * differing)
+        .select(F.least("doc_id", "leader_doc_id").alias("a"), F.greatest("doc_id", "leader_doc_id").alias("b"))
+        .distinct()
+    )
+
+
 def _confirmed(documents: DataFrame, pairs: DataFrame, similarity: int, width: int) -> DataFrame:
     """The pairs that share enough of their full shingle sets."""
 

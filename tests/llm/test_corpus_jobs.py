@@ -74,6 +74,31 @@ def test_near_duplicates(documents):
     }
 
 
+def test_copies_that_resemble_only_their_original(spark):
+    """Made-up copies at 0.8 to an original with a middle ID, and at about 0.65 to each other."""
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(204)]
+    rows = []
+    for i in range(301):
+        near = list(base)
+        if i != 150:
+            for at in rng.sample(range(4, 200, 5), 4):
+                near[at] = f"own{i}"
+        rows.append((i, " ".join(near)))
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert [r["doc_id"] for r in found if r["kept"]] == [0]
+
+
+def test_sketches_differ_no_more_than_their_sets():
+    rng = np.random.default_rng(1)
+    pool = rng.integers(0, 2**63, 900, dtype=np.uint64)
+    for size in (1, 40, 400):
+        a, b = (np.sort(rng.choice(pool, size, replace=False)) for _ in "ab")
+        first, second = minhash.parity_sketches(np.concatenate([a, b]), np.array([0, size, 2 * size])).reshape(2, -1)
+        assert 0 <= np.bitwise_count(first ^ second).sum() <= len(np.setxor1d(a, b))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 80)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
