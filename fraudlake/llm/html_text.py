@@ -26,6 +26,7 @@ TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote tr summary
 # Content of these is not text of the page.
 HIDDEN = frozenset("head script style noscript template iframe object svg canvas audio video textarea title".split())
 RAW = frozenset("script style textarea title iframe noscript template".split())
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 BOILERPLATE = frozenset("nav footer aside form button select menu dialog".split())
 # Words in a class, id or role that mark what surrounds an article.
 _AROUND = re.compile(
@@ -61,10 +62,10 @@ def parse(html: str) -> Node:
     while at < size:
         found = _MARKUP.search(html, at) if at <= last else None
         if not found:
-            stack[-1].parts.append(unescape(html[at:].split("<!--")[0]))
+            _add_text(stack, html[at:].split("<!--")[0])
             break
         if found.start() > at:
-            stack[-1].parts.append(unescape(html[at : found.start()]))
+            _add_text(stack, html[at : found.start()])
         at = found.end()
         closing, tag, rest = found.groups()
         if not tag:
@@ -73,6 +74,8 @@ def parse(html: str) -> Node:
         if closing:
             _close(stack, {tag}, set())
         elif tag != "html":
+            if stack[-1].tag == "head" and tag not in IN_HEAD:
+                stack.pop()
             if tag in BLOCKS:
                 _close(stack, {"p"}, BLOCKS - {"p"})
             if tag in _ENDS:
@@ -87,6 +90,13 @@ def parse(html: str) -> Node:
     return root
 
 
+def _add_text(stack: list[Node], text: str) -> None:
+    """Add text to the innermost open element; a head holds none, so text ends it."""
+    if stack[-1].tag == "head" and text.strip():
+        stack.pop()
+    stack[-1].parts.append(unescape(text))
+
+
 def _close(stack: list[Node], tags: set[str] | frozenset, scope: set[str] | frozenset) -> None:
     """Close the innermost open element in ``tags``, unless one in ``scope`` comes first."""
     for i in range(len(stack) - 1, 0, -1):

@@ -192,6 +192,12 @@ def test_page_text(spark):
     assert extract("<div>" * 3000 + "deep") == "deep"
 
 
+def test_page_without_the_end_of_its_head():
+    start = "<html><head><meta charset=utf-8><title>T</title>"
+    for body in ("<body><p>Some text.</p></body>", "<p>Some text.</p>", "Some text."):
+        assert extract(start + body) == "Some text."
+
+
 def test_learned_models(spark):
     """Two made-up languages, one made-up insult and one kind of junk, held out from training."""
     rng = random.Random(5)
