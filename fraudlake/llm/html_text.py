@@ -27,7 +27,7 @@ TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote tr summary
 HIDDEN = frozenset("head script style noscript template iframe object svg canvas audio video textarea title".split())
 RAW = frozenset("script style textarea title iframe noscript template".split())
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
-BOILERPLATE = frozenset("nav footer aside form button select menu dialog".split())
+BOILERPLATE = frozenset("nav footer aside button select menu dialog".split())
 # Words in a class, id or role that mark what surrounds an article.
 _AROUND = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu|"
@@ -44,10 +44,10 @@ _SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td"
 
 
 class Node:
-    __slots__ = ("tag", "parts", "skip", "chars", "tags", "link_chars", "link_tags", "density", "total", "up")
+    __slots__ = ("tag", "parts", "skip", "doubt", "chars", "tags", "link_chars", "link_tags", "density", "total", "up")
 
-    def __init__(self, tag: str, skip: bool = False, up: Node | None = None):
-        self.tag, self.parts, self.skip, self.up = tag, [], skip, up
+    def __init__(self, tag: str, skip: bool = False, doubt: bool = False, up: Node | None = None):
+        self.tag, self.parts, self.skip, self.doubt, self.up = tag, [], skip, doubt, up
 
     def inner(self) -> list[Node]:
         """Elements directly inside that may hold text of the article."""
@@ -80,7 +80,7 @@ def parse(html: str) -> Node:
                 _close(stack, {"p"}, BLOCKS - {"p"})
             if tag in _ENDS:
                 _close(stack, _ENDS[tag], _SCOPES.get(tag, set()))
-            node = Node(tag, _surrounds(tag, rest, stack), stack[-1])
+            node = Node(tag, _surrounds(tag, stack), _doubtful(tag, rest, stack), stack[-1])
             stack[-1].parts.append(node)
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
@@ -107,15 +107,50 @@ def _close(stack: list[Node], tags: set[str] | frozenset, scope: set[str] | froz
             return
 
 
-def _surrounds(tag: str, rest: str, stack: list[Node]) -> bool:
+def _surrounds(tag: str, stack: list[Node]) -> bool:
     """Whether an element is hidden, or part of the page around the article."""
-    if tag in HIDDEN or tag in BOILERPLATE:
-        return True
     if tag == "header":
         return not any(n.tag in ("article", "main") for n in stack)
-    if not rest or tag in ("html", "body", "article", "main"):
+    return tag in HIDDEN or tag in BOILERPLATE
+
+
+def _doubtful(tag: str, rest: str, stack: list[Node]) -> bool:
+    """Whether an element is a form or has a name that marks what surrounds an article.
+
+    Headings, and sections of an article, are named after their subject.
+    """
+    if tag == "form":
+        return True
+    if not rest or tag in ("html", "body", "article", "main", "h1", "h2", "h3", "h4", "h5", "h6"):
+        return False
+    if not any(_AROUND.search(" ".join(filter(None, m))) for m in _NAMES.findall(rest)):
         return False
-    return any(_AROUND.search(" ".join(filter(None, m))) for m in _NAMES.findall(rest))
+    return tag != "section" or not any(n.tag == "article" for n in stack)
+
+
+def _settle(root: Node) -> None:
+    """Skip the elements in doubt, except those round the article.
+
+    The article is the ``article`` or ``main`` with the most text, where each
+    doubt above it counts against it, as comments may be articles too. On a
+    page without one, an element with most of the text outside links stays.
+    """
+    order = [root]
+    for node in order:
+        order.extend(node.inner())
+        node.tags = (node.up.tags if node.up else 0) + node.doubt
+    for node in reversed(order):
+        own = sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
+        node.chars = own + sum(c.chars for c in node.inner() if not c.doubt)
+        node.total = 0 if node.tag == "a" else own + sum(c.total for c in node.inner())
+    articles = [n for n in order if n.tag in ("article", "main") and n.chars]
+    if articles:
+        node = max(articles, key=lambda n: n.chars / 10 ** min(n.tags, 9))
+        while node:
+            node.doubt = False
+            node = node.up
+    for node in order:
+        node.skip = node.doubt and (bool(articles) or 2 * node.total <= root.total)
 
 
 def _measure(root: Node) -> None:
@@ -187,6 +222,7 @@ def extract(html: str | None) -> str:
     if not html:
         return ""
     root = parse(html)
+    _settle(root)
     _measure(root)
     best, least = main_node(root)
     out: list[list[str]] = [[]]
@@ -217,7 +253,7 @@ def extract_pages(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"))
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
     reader comments are left out by element and by the words in class, id and
-    role; of the rest, density decides. A null or empty page has an empty
+    role, unless they hold the article; of the rest, density decides. A null or empty page has an empty
     text. Every input row gives one row.
     """
 

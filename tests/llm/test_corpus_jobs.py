@@ -198,6 +198,16 @@ def test_page_without_the_end_of_its_head():
         assert extract(start + body) == "Some text."
 
 
+def test_names_do_not_remove_the_article():
+    article = "<h2 id=search-methods>Search</h2><p>Some text of the article.</p><section id=related-work><p>Earlier work.</p></section>"
+    expected = "Search\n\nSome text of the article.\n\nEarlier work."
+    comments = "<section id=comments><article><p>I disagree.</p></article></section>"
+    for around in ('<div class="layout has-sidebar">{}</div>', "<form action=x>{}</form>", "<main>{}</main>"):
+        page = around.format(f"<div class=sidebar>Other</div><article>{article}</article>{comments}")
+        assert extract(f"<body>{page}</body>") == expected
+    assert extract("<form><div class=ad>Buy</div><p>Some text of the page.</p></form>") == "Some text of the page."
+
+
 def test_learned_models(spark):
     """Two made-up languages, one made-up insult and one kind of junk, held out from training."""
     rng = random.Random(5)
