@@ -23,6 +23,8 @@ BLOCKS = frozenset(
     "thead tr ul".split()
 )
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote tr summary figcaption".split())
+# An article may hold these, but is none of them.
+PARTS = frozenset("blockquote details dl figure ol pre section table tbody tfoot thead tr ul li dd td th".split())
 # Content of these is not text of the page.
 HIDDEN = frozenset("head script style noscript template iframe object svg canvas audio video textarea title".split())
 RAW = frozenset("script style textarea title iframe noscript template".split())
@@ -35,6 +37,7 @@ _AROUND = re.compile(
     r"share|sharing|social|newsletter|subscribe|login|search|contentinfo|complementary|navigation)(?:$|[\s_-])",
     re.I,
 )
+_CONTENT = re.compile(r"(?:^|[\s_-])(?:article|main|content|post|entry|story)(?:$|[\s_-])", re.I)
 # An opening tag on the left ends an open element on the right.
 _ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -44,10 +47,11 @@ _SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td"
 
 
 class Node:
-    __slots__ = ("tag", "parts", "skip", "doubt", "chars", "tags", "link_chars", "link_tags", "density", "total", "up")
+    __slots__ = ("tag", "parts", "skip", "doubt", "named", "chars", "tags", "link_chars", "link_tags", "density", "total", "up")
 
     def __init__(self, tag: str, skip: bool = False, doubt: bool = False, up: Node | None = None):
         self.tag, self.parts, self.skip, self.doubt, self.up = tag, [], skip, doubt, up
+        self.named = False  # whether its class, id or role says that it holds the content
 
     def inner(self) -> list[Node]:
         """Elements directly inside that may hold text of the article."""
@@ -81,6 +85,8 @@ def parse(html: str) -> Node:
             if tag in _ENDS:
                 _close(stack, _ENDS[tag], _SCOPES.get(tag, set()))
             node = Node(tag, _surrounds(tag, stack), _doubtful(tag, rest, stack), stack[-1])
+            if tag == "div" and rest:
+                node.named = any(_CONTENT.search(" ".join(filter(None, m))) for m in _NAMES.findall(rest))
             stack[-1].parts.append(node)
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
@@ -199,6 +205,19 @@ def main_node(root: Node) -> tuple[Node, float]:
     return best, least
 
 
+def container(node: Node) -> Node:
+    """The article around an element: an ``article``, else ``main``, else what is named or built as one."""
+    above = [node]
+    while above[-1].up:
+        above.append(above[-1].up)
+    for tag in ("article", "main"):
+        found = [n for n in above if n.tag == tag]
+        if found:
+            return found[-1]
+    whole = [n for n in above if n.tag not in PARTS]
+    return next((n for n in whole if n.named), whole[0])
+
+
 def blocks(node: Node, out: list[list[str]]) -> None:
     """Texts of the block elements below a node, in page order."""
     pending: list = [node]
@@ -226,7 +245,7 @@ def extract(html: str | None) -> str:
     _measure(root)
     best, least = main_node(root)
     out: list[list[str]] = [[]]
-    for node in _content(best, least):
+    for node in _content(container(best), least):
         out.append([])
         blocks(node, out)
     texts = (" ".join("".join(b).split()) for b in out)
@@ -234,7 +253,7 @@ def extract(html: str | None) -> str:
 
 
 def _content(best: Node, least: float) -> list[Node]:
-    """The best subtree and what stands beside its path to the body, if at least as dense, in page order."""
+    """The article and what stands beside its path to the body, if at least as dense, in page order."""
     before: list[Node] = []
     after: list[Node] = []
     node = best
@@ -253,7 +272,8 @@ def extract_pages(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"))
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
     reader comments are left out by element and by the words in class, id and
-    role, unless they hold the article; of the rest, density decides. A null or empty page has an empty
+    role, unless they hold the article. Density finds the article, of which all
+    the rest stays, and decides on what stands outside it. A null or empty page has an empty
     text. Every input row gives one row.
     """
 

@@ -208,6 +208,15 @@ def test_names_do_not_remove_the_article():
     assert extract("<form><div class=ad>Buy</div><p>Some text of the page.</p></form>") == "Some text of the page."
 
 
+def test_paragraphs_beside_a_long_list_stay():
+    parts = ["Heading", *(f"{i} " + "word " * 50 for i in range(4)), *(f"{i} " + "item " * 38 for i in range(10))]
+    inside = f"<h1>{parts[0]}</h1>" + "".join(f"<p>{p}</p>" for p in parts[1:5])
+    inside += "<ul>" + "".join(f"<li>{p}</li>" for p in parts[5:]) + "</ul>"
+    for tag in ("article", "main", "div id=content", "div"):
+        page = f"<body><nav><a href=x>Home</a></nav><{tag}>{inside}</{tag.split()[0]}><footer>End</footer></body>"
+        assert extract(page) == "\n\n".join(p.strip() for p in parts)
+
+
 def test_learned_models(spark):
     """Two made-up languages, one made-up insult and one kind of junk, held out from training."""
     rng = random.Random(5)
