@@ -30,8 +30,11 @@ def _apart(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without letters."""
+    network = train_identifier(docs)
+    if network is None:  # no labels to learn from
+        return docs.where(F.col("text").rlike(r"[A-Za-z]|[^\x00-\x7F]"))
     rows, back = _apart(docs)
-    found = identify_languages(rows, train_identifier(docs), tuple(rows.columns))
+    found = identify_languages(rows, network, tuple(rows.columns))
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*back)
 
 

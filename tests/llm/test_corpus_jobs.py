@@ -276,3 +276,9 @@ def test_pipeline_stages(spark, documents, scratch):
             if name != "encoding":
                 assert docs.columns == columns
         assert "token_ids" in docs.columns
+
+
+def test_documents_stay_without_language_labels(spark):
+    rows = [(1, "Some text", None), (2, "日本語", None), (3, None, None), (4, "12 - !\n", None), (5, "12\nx", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2, 5}
