@@ -17,7 +17,6 @@ from fraudlake.llm.words import Texts, long_lists, map_texts, span_hashes
 TRAINING_TEXTS = 2500  # labelled texts of each class that the model learns from, at most
 STEMS = (4, 5, 6, 7)  # bytes of a word's beginning that are terms beside the whole word
 NEARBY = 100  # words within which a second use of a term counts as repetition
-LEXICON = 120  # terms that vote
 CORRELATED = 0.3  # voters whose errors agree less count as independent
 EVIDENCE = 12.0  # least log-likelihood ratio of a term for the toxic class
 
@@ -67,12 +66,16 @@ class ToxicityModel:
 
     def score(self, part: pa.RecordBatch) -> np.ndarray:
         hashes, owners, places, words = text_terms(part)
+        total, held = np.zeros(len(words)), np.zeros(len(words), np.int64)
         if len(self.terms):
             known = np.unique(np.concatenate([self.terms, self.terms - np.uint64(1)]))
             found = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
             hashes, owners = distinct_terms(hashes[found], owners[found], places[found])
-        present = presence(self.terms, hashes, owners, len(words))
-        total = present @ self.weights + patterns(present, words) @ self.patterns + self.bias
+            at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
+            found = self.terms[at] == hashes
+            total = np.bincount(owners[found], self.weights[at[found]], len(words))
+            held = np.bincount(owners[found], minlength=len(words))
+        total = total + patterns(held, words) @ self.patterns + self.bias
         return 1 / (1 + np.exp(-total))
 
 
@@ -86,9 +89,8 @@ def presence(terms: np.ndarray, hashes: np.ndarray, owners: np.ndarray, texts: i
     return out
 
 
-def patterns(present: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Pattern voters: no term at all, several terms, and many for the text's length."""
-    terms = present.sum(1)
+def patterns(terms: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Pattern voters on the number of terms: none at all, several, and many for the text's length."""
     return np.stack([terms == 0, terms >= 3, terms * 50 > np.maximum(words, 1)], axis=1).astype(np.float32)
 
 
@@ -101,9 +103,7 @@ def learn_lexicon(hashes: np.ndarray, owners: np.ndarray, toxic: np.ndarray) ->
     rate = np.clip(inside / total, 1e-9, 1 - 1e-9)
     evidence = inside * np.log(rate / share) + outside * np.log((1 - rate) / (1 - share))
     odds = (inside + 0.5) / (outside + 0.5) * (1 - share) / share
-    evidence[(odds < 10) | (evidence < EVIDENCE)] = 0
-    best = np.argsort(-evidence, kind="stable")[:LEXICON]
-    return np.sort(terms[best[evidence[best] > 0]])
+    return terms[(odds >= 10) & (evidence >= EVIDENCE)]
 
 
 def label_model(votes: np.ndarray, prior: float, rounds: int = 30) -> np.ndarray:
@@ -165,7 +165,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, limit: int = TRAININ
     owners = np.repeat(np.arange(len(toxic)), lists.value_lengths().to_numpy())
     lexicon = learn_lexicon(hashes, owners, toxic)
     present = presence(lexicon, hashes, owners, len(toxic))
-    votes = np.column_stack([present, patterns(present, sample["words"].to_numpy())])
+    votes = np.column_stack([present, patterns(present.sum(1), sample["words"].to_numpy())])
     belief = label_model(votes, toxic.mean())
     w = logistic(votes, belief, ridge=0.3)
     scale, shift = logistic((votes @ w[:-1] + w[-1])[:, None], toxic, ridge=0.01)

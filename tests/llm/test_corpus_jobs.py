@@ -254,6 +254,15 @@ def test_repeated_terms_are_terms_of_their_own():
     assert sorted(zip(texts.tolist(), terms.tolist())) == [(0, 7), (0, 8), (0, 9), (1, 7)]
 
 
+def test_every_telling_term_votes():
+    toxic = np.repeat([1.0, 0.0], 2000)
+    hashes = np.repeat(np.arange(200, dtype=np.uint64), 10)
+    assert len(toxicity.learn_lexicon(hashes, np.arange(2000), toxic)) == 0  # ten texts are too little evidence
+    hashes = np.tile(hashes, 2)
+    owners = np.concatenate([np.arange(2000), (np.arange(2000) + 10) % 2000])
+    assert toxicity.learn_lexicon(hashes, owners, toxic).tolist() == list(range(200))
+
+
 def test_training_sample_is_bounded_for_each_label(spark):
     """A common label is thinned to about the limit, a rare one stays whole; odd rows are left out."""
     rows = spark.range(20_000).selectExpr("id as doc_id", "if(id % 100 = 0, 1, 0) as toxic")
