@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fraudlake.llm import (
     bpe,
     contamination,
+    exact_copies,
     html_text,
     language,
     minhash,
@@ -73,6 +74,11 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return minhash.near_duplicates(read(spark, sf_dir, "documents"))
 
 
+def exact_copy_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents with identical texts; the one with the largest ID is kept."""
+    return exact_copies.exact_copies(read(spark, sf_dir, "documents"))
+
+
 def context_lengths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every encoded length means as a context limit: documents that fit, tokens that stay."""
     histogram = token_counts.length_histogram(read(spark, sf_dir, "documents"), word_tokenizer())
