@@ -18,6 +18,7 @@ from fraudlake.llm import (
     html_text,
     language,
     minhash,
+    phrases,
     quality,
     rules,
     substrings,
@@ -79,6 +80,11 @@ def exact_copy_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_copies.exact_copies(read(spark, sf_dir, "documents"))
 
 
+def corpus_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of two to four words in each language of the documents."""
+    return phrases.collocations(read(spark, sf_dir, "documents"))
+
+
 def context_lengths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every encoded length means as a context limit: documents that fit, tokens that stay."""
     histogram = token_counts.length_histogram(read(spark, sf_dir, "documents"), word_tokenizer())
