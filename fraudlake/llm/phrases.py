@@ -39,7 +39,7 @@ _BREAK = byte_set((0x0A, 0x0D)) | np.isin(np.arange(256), list(b".,;:!?"))
 _WORD = ~(_BREAK | byte_set((0x20, 0x20), (0x09, 0x09)))
 _TABLE_BITS = 1 << 26  # 8 MB, whatever the corpus
 _GATHER = 1 << 19  # words whose text is put together at once
-_DEALT = 16  # a single word is a part of many phrases: so many copies of its count are joined
+_COMMON = 10_000  # words with more than this share of all words are joined from a broadcast
 
 
 class _Words:
@@ -62,9 +62,9 @@ class _Words:
         self.salts = np.array(salts, np.uint64)[self.language] if salts else np.zeros(0, np.uint64)
 
     def keys(self, length: int) -> np.ndarray:
-        """A 64-bit key of the window at each word, different for each language."""
+        """A key of 40 bits for the window at each word, different for each language."""
         hashes = window_hashes(self.hashes, length)
-        return mix(hashes ^ self.salts[: len(hashes)])
+        return mix(hashes ^ self.salts[: len(hashes)]) >> np.uint64(24)
 
     def windows(self, length: int, tables: dict[int, np.ndarray]) -> np.ndarray:
         """Where windows begin that lie in one piece and whose marked parts may all be frequent."""
@@ -149,6 +149,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> Data
             for some in np.array_split(at, len(at) * length // _GATHER + 1):
                 table = pa.table({"lang": words.language[some], "phrase": words.phrases(some, length)})
                 table = table.group_by(["lang", "phrase"], use_threads=False).aggregate([([], "count_all")])
+                table = table.sort_by("phrase")  # neighbours that begin alike take less room in the shuffle
                 lang, phrase, n = (table[c].combine_chunks() for c in ("lang", "phrase", "count_all"))
                 found.append((names.take(lang), np.full(len(n), length), phrase, n))
         return [pa.concat_arrays([pa.array(c) for c in column]) for column in zip(*found, strict=True)]
@@ -161,9 +162,18 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> Data
     )
 
 
-def _slot(word: Column, phrase: str) -> Column:
-    """Which copy of a part's count a phrase meets; only single words have several."""
-    return F.when(word, F.pmod(F.xxhash64(phrase), F.lit(_DEALT))).otherwise(0).cast("int")
+def _with_count(cuts: DataFrame, counts: DataFrame, common: DataFrame, side: str, name: str) -> DataFrame:
+    """Add how often the part in column ``side`` occurs.
+
+    A common word is a part of very many phrases. There are few such words, so
+    their counts come from a broadcast, and the join of the others deals these
+    phrases by their own text.
+    """
+    known = common.select("lang", F.col("phrase").alias(side), F.col("n").alias("known"))
+    rest = counts.where("length > 0").select("lang", F.col("phrase").alias("part"), F.col("n").alias("found"))
+    part = F.when(F.col("known").isNull(), F.col(side)).otherwise(F.concat(F.lit(" "), "phrase"))
+    joined = cuts.join(F.broadcast(known), ["lang", side], "left").withColumn("part", part).join(rest, ["lang", "part"], "left")
+    return joined.withColumn(name, F.coalesce("known", "found")).drop("known", "found", "part")
 
 
 def collocations(
@@ -193,15 +203,13 @@ def collocations(
     def words(first: Column, size: Column) -> Column:
         return F.array_join(F.slice("words", first, size), " ")
 
-    cut = F.col("cut")
     cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), (F.col("length") - 1).cast("int"))).alias("cut"))
-    cuts = cuts.withColumn("left", words(F.lit(1), cut)).withColumn("right", words(cut + 1, F.col("length").cast("int") - cut))
-    copies = F.when(F.col("length") == 1, _DEALT).otherwise(1)
-    parts = counts.where("length > 0").select("lang", "phrase", "n", F.explode(F.sequence(F.lit(0), copies - 1)).alias("slot"))
-    sides = [("left", "l", cut == 1), ("right", "r", cut == F.col("length") - 1)]
-    for side, name, single in sides:
-        part = parts.select("lang", "slot", F.col("phrase").alias(side), F.col("n").alias(name))
-        cuts = cuts.withColumn("slot", _slot(single, "phrase")).join(part, ["lang", "slot", side])
+    cut, after = F.col("cut"), F.col("length").cast("int") - F.col("cut")
+    cuts = cuts.select("lang", "phrase", "a", "cut", words(F.lit(1), cut).alias("left"), words(cut + 1, after).alias("right"))
+    total = counts.where("length = 0").agg(F.sum("n")).first()[0] or 0
+    common = counts.where((F.col("length") == 1) & (F.col("n") * _COMMON > total))
+    for side, name in (("left", "l"), ("right", "r")):
+        cuts = _with_count(cuts, counts, common, side, name)
     exact = [F.col(c).cast("decimal(20,0)") for c in ("a", "l", "r")]
     score = F.call_function("div", F.lit(2_000_000).cast("decimal(7,0)") * exact[0], exact[1] + exact[2])
     scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("low"))
