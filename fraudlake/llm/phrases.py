@@ -38,6 +38,7 @@ UNKNOWN_LANGUAGE = "und"
 _BREAK = byte_set((0x0A, 0x0D)) | np.isin(np.arange(256), list(b".,;:!?"))
 _WORD = ~(_BREAK | byte_set((0x20, 0x20), (0x09, 0x09)))
 _TABLE_BITS = 1 << 26  # 8 MB, whatever the corpus
+_SHIFTS = (0, 14)  # a key of 40 bits has two places in the table
 _GATHER = 1 << 19  # words whose text is put together at once
 _COMMON = 10_000  # words with more than this share of all words are joined from a broadcast
 
@@ -88,22 +89,27 @@ class _Words:
 
 
 def _marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slots = keys & np.uint64(_TABLE_BITS - 1)
-    return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
+    """Whether both bits of each key are set."""
+    found = np.ones(len(keys), bool)
+    for shift in _SHIFTS:
+        slots = keys >> np.uint64(shift) & np.uint64(_TABLE_BITS - 1)
+        found &= (table[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
+    return found
 
 
 def _mark(keys: DataFrame) -> np.ndarray:
-    """A bit table of the keys, put together by Spark in 64-bit parts."""
-    slot = F.col("key").bitwiseAND(F.lit(_TABLE_BITS - 1))
-    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
-    parts = keys.groupBy(F.shiftright(slot, 6).alias("part")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    """A table with two bits set for each key, put together by Spark in 64-bit parts."""
+    slots = [F.shiftright("key", shift).bitwiseAND(F.lit(_TABLE_BITS - 1)) for shift in _SHIFTS]
+    bits = keys.select(F.explode(F.array(*slots)).alias("slot"))
+    parts = bits.groupBy(F.shiftright("slot", 6).alias("part")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits"))
+    found = parts.toArrow()
     table = np.zeros(_TABLE_BITS // 64, np.int64)
-    table[parts["part"].to_numpy()] = parts["bits"].to_numpy()
+    table[found["part"].to_numpy()] = found["bits"].to_numpy()
     return table.view(np.uint64)
 
 
-def _mine(docs: DataFrame, lengths: tuple[int, ...], tables, least: int, total: int) -> DataFrame:
-    """Keys of the phrases that reach the lowered support in some shard and may be frequent in all.
+def _mine(docs: DataFrame, length: int, tables, least: int, total: int) -> DataFrame:
+    """Keys of the phrases of ``length`` words that reach the lowered support in some shard and may be frequent in all.
 
     A shard is a slice of whole texts. One with a tenth of the corpus may pass
     over phrases with up to a tenth of ``least - 1`` occurrences; all shards
@@ -113,8 +119,7 @@ def _mine(docs: DataFrame, lengths: tuple[int, ...], tables, least: int, total:
 
     def count(part: pa.RecordBatch, texts: Texts) -> list[pa.Array]:
         words = _Words(part, texts)
-        keys = np.concatenate([words.keys(k)[words.windows(k, tables.value)] for k in lengths])
-        keys, counts = np.unique(keys, return_counts=True)
+        keys, counts = np.unique(words.keys(length)[words.windows(length, tables.value)], return_counts=True)
         missed = (least - 1) * min(len(texts.data), SLICE_BYTES) // total
         frequent = counts > missed
         return [pa.array(keys[frequent].view(np.int64)), pa.array(counts[frequent])]
@@ -134,9 +139,8 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> Data
     context = docs.sparkSession.sparkContext
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     tables: dict[int, np.ndarray] = {}
-    for lengths in [(k,) for k in range(1, min(longest, 2) + 1)] + [tuple(range(3, longest + 1))] * (longest > 2):
-        table = _mark(_mine(docs, lengths, context.broadcast(dict(tables)), least, total))
-        tables |= dict.fromkeys(lengths, table)
+    for length in range(1, longest + 1):
+        tables[length] = _mark(_mine(docs, length, context.broadcast(dict(tables)), least, total))
     marks = context.broadcast(tables)
 
     def count(part: pa.RecordBatch, texts: Texts) -> list[pa.Array]:
