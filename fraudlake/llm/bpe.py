@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from fraudlake.llm import worker
 from fraudlake.llm.words import Texts, map_texts
 
 CACHED = 400_000  # encoded words that one Python worker remembers; then it starts anew
@@ -235,9 +235,8 @@ class Encoder:
         return [i for i in ids if i >= 0]
 
 
-@lru_cache(maxsize=1)
 def encoder(model: str) -> Encoder:
-    return Encoder(model)
+    return worker.keep(("encoder", model), lambda: Encoder(model))
 
 
 def read_model(path: str) -> str:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudlake.llm import worker
 from fraudlake.llm.words import LOWER, Texts, byte_set, map_texts
 
 WINDOW = 10
@@ -24,7 +23,16 @@ def normal_words(data: bytes) -> list[bytes]:
     return data.translate(NORMAL.tobytes()).split()
 
 
-@lru_cache(maxsize=2)
+def _kept_automaton(items: tuple[tuple[str | None, str], ...], window: int) -> ahocorasick.Automaton:
+    """The automaton of a part of the benchmark; a worker keeps two, for scans that take turns."""
+    kept = worker.keep("automata", dict)
+    if (items, window) not in kept:
+        if len(kept) == 2:
+            kept.clear()
+        kept[items, window] = _automaton(items, window)
+    return kept[items, window]
+
+
 def _automaton(items: tuple[tuple[str | None, str], ...], window: int) -> ahocorasick.Automaton:
     """Windows of the items as `` word word ... ``, each with its length and items."""
     owners: dict[bytes, set] = {}
@@ -82,7 +90,7 @@ def _scan(rows: DataFrame, items, window: int, keep: tuple, again: bool, more: b
     """Scan for one part of the benchmark and unite its hits with those found before."""
 
     def scan(part: pa.RecordBatch, texts: Texts) -> list[pa.Array]:
-        automaton = _automaton(items.value, window)
+        automaton = _kept_automaton(items.value, window)
         before = [part.column(c).to_pylist() if again else None for c in ("spans", "items")]
         data, out = texts.data.tobytes(), []
         for i, (low, high) in enumerate(zip(texts.offsets[:-1], texts.offsets[1:])):

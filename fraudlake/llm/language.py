@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudlake.llm import worker
 from fraudlake.llm.sampling import sample_per_class
 from fraudlake.llm.words import LOWER, Texts, byte_set, map_texts, ranges, span_hashes
 
 UNDETERMINED = "und"
 TRAINING_TEXTS = 3000  # labelled texts that the network learns from, at most
+TRAINING_RUNS = 200_000  # runs of letters that it learns from, at most
 LONGEST = 12  # bytes that the network reads at once; longer runs are read in parts
 HIDDEN = 16
 STEPS = 300
@@ -150,12 +153,13 @@ def train(runs: np.ndarray, target: np.ndarray, counts: np.ndarray, languages: l
 def train_identifier(documents: DataFrame, limit: int = TRAINING_TEXTS) -> Network | None:
     """Learn languages from ``text`` and ``lang`` of a bounded sample of ``documents``.
 
-    The sample holds at most ``limit`` texts, shared evenly among the languages, and of
-    their distinct runs the 200,000 most frequent. Rows without a language are ignored;
+    The sample holds about ``limit`` texts and, of their distinct runs, at most ``TRAINING_RUNS``,
+    both shared evenly among the languages: of each, the most frequent runs. Rows without a language are ignored;
     without any labelled letters there is nothing to learn and the result is None.
     """
     known = documents.where("lang is not null and text is not null")
-    chosen = sample_per_class(known, "lang", max(1, limit // 4)).select("doc_id").distinct()
+    share = max(1, known.select("lang").distinct().count())
+    chosen = sample_per_class(known, "lang", max(1, limit // share)).select("doc_id").distinct()
     rows = known.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
 
     def distinct_runs(part: pa.RecordBatch, texts: Texts) -> list[pa.Array]:
@@ -172,9 +176,11 @@ def train_identifier(documents: DataFrame, limit: int = TRAINING_TEXTS) -> Netwo
         .select("lang", F.explode("runs").alias("run"))
         .groupBy("lang", "run")
         .count()
-        .orderBy(F.desc("count"), "run", "lang")
-        .limit(200_000)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "run")))
+        .where(F.col("place") <= max(1, TRAINING_RUNS // share))
+        .drop("place")
         .toPandas()
+        .sort_values(["count", "run", "lang"], ascending=[False, True, True], ignore_index=True)
     )
     if not len(counted):
         return None
@@ -213,9 +219,6 @@ class Labels:
         return self.values[np.searchsorted(self.hashes, unique)][every]
 
 
-_LABELS: dict[int, Labels] = {}
-
-
 def identify_languages(documents: DataFrame, net: Network | None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Predict the language of whole texts.
 
@@ -227,18 +230,14 @@ def identify_languages(documents: DataFrame, net: Network | None, keep: tuple[st
     was nothing to learn is ``und`` with score 0.
     """
     languages = net.languages if net else []
-    model = documents.sparkSession.sparkContext.broadcast(net)
+    model, key = documents.sparkSession.sparkContext.broadcast(net), uuid4().hex
 
     def compute(part: pa.RecordBatch, texts: Texts) -> list[pa.Array]:
         count = len(texts.offsets) - 1
         data, starts, ends, first = letter_runs(texts)
         sums = np.zeros((count, 2 * len(languages)))
         if languages and len(starts):
-            key = id(model.value)
-            if key not in _LABELS:
-                _LABELS.clear()
-                _LABELS[key] = Labels(model.value)
-            values = _LABELS[key].find(data, starts, ends)
+            values = worker.keep(key, lambda: Labels(model.value)).find(data, starts, ends)
             full = np.diff(first) > 0
             sums[full] = np.add.reduceat(values, first[:-1][full], dtype=np.float64)
         logs, won = sums[:, : len(languages)], sums[:, len(languages) :]

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from fraudlake.llm import bpe, contamination, language, minhash, quality, rules, substrings, token_counts, toxicity
+from fraudlake.llm import bpe, contamination, language, minhash, quality, rules, substrings, token_counts, toxicity, worker
 from fraudlake.llm.html_text import extract, extract_pages
 from fraudlake.llm.sampling import sample_per_class
 from fraudlake.operators.components import connected_components
@@ -291,3 +291,25 @@ def test_documents_stay_without_language_labels(spark):
     rows = [(1, "Some text", None), (2, "日本語", None), (3, None, None), (4, "12 - !\n", None), (5, "12\nx", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2, 5}
+
+
+def test_a_rare_language_among_many_is_learned(spark):
+    """Made-up languages, one of them in three documents only; its runs are rarer than all others."""
+    rng = random.Random(4)
+    letters = "abcdefghijklmnopqrst"
+    rows = []
+    for i in range(20):
+        own = letters[i] + letters[(i * 7 + 3) % 20] + "uvwxyz"[i % 6]
+        for k in range(3 if i == 19 else 40):
+            rows.append((1000 * i + k, " ".join(words(rng, 30, own)), f"l{i}"))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    net = language.train_identifier(documents)
+    rare = documents.where("lang = 'l19'")
+    assert {r["lang_pred"] for r in language.identify_languages(rare, net).collect()} == {"l19"}
+
+
+def test_a_worker_keeps_only_the_latest_tool():
+    made = []
+    for key in ("a", "a", "b", "a"):
+        worker.keep(key, lambda key=key: made.append(key))
+    assert made == ["a", "b", "a"]
