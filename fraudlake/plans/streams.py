@@ -16,8 +16,8 @@ from fraudlake.plans.zones import FEATURE_TAIL_CTES, PARSED_TS_SQL, processed_ct
 from fraudlake.schemas import FEATURES
 from fraudlake.session import run_dir
 from fraudlake.sources.files import scan_processed
-from fraudlake.sources.tables import table_path
-from fraudlake.streaming import jobs
+from fraudlake.sources.tables import read_table, table_path
+from fraudlake.streaming import alerts, jobs
 from fraudlake.streaming.records import read_landed, scan_landed, stream_source
 
 DRAIN = {"availableNow": True}
@@ -37,6 +37,11 @@ def _result(spark: SparkSession, path: str, schema: str | StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
+def _follow(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What another query writes to ``path``, as a stream."""
+    return spark.readStream.schema(schema).parquet(path)
+
+
 def _drain(*queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -126,6 +131,17 @@ def stream_customer_velocity(spark: SparkSession, root: str, min_count: int = 5)
     return jobs.velocity_windows(_result(spark, f"{base}/changes", jobs.CUSTOMER_WINDOWS), min_count)
 
 
+def stream_fraud_alerts(spark: SparkSession, root: str, gap_seconds: int = 3600) -> DataFrame:
+    """Each customer's suspicious stream payments as cases, one for each episode, with contact details."""
+    base = run_dir(spark, "stream_alerts")
+    changes, runs, cases = ((f"{base}/{name}", f"{base}/_checkpoints/{name}") for name in ("changes", "runs", "cases"))
+    _drain(alerts.first_payments(_records(spark, root), *changes, DRAIN))
+    _drain(alerts.daily_runs(_follow(spark, changes[0], alerts.FIRST_PAYMENTS), *runs, gap_seconds, DRAIN))
+    customers = read_table(spark, root, "customer_master")
+    _drain(alerts.fraud_alerts(_follow(spark, runs[0], alerts.DAY_RUNS), customers, *cases, gap_seconds, DRAIN))
+    return alerts.current_cases(_result(spark, cases[0], alerts.ALERTS))
+
+
 def stream_to_feature_zone(spark: SparkSession, root: str) -> DataFrame:
     """Lands the stream, then runs the cleaning and feature jobs on what landed."""
     base = run_dir(spark, "stream_zones")
@@ -247,3 +263,25 @@ landed_raw AS (
 ),
 {processed_ctes("landed_raw")}{FEATURE_TAIL_CTES}
 SELECT * FROM features"""
+
+STREAM_FRAUD_ALERTS_SQL = f"""WITH {_LIVE_CTES},
+payments AS (
+  SELECT DISTINCT ON (transaction_id) * FROM features WHERE customer_id <> ''
+  ORDER BY transaction_id, arrival_ts, sequence_number
+), judged AS (
+  SELECT *, fraud_risk_band = 'HIGH' OR count(*) OVER (
+    PARTITION BY customer_id, time_bucket(INTERVAL 1 MINUTE, transaction_ts)) >= 5 AS suspicious
+  FROM payments
+), gaps AS (
+  SELECT *, coalesce(transaction_ts - lag(transaction_ts) OVER w > INTERVAL 1 HOUR, true) AS opens
+  FROM judged WHERE suspicious WINDOW w AS (PARTITION BY customer_id ORDER BY transaction_ts)
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (
+    PARTITION BY customer_id ORDER BY transaction_ts, opens DESC ROWS UNBOUNDED PRECEDING) AS number
+  FROM gaps
+), cases AS (
+  SELECT customer_id, min(transaction_ts) AS opened_ts, max(transaction_ts) AS last_ts, count(*) AS payments,
+         count(*) FILTER (WHERE fraud_risk_band = 'HIGH') AS high_band, max(fraud_risk_score) AS max_score
+  FROM numbered GROUP BY customer_id, number
+)
+SELECT cases.*, email, kyc_status FROM cases LEFT JOIN customer_master USING (customer_id)"""

@@ -12,7 +12,7 @@ there and stops.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,7 +47,7 @@ CUSTOMER_WINDOWS = (
 RECORD_COLUMNS = ("sequence_number", "shard_id", "partition_key", "arrival_ts")
 
 
-def _start(writer, checkpoint: str, trigger: dict | None, path: str | None = None) -> StreamingQuery:
+def start(writer, checkpoint: str, trigger: dict | None, path: str | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or FLUSH_EVERY))
     return writer.start(path) if path else writer.start()
 
@@ -67,7 +67,37 @@ def land_raw(
         .option("compression", "gzip")
         .partitionBy(*PARTITION_COLUMNS)
     )
-    return _start(writer, checkpoint, trigger, raw_path)
+    return start(writer, checkpoint, trigger, raw_path)
+
+
+# A landed message with what the bus says about it; times keep their microseconds.
+LANDED_MESSAGES = (
+    "sequence_number long, shard_id string, partition_key string, arrival_ts timestamp, value string, "
+    "year string, month string, day string"
+)
+MESSAGE_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def land_messages(
+    records: DataFrame, raw_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Appends each decodable record with its bus columns as gzipped JSON lines, by UTC arrival date.
+
+    ``value`` is the record from its opening to its closing brace, byte for
+    byte; line breaks between its tokens are kept, since they are escaped.
+    """
+    landed = distinct_records(records).filter(is_json_object("data")).select(
+        *RECORD_COLUMNS,
+        F.regexp_replace("data", r"^[ \t\r\n]+|[ \t\r\n]+$", "").alias("value"),
+        *arrival_partitions(),
+    )
+    writer = landed.writeStream.format("json").options(compression="gzip", **MESSAGE_TIMES)
+    return start(writer.partitionBy(*PARTITION_COLUMNS), checkpoint, trigger, raw_path)
+
+
+def read_messages(spark: SparkSession, raw_path: str) -> DataFrame:
+    """What ``land_messages`` landed."""
+    return spark.read.schema(LANDED_MESSAGES).options(**MESSAGE_TIMES).json(raw_path)
 
 
 def quarantine_errors(
@@ -81,7 +111,7 @@ def quarantine_errors(
         "sequence_number", "shard_id", "data", "arrival_ts", error_type("data").alias("error_type")
     )
     writer = errors.writeStream.format("parquet").partitionBy("error_type")
-    return _start(writer, checkpoint, trigger, errors_path)
+    return start(writer, checkpoint, trigger, errors_path)
 
 
 def decoded_stream(records: DataFrame) -> DataFrame:
@@ -95,7 +125,7 @@ def decode_to_table(
 ) -> StreamingQuery:
     """Appends every distinct record, decoded, to a Parquet table."""
     writer = decoded_stream(records).writeStream.format("parquet")
-    return _start(writer, checkpoint, trigger, path)
+    return start(writer, checkpoint, trigger, path)
 
 
 def _parsed_ts() -> Column:
@@ -107,7 +137,11 @@ def live_scores(records: DataFrame) -> DataFrame:
 
     No deduplication by payment: a payment put twice is scored twice.
     """
-    decoded = decoded_stream(records)
+    return scored_records(decoded_stream(records))
+
+
+def scored_records(decoded: DataFrame) -> DataFrame:
+    """The scorable ones of decoded records with their risk features."""
     scorable = decoded.filter(
         F.col("decode_ok")
         & F.col("transaction_id").isNotNull()
@@ -126,7 +160,7 @@ def score_live(
 ) -> StreamingQuery:
     """Appends the live score of each record to a Parquet table."""
     writer = live_scores(records).select(*LIVE_SCORE_COLUMNS).writeStream.format("parquet")
-    return _start(writer, checkpoint, trigger, path)
+    return start(writer, checkpoint, trigger, path)
 
 
 def _snapshot_writer(path: str):
@@ -136,7 +170,9 @@ def _snapshot_writer(path: str):
     return write
 
 
-def _changelog_writer(path: str):
+def changelog_writer(path: str):
+    """Writes each micro-batch to its own folder; a batch that is replayed replaces it."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
@@ -165,7 +201,7 @@ def band_counts(
         F.count_if(F.coalesce(F.col("is_fraud"), F.lit(False))).alias("fraud_labelled"),
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(path))
-    return _start(writer, checkpoint, trigger)
+    return start(writer, checkpoint, trigger)
 
 
 def arrival_log(
@@ -179,7 +215,7 @@ def arrival_log(
         "sequence_number",
         is_json_object("data").alias("decoded"),
     )
-    return _start(rows.writeStream.format("parquet"), checkpoint, trigger, path)
+    return start(rows.writeStream.format("parquet"), checkpoint, trigger, path)
 
 
 def arrival_counts(log_rows: DataFrame) -> DataFrame:
@@ -213,8 +249,8 @@ def first_copies(
         F.col("first.arrival_ts").alias("arrival_ts"),
         "copies",
     )
-    writer = rows.writeStream.outputMode("update").foreachBatch(_changelog_writer(path))
-    return _start(writer, checkpoint, trigger)
+    writer = rows.writeStream.outputMode("update").foreachBatch(changelog_writer(path))
+    return start(writer, checkpoint, trigger)
 
 
 def late_records(
@@ -235,7 +271,7 @@ def late_records(
         "arrival_ts",
         F.floor(gap / F.lit(1_000_000)).cast("long").alias("delay_seconds"),
     )
-    return _start(late.writeStream.format("parquet"), checkpoint, trigger, path)
+    return start(late.writeStream.format("parquet"), checkpoint, trigger, path)
 
 
 def customer_windows(
@@ -270,8 +306,8 @@ def customer_windows(
         "ids",
         "merchant_ids",
     )
-    writer = rows.writeStream.outputMode("update").foreachBatch(_changelog_writer(path))
-    return _start(writer, checkpoint, trigger)
+    writer = rows.writeStream.outputMode("update").foreachBatch(changelog_writer(path))
+    return start(writer, checkpoint, trigger)
 
 
 def velocity_windows(changelog: DataFrame, min_count: int = 5) -> DataFrame:

@@ -46,11 +46,13 @@ def is_one_json_value(data, opening: str) -> Column:
 
     The text is read as the first of two array elements. A second value, an
     unfinished one or anything after it changes the array, so none of them
-    passes; white space and line breaks round the value do.
+    passes; white space and line breaks round the value do. The other element
+    is the text's own digest, which the text cannot hold and so not imitate.
     """
-    wrapped = F.concat(F.lit("["), _col(data), F.lit(',"end"]'))
+    end = F.md5(_col(data))
+    wrapped = F.concat(F.lit("["), _col(data), F.lit(',"'), end, F.lit('"]'))
     values = F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false"})
-    found = (F.size(values) == 2) & (F.get(values, F.lit(1)) == "end")
+    found = (F.size(values) == 2) & (F.get(values, F.lit(1)) == end)
     return F.coalesce(found & F.get(values, F.lit(0)).startswith(opening), F.lit(False)) & F.coalesce(
         F.regexp_like(_col(data), F.lit(rf"^[ \t\r\n]*\{opening}")), F.lit(False)
     )
@@ -161,13 +163,19 @@ def stream_source(
     return reader.load(path).select(*layout)
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
+# The longest time for which a bus keeps records, and so for which copies can be read again.
+RETENTION = "365 days"
+
+
+def distinct_records(records: DataFrame, retention: str = RETENTION) -> DataFrame:
     """One row per sequence number: re-read copies of a record are dropped.
 
-    Every sequence number seen is kept in the state store, which is exact for
-    any arrival order: a lagging shard loses nothing.
+    Copies share their arrival time. The state store therefore forgets a
+    sequence number once the stream is ``retention`` past its arrival: the
+    bus cannot deliver such a record any more. Within that time records may
+    come in any order, and a lagging shard loses nothing.
     """
-    return records.dropDuplicates(["sequence_number"])
+    return records.withWatermark("arrival_ts", retention).dropDuplicates(["sequence_number", "arrival_ts"])
 
 
 # Raw zone as landed by the stream: the record text under arrival-date folders.

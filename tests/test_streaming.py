@@ -30,6 +30,7 @@ DATA = [
     '{"transaction_id": 7, "amount": "12.5"}',
     '{"transaction_id": "d", "amount": "lots"}',
     '[{"transaction_id": "e"}]',
+    '{"transaction_id": "f"},"end"]',
 ]
 
 
@@ -37,7 +38,7 @@ def test_decode_rules(spark):
     df = spark.createDataFrame([(d,) for d in DATA], "data string")
     rows = decode_records(df).collect()
     ok = [r["decode_ok"] for r in rows]
-    assert ok == [True, False, False, False, False, True, True, True, True, False]
+    assert ok == [True, False, False, False, False, True, True, True, True, False, False]
     assert rows[0]["amount"] == 12.5 and rows[0]["is_online"] is True
     assert rows[6]["transaction_id"] == "c" and rows[6]["is_fraud"] is False
     assert rows[7]["transaction_id"] == "7" and rows[7]["amount"] == 12.5
