@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlake.operators import models, networks
+from fraudlake.operators import history, models, networks
 from fraudlake.operators.bursts import customer_velocity_features as _velocity
 from fraudlake.operators.bursts import velocity_bursts as _bursts
 from fraudlake.plans.zones import feature_rows, processed_rows, with_features
@@ -85,6 +85,25 @@ FROM features"""
 )
 
 
+def payment_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per scored payment: time since the customer's last one, usual amount, new merchant, country or device."""
+    return history.payment_history_features(feature_rows(spark, root, "customer_id", *history.NEW_VALUES))
+
+
+PAYMENT_HISTORY_FEATURES_SQL = with_features(
+    """, timed AS (SELECT *, epoch_us(transaction_ts) AS us, CASE WHEN NOT isnan(amount) THEN amount END AS paid FROM features)
+SELECT transaction_id, customer_id, count(*) OVER past AS previous_payments,
+       (us - max(us) OVER past) / 1000000 AS seconds_since_previous, avg(paid) OVER past AS previous_mean_amount,
+       CASE WHEN merchant_id IS NOT NULL
+            THEN us = min(us) OVER (PARTITION BY customer_id, merchant_id) END AS new_merchant,
+       CASE WHEN country_code IS NOT NULL
+            THEN us = min(us) OVER (PARTITION BY customer_id, country_code) END AS new_country,
+       CASE WHEN device_fingerprint IS NOT NULL
+            THEN us = min(us) OVER (PARTITION BY customer_id, device_fingerprint) END AS new_device
+FROM timed WINDOW past AS (PARTITION BY customer_id ORDER BY us RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+)
+
+
 def compromised_merchants(spark: SparkSession, root: str) -> DataFrame:
     """Merchants whose customers suffer fraud elsewhere within a week of first paying there."""
     shared_dir(spark)

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fraudlake.plans.jobs import run_clean_job, run_feature_job
-from fraudlake.plans.zones import FEATURE_TAIL_CTES, PARSED_TS_SQL, processed_ctes
+from fraudlake.plans.zones import FEATURE_TAIL_CTES, PARSED_TS_SQL, feature_rows, processed_ctes
 from fraudlake.schemas import FEATURES
 from fraudlake.session import run_dir
 from fraudlake.sources.files import scan_processed
 from fraudlake.sources.tables import read_table, table_path
-from fraudlake.streaming import alerts, jobs
+from fraudlake.streaming import alerts, jobs, models
 from fraudlake.streaming.records import read_landed, scan_landed, stream_source
 
 DRAIN = {"availableNow": True}
@@ -142,6 +142,15 @@ def stream_fraud_alerts(spark: SparkSession, root: str, gap_seconds: int = 3600)
     return alerts.current_cases(_result(spark, cases[0], alerts.ALERTS))
 
 
+def score_stream_with_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fits the flag weights on the raw zone, stores them, and gives each stream record a fraud probability."""
+    base = run_dir(spark, "stream_model")
+    models.store_flag_weights(feature_rows(spark, root, "is_fraud"), f"{base}/model")
+    records = _records(spark, root)
+    _drain(models.score_with_model(records, f"{base}/model", f"{base}/out", f"{base}/_checkpoint", DRAIN))
+    return _result(spark, f"{base}/out", models.PROBABILITIES)
+
+
 def stream_to_feature_zone(spark: SparkSession, root: str) -> DataFrame:
     """Lands the stream, then runs the cleaning and feature jobs on what landed."""
     base = run_dir(spark, "stream_zones")

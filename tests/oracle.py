@@ -32,7 +32,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         # reference SQL must state instants as naive UTC, as Spark returns them
         return v
@@ -44,7 +44,7 @@ def _norm(v):
 
 
 def _sort_key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), str(round(x, 6) if isinstance(x, float) else x)) for x in row)
 
 
 def rows_of_spark(df):

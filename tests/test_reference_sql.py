@@ -106,6 +106,10 @@ PAIRS = {
         detection.customer_velocity_features,
         detection.CUSTOMER_VELOCITY_FEATURES_SQL,
     ),
+    "payment_history_features": (
+        detection.payment_history_features,
+        detection.PAYMENT_HISTORY_FEATURES_SQL,
+    ),
     "land_stream_raw": (streams.land_stream_raw, streams.LAND_STREAM_RAW_SQL),
     "stream_quarantine_records": (
         streams.stream_quarantine_records,
