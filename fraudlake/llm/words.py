@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from fraudlake.llm.worker import release
+
 SLICE_BYTES = 4 << 20
 _BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -176,6 +178,7 @@ def map_texts(
         for part, texts in slices(batches, text):
             kept = [part.column(c) for c in keep]
             yield pa.RecordBatch.from_arrays(kept + compute(part, texts), schema.names)
+        release()
 
     return df.select(*dict.fromkeys([*keep, *also, text])).mapInArrow(run, schema)
 

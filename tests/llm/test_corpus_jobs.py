@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -308,8 +309,12 @@ def test_a_rare_language_among_many_is_learned(spark):
     assert {r["lang_pred"] for r in language.identify_languages(rare, net).collect()} == {"l19"}
 
 
-def test_a_worker_keeps_only_the_latest_tool():
+def test_a_worker_keeps_only_the_latest_tool_while_it_is_used(monkeypatch):
+    monkeypatch.setattr(worker, "IDLE_SECONDS", 0.2)
     made = []
     for key in ("a", "a", "b", "a"):
-        worker.keep(key, lambda key=key: made.append(key))
+        worker.keep(key, lambda key=key: made.append(key) or key)
     assert made == ["a", "b", "a"]
+    time.sleep(1)
+    assert not worker._kept
+    assert worker.keep("a", lambda: "again") == "again"
