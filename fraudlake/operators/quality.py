@@ -311,15 +311,17 @@ BATCH_COLUMNS = ("batch_id", "file_name", "parsed") + QUALITY_COLUMNS
 
 
 def parse_batch_body(body) -> tuple[Column, Column]:
-    """(is a JSON array, its payment objects) of a batch file's text.
+    """(is a JSON array of objects, its payment objects) of a batch file's text.
 
-    Fields are read as text and cast one by one, as on the stream, so an
+    An element that is no object makes Spark read none of them, so such a
+    file does not count as parsed. Fields are read as text and cast one by one, as on the stream, so an
     odd value type spoils only that value, never the file.
     """
     body = F.col(body) if isinstance(body, str) else body
     element = StructType([f for f in TEXT_FIELDS.fields if not f.name.startswith("_")])
     parsed = F.from_json(body, ArrayType(element))
-    ok = is_one_json_value(body, "[")
+    objects = F.coalesce(F.forall(parsed, lambda t: t.isNotNull()), F.lit(False))
+    ok = is_one_json_value(body, "[") & objects
     typed = F.transform(
         parsed,
         lambda t: F.struct(*[typed_field(t, f.name).alias(f.name) for f in element.fields]),
@@ -332,7 +334,7 @@ def validate_json_batches(
 ) -> DataFrame:
     """The validator per labelled batch file, each body one JSON array of payments.
 
-    A body that is not a JSON array gives an ERROR row with zero counts and
+    A body that is not a JSON array of objects gives an ERROR row with zero counts and
     never fails the job; an empty array passes. The payments of all files
     are checked together by ``quality_counts`` grouped by file.
     """

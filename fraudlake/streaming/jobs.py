@@ -79,14 +79,16 @@ MESSAGE_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def land_messages(
-    records: DataFrame, raw_path: str, checkpoint: str, trigger: dict | None = None
+    records: DataFrame, raw_path: str, checkpoint: str, trigger: dict | None = None, retention: str = "365 days"
 ) -> StreamingQuery:
     """Appends each decodable record with its bus columns as gzipped JSON lines, by UTC arrival date.
 
     ``value`` is the record from its opening to its closing brace, byte for
     byte; line breaks between its tokens are kept, since they are escaped.
+    ``retention`` is the longest time for which the bus holds a message; it
+    bounds the state that tells copies apart.
     """
-    landed = distinct_records(records).filter(is_json_object("data")).select(
+    landed = distinct_records(records, retention).filter(is_json_object("data")).select(
         *RECORD_COLUMNS,
         F.regexp_replace("data", r"^[ \t\r\n]+|[ \t\r\n]+$", "").alias("value"),
         *arrival_partitions(),

@@ -163,18 +163,16 @@ def stream_source(
     return reader.load(path).select(*layout)
 
 
-# The longest time for which a bus keeps records, and so for which copies can be read again.
-RETENTION = "365 days"
-
-
-def distinct_records(records: DataFrame, retention: str = RETENTION) -> DataFrame:
+def distinct_records(records: DataFrame, retention: str | None = None) -> DataFrame:
     """One row per sequence number: re-read copies of a record are dropped.
 
-    Copies share their arrival time. The state store therefore forgets a
-    sequence number once the stream is ``retention`` past its arrival: the
-    bus cannot deliver such a record any more. Within that time records may
-    come in any order, and a lagging shard loses nothing.
+    The state store keeps every sequence number, so records may come in any
+    order. With ``retention``, the time for which a bus holds records, it
+    forgets those that the bus cannot deliver any more: copies share their
+    arrival time, and records older than that behind the latest are dropped.
     """
+    if retention is None:
+        return records.dropDuplicates(["sequence_number"])
     return records.withWatermark("arrival_ts", retention).dropDuplicates(["sequence_number", "arrival_ts"])
 
 
