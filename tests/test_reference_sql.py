@@ -3,7 +3,7 @@ regular tables and on the small tables with nulls, repeats and odd keys."""
 
 import pytest
 
-from fraudlake.plans import backtest, detection, exports, jobs, quality, reports, streams
+from fraudlake.plans import backtest, detection, exports, jobs, publishing, quality, reports, streams
 from oracle import assert_same
 
 PAIRS = {
@@ -101,6 +101,10 @@ PAIRS = {
     ),
     "approx_top_merchants": (backtest.approx_top_merchants, backtest.APPROX_TOP_MERCHANTS_SQL),
     "validate_json_batches": (exports.validate_json_batches, exports.VALIDATE_JSON_BATCHES_SQL),
+    "publish_validated_batches": (
+        publishing.publish_validated_batches,
+        publishing.PUBLISH_VALIDATED_BATCHES_SQL,
+    ),
     "velocity_bursts": (detection.velocity_bursts, detection.VELOCITY_BURSTS_SQL),
     "customer_velocity_features": (
         detection.customer_velocity_features,
