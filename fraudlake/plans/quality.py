@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlake.operators import lookups, quality
-from fraudlake.plans.zones import processed_rows, raw_rows, with_processed
+from fraudlake.operators import attributes, lookups, quality
+from fraudlake.plans.zones import feature_rows, processed_rows, raw_rows, with_features, with_processed
 from fraudlake.sources.tables import read_table
 
 
@@ -314,6 +314,37 @@ WHERE country_differs OR tier_differs"""
 )
 
 
+def customer_attribute_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each customer's registered country and risk tier changed, as scored payments carry them."""
+    return attributes.attribute_history(feature_rows(spark, root, "customer_id"))
+
+
+CUSTOMER_ATTRIBUTE_HISTORY_SQL = with_features(
+    """, times AS (
+  SELECT customer_id, transaction_ts, count(*) AS payments,
+         arg_max(registered_country, transaction_id) FILTER (registered_country IS NOT NULL) AS country,
+         arg_max(customer_risk_tier, transaction_id) FILTER (customer_risk_tier IS NOT NULL) AS tier
+  FROM features WHERE customer_id <> '' GROUP BY customer_id, transaction_ts
+), valid AS (
+  SELECT customer_id, transaction_ts, payments, last_value(country IGNORE NULLS) OVER past AS country,
+         last_value(tier IGNORE NULLS) OVER past AS tier
+  FROM times WINDOW past AS (PARTITION BY customer_id ORDER BY transaction_ts ROWS UNBOUNDED PRECEDING)
+), marked AS (
+  SELECT *, row_number() OVER past = 1 OR lag(country) OVER past IS DISTINCT FROM country
+            OR lag(tier) OVER past IS DISTINCT FROM tier AS changed
+  FROM valid WINDOW past AS (PARTITION BY customer_id ORDER BY transaction_ts)
+), numbered AS (
+  SELECT *, sum(changed::INT) OVER (PARTITION BY customer_id ORDER BY transaction_ts) AS span FROM marked
+), spans AS (
+  SELECT customer_id, min(transaction_ts) AS valid_from, any_value(country) AS registered_country,
+         any_value(tier) AS customer_risk_tier, CAST(sum(payments) AS BIGINT) AS payments
+  FROM numbered GROUP BY customer_id, span
+)
+SELECT customer_id, valid_from, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,
+       registered_country, customer_risk_tier, payments FROM spans"""
+)
+
+
 def currency_mismatch_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Per payment country: clean payments whose currency matches the implied one or not."""
     resolved = lookups.resolve_currency(

@@ -95,6 +95,10 @@ PAIRS = {
         quality.customer_attribute_drift,
         quality.CUSTOMER_ATTRIBUTE_DRIFT_SQL,
     ),
+    "customer_attribute_history": (
+        quality.customer_attribute_history,
+        quality.CUSTOMER_ATTRIBUTE_HISTORY_SQL,
+    ),
     "currency_mismatch_by_country": (
         quality.currency_mismatch_by_country,
         quality.CURRENCY_MISMATCH_BY_COUNTRY_SQL,
