@@ -30,26 +30,38 @@ HIDDEN = frozenset("head script style noscript template iframe object svg canvas
 RAW = frozenset("script style textarea title iframe noscript template".split())
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
 BOILERPLATE = frozenset("nav footer aside button select menu dialog".split())
-# Words in a class, id or role that mark what surrounds an article.
+# Words in a class, id or role: what readers and advertisers add, what surrounds an article, and what may
+# also name a part of one when it is joined to other words, as in "share-price".
+_ADDED = re.compile(r"ads?|advert\w*|sponsor\w*|comments?|replies|respond|disqus", re.I)
 _AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu|"
-    r"breadcrumbs?|sidebar|side|widget|footer|masthead|comments?|replies|respond|disqus|related|recommend\w*|"
-    r"share|sharing|social|newsletter|subscribe|login|search|contentinfo|complementary|navigation)(?:$|[\s_-])",
+    r"promo\w*|cookies?|consent|popup|modal|breadcrumbs?|sidebar|footer|masthead|newsletter|subscribe|contentinfo|"
+    r"complementary|navigation",
     re.I,
 )
+_PERHAPS = re.compile(
+    r"banner|notice|nav\w*|menu|side|widget|related|recommend\w*|share|sharing|social|login|search", re.I
+)
+ADDED, AROUND, PERHAPS = 3, 2, 1
+# With less other text than this for each link, an element is made of links.
+CHARS_PER_LINK = 20
 _CONTENT = re.compile(r"(?:^|[\s_-])(?:article|main|content|post|entry|story)(?:$|[\s_-])", re.I)
 # An opening tag on the left ends an open element on the right.
 _ENDS = {
-    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
-    "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
-}
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "tr": {"tr", "td", "th"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "option": {"option"},
+}
 _SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
 
 
 class Node:
     __slots__ = ("tag", "parts", "skip", "doubt", "named", "chars", "tags", "link_chars", "link_tags", "density", "total", "up")
 
-    def __init__(self, tag: str, skip: bool = False, doubt: bool = False, up: Node | None = None):
+    def __init__(self, tag: str, skip: bool = False, doubt: int = 0, up: Node | None = None):
         self.tag, self.parts, self.skip, self.doubt, self.up = tag, [], skip, doubt, up
         self.named = False  # whether its class, id or role says that it holds the content
 
@@ -120,43 +132,80 @@ def _surrounds(tag: str, stack: list[Node]) -> bool:
     return tag in HIDDEN or tag in BOILERPLATE
 
 
-def _doubtful(tag: str, rest: str, stack: list[Node]) -> bool:
-    """Whether an element is a form or has a name that marks what surrounds an article.
+def _doubtful(tag: str, rest: str, stack: list[Node]) -> int:
+    """How surely a form or an element's names mark it as no part of the article; 0 for not at all.
 
     Headings, and sections of an article, are named after their subject.
     """
     if tag == "form":
-        return True
+        return ADDED
     if not rest or tag in ("html", "body", "article", "main", "h1", "h2", "h3", "h4", "h5", "h6"):
-        return False
-    if not any(_AROUND.search(" ".join(filter(None, m))) for m in _NAMES.findall(rest)):
-        return False
-    return tag != "section" or not any(n.tag == "article" for n in stack)
+        return 0
+    doubt = 0
+    for name in " ".join(" ".join(found) for found in _NAMES.findall(rest)).split():
+        words = re.split("[_-]+", name)
+        if any(map(_ADDED.fullmatch, words)):
+            return ADDED
+        if any(map(_AROUND.fullmatch, words)) or _PERHAPS.fullmatch(name):
+            doubt = AROUND
+        elif any(map(_PERHAPS.fullmatch, words)):
+            doubt = max(doubt, PERHAPS)
+    return 0 if tag == "section" and any(n.tag == "article" for n in stack) else doubt
+
+
+def _of_links(tag: str, plain: int, linked: int, links: int) -> bool:
+    """Whether an element consists of links, by its characters outside and inside them."""
+    prose = tag in TEXT_BLOCKS or tag in PARTS
+    return linked > 0 and (linked >= plain or (not prose and plain <= CHARS_PER_LINK * links))
 
 
 def _settle(root: Node) -> None:
-    """Skip the elements in doubt, except those round the article.
+    """Skip the elements in doubt, except those round the article and those that are part of it.
 
     The article is the ``article`` or ``main`` with the most text, where each
-    doubt above it counts against it, as comments may be articles too. On a
-    page without one, an element with most of the text outside links stays.
+    doubt above it counts against it, as comments may be articles too. Inside
+    it a name that may also be a subject needs a second sign: the element
+    consists of links. What holds most of the text stays, comments aside. On a
+    page without such an element, the whole page is judged like an article.
     """
     order = [root]
     for node in order:
         order.extend(node.inner())
-        node.tags = (node.up.tags if node.up else 0) + node.doubt
+        node.tags = (node.up.tags if node.up else 0) + bool(node.doubt)
     for node in reversed(order):
+        children = node.inner()
         own = sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
-        node.chars = own + sum(c.chars for c in node.inner() if not c.doubt)
-        node.total = 0 if node.tag == "a" else own + sum(c.total for c in node.inner())
+        node.chars = own + sum(c.chars for c in children if c.doubt != ADDED)
+        link = node.tag == "a"
+        plain, linked = own + sum(c.total for c in children), sum(c.link_chars for c in children)
+        node.total, node.link_chars = (0, plain + linked) if link else (plain, linked)
+        node.link_tags = link + sum(c.link_tags for c in children)
     articles = [n for n in order if n.tag in ("article", "main") and n.chars]
+    article = max(articles, key=lambda n: n.chars / 10 ** min(n.tags, 9), default=root)
+    if article.tag == "main":
+        parts = [n for n in articles if n.tag == "article" and not n.doubt and 2 * n.chars >= article.chars and article in _above(n)]
+        article = parts[0] if parts else article
     if articles:
-        node = max(articles, key=lambda n: n.chars / 10 ** min(n.tags, 9))
-        while node:
-            node.doubt = False
-            node = node.up
+        for node in (article, *_above(article)):
+            node.doubt = 0
+    inside = {article}
     for node in order:
-        node.skip = node.doubt and (bool(articles) or 2 * node.total <= root.total)
+        if node.up in inside:
+            inside.add(node)
+        node.skip = bool(node.doubt)
+        if node.doubt and node in inside:
+            most = 2 * node.total > article.total and (node.doubt != ADDED or not articles)
+            named_only = node.doubt == PERHAPS and not _of_links(node.tag, node.total, node.link_chars, node.link_tags)
+            node.skip = not (most or named_only)
+
+
+def _above(node: Node) -> list[Node]:
+    """The elements around a node, innermost first."""
+    found = []
+    while node.up:
+        node = node.up
+        found.append(node)
+    return found
 
 
 def _measure(root: Node) -> None:
@@ -207,9 +256,7 @@ def main_node(root: Node) -> tuple[Node, float]:
 
 def container(node: Node) -> Node:
     """The article around an element: an ``article``, else ``main``, else what is named or built as one."""
-    above = [node]
-    while above[-1].up:
-        above.append(above[-1].up)
+    above = [node, *_above(node)]
     for tag in ("article", "main"):
         found = [n for n in above if n.tag == tag]
         if found:
@@ -244,14 +291,30 @@ def extract(html: str | None) -> str:
     _settle(root)
     _measure(root)
     best, least = main_node(root)
+    article = container(best)
+    _skip_menus(article)
     out: list[list[str]] = [[]]
-    for node in _content(container(best), least):
+    for node in _content(article, least):
         out.append([])
         blocks(node, out)
     texts = (" ".join("".join(b).split()) for b in out)
     return "\n\n".join(t for t in texts if t)
 
 
+def _skip_menus(article: Node) -> None:
+    """Skip what consists of links directly inside an article that only density found, as it may be the whole body."""
+    if article.tag in ("article", "main") or article.named:
+        return
+    pending = [article]
+    for node in pending:
+        inner = node.inner()
+        if node.tag == "html" or len(inner) == 1:
+            pending.extend(inner)
+        for part in inner:
+            menu = _of_links(part.tag, part.chars - part.link_chars, part.link_chars, part.link_tags)
+            part.skip = menu and part.tag in BLOCKS and part.tag not in TEXT_BLOCKS and 2 * part.chars < article.chars
+
+
 def _content(best: Node, least: float) -> list[Node]:
     """The article and what stands beside its path to the body, if at least as dense, in page order."""
     before: list[Node] = []
@@ -272,9 +335,10 @@ def extract_pages(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"))
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
     reader comments are left out by element and by the words in class, id and
-    role, unless they hold the article. Density finds the article, of which all
-    the rest stays, and decides on what stands outside it. A null or empty page has an empty
-    text. Every input row gives one row.
+    role, unless they hold the article or the name fits a part of it. Density
+    finds the article, of which all the rest stays, and decides on what stands
+    outside it. A null or empty page has an empty text. Every input row gives
+    one row.
     """
 
     @F.pandas_udf("string")

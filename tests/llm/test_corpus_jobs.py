@@ -179,7 +179,7 @@ def test_rule_measurements(documents):
         again = sum(bool(SPACED.search(x)) and x in lines[:i] for i, x in enumerate(lines))
         assert (r["n_words"], r["word_chars"], r["n_dup_lines"], r["n_repeat_words"]) == (
             len(w), sum(map(len, w)), again, len(twice)
-        )
+        )
 
 
 def test_page_text(spark):
@@ -209,6 +209,32 @@ def test_names_do_not_remove_the_article():
     assert extract("<form><div class=ad>Buy</div><p>Some text of the page.</p></form>") == "Some text of the page."
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<div class="side-by-side"><div>Left text.</div><div>Right text.</div></div>',
+        '<p class="share-price">The price rose by <a href=x>five</a> per cent on Monday, after a long fall.</p>',
+        '<table id="search-results"><tr><td>Found</td><td>12</td></tr></table>',
+        '<div class="menu-of-the-day">Soup and bread</div>',
+    ],
+)
+@pytest.mark.parametrize("tag", ["article", "main", "div id=content"])
+def test_parts_named_after_their_subject_stay(part, tag):
+    prose = "<p>" + "Some prose of the article. " * 8 + "</p>"
+    gone = """<div class="comments-area"><p>I disagree with all of this.</p></div><div class="ad">Buy a kettle now.</div>
+    <div class="share-bar">Share this: <a href=x>Mail</a> <a href=y>Print</a></div><ul class="social-links"><li><a href=x>Us</a></ul>"""
+    page = f"<body><nav><a href=x>Home</a></nav><{tag}>{prose}{{}}{prose}</{tag.split()[0]}><footer>End</footer></body>"
+    plain = " ".join(re.sub("<[^>]*>", " ", prose + part + prose).split())
+    assert " ".join(extract(page.format(part + gone)).split()) == plain
+
+
+def test_menu_on_a_page_of_plain_elements():
+    text = "Some prose of the article, long enough to count. " * 5
+    menu = '<div class="top"><a href=x>Home</a></div>'
+    for body in (f"{menu}<div>{text}</div>", f"{menu}<div><p>{text}</p></div>", f"<div>{menu}<p>{text}</p></div>"):
+        assert extract(f"<html><body>{body}</body></html>") == text.strip()
+
+
 def test_paragraphs_beside_a_long_list_stay():
     parts = ["Heading", *(f"{i} " + "word " * 50 for i in range(4)), *(f"{i} " + "item " * 38 for i in range(10))]
     inside = f"<h1>{parts[0]}</h1>" + "".join(f"<p>{p}</p>" for p in parts[1:5])
