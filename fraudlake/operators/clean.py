@@ -255,20 +255,3 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
     counted_out = joined.select(*output, F.inline(outcomes))
     repeated = replicate(counted_out, "n").select(*QUARANTINE_COLUMNS)
     return singles.select(*QUARANTINE_COLUMNS).unionByName(repeated)
-
-
-def history_updates(history: DataFrame, slice_clean: DataFrame) -> DataFrame:
-    """The cleaned rows of a new raw slice that enter a processed history.
-
-    A row enters when its ID is new to the history, or when it is the better
-    copy: earliest parsed time (nulls last), then earliest arrival date; a
-    tie keeps the history row. ``replaced`` is the arrival date of the history
-    row that has to go, null when there is none. Of the history only IDs,
-    times and dates are read.
-    """
-    rank = F.struct(F.col("transaction_ts").isNull().alias("no_ts"), "transaction_ts", *PARTITION_COLUMNS)
-    held = history.select("transaction_id", rank.alias("_held"))
-    joined = slice_clean.join(held, "transaction_id", "left")
-    enters = F.col("_held").isNull() | (rank < F.col("_held"))
-    date = F.struct(*[F.col(f"_held.{c}").alias(c) for c in PARTITION_COLUMNS])
-    return joined.filter(enters).select(*slice_clean.columns, F.when(F.col("_held").isNotNull(), date).alias("replaced"))

@@ -14,11 +14,12 @@ import logging
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fraudlake.functions.timestamps import arrival_date
-from fraudlake.operators.clean import clean_transactions, history_updates, quarantine_rows
+from fraudlake.operators.clean import clean_transactions, quarantine_rows
 from fraudlake.operators.clean import stage_counts as _stage_counts
 from fraudlake.operators.features import feature_preview, score_transactions
 from fraudlake.plans.zones import (
@@ -188,74 +189,41 @@ def refresh_processed_partitions(
     return scan_processed(spark, zone, PROCESSED)
 
 
-# One row per committed version of a history table: its arrival dates, each
-# with the version whose folder holds that date's rows.
-HISTORY_COMMITS = "version long, dates array<struct<year:string,month:string,day:string,held_in:bigint>>"
+def upsert_history(spark: SparkSession, history: str, raw_slice: DataFrame, name: str) -> None:
+    """Merges a raw slice into a processed history that outlives the raw zone.
 
+    The cleaned slice becomes the partition ``slice=<name>`` of the history,
+    and ``read_history`` lets the best copy of each transaction ID win. Earlier
+    slices are never rewritten, so a stop cannot lose or repeat their rows.
+    The partition appears with one rename: readers see the slice whole or not
+    at all. The same slice merged again replaces itself. Names order the
+    slices; a start date in ISO form does.
+    """
+    shared_dir(spark)
+    rows = clean_transactions(raw_slice).withColumn("slice", F.lit(name))
+    rows.hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slice").parquet(history)
+
+
+def read_history(spark: SparkSession, history: str) -> DataFrame:
+    """One row per transaction ID over all merged slices.
 
-def latest_commit(spark: SparkSession, history: str) -> tuple[int, dict[tuple, int]]:
-    """The newest committed version (0 for none) and which version holds each arrival date."""
+    The earliest parsed time wins (nulls last), then the earliest arrival
+    date, then the earlier slice. No rows when nothing has been merged.
+    """
+    schema = StructType([*PROCESSED.fields, StructField("slice", StringType())])
     try:
-        commits = spark.read.schema(HISTORY_COMMITS).json(f"{history}/_commits")
-        newest = commits.orderBy(F.desc("version")).first()
+        slices = spark.read.schema(schema).parquet(history)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        newest = None
-    if newest is None:
-        return 0, {}
-    return newest["version"], {tuple(date[:-1]): date["held_in"] for date in newest["dates"]}
-
-
-def _version_path(history: str, version: int) -> str:
-    return f"{history}/version={version:06d}"
-
-
-def _read_dates(spark: SparkSession, history: str, held: dict[tuple, int]) -> DataFrame:
-    if not held:
         return spark.createDataFrame([], PROCESSED)
-    folders = [
-        "/".join([_version_path(history, version), *(f"{c}={v}" for c, v in zip(PARTITION_COLUMNS, date))])
-        for date, version in held.items()
-    ]
-    rows = spark.read.schema(PROCESSED).option("basePath", history).parquet(*folders)
-    return rows.select(*PROCESSED.fieldNames())
-
-
-def read_history(spark: SparkSession, history: str) -> DataFrame:
-    """The newest committed version of a history table (empty when none)."""
-    return _read_dates(spark, history, latest_commit(spark, history)[1])
-
-
-def upsert_history(spark: SparkSession, history: str, raw_slice: DataFrame) -> int:
-    """Merges a raw slice into a history table by transaction ID; returns the new version.
-
-    Only the arrival dates that gain or lose a row are written, into the new
-    version's folder; all others stay where they are. The version counts once
-    the commit log names it, so readers see either the old or the new one. A
-    rerun after a stop rewrites the same uncommitted version.
-    """
-    shared_dir(spark)
-    current, held = latest_commit(spark, history)
-    updates = history_updates(_read_dates(spark, history, held), clean_transactions(raw_slice)).checkpoint()
-    dates = updates.select(F.inline(F.array(F.struct(*PARTITION_COLUMNS), "replaced"))).distinct()
-    touched = {tuple(date) for date in dates.collect()}
-    staying = _read_dates(spark, history, {d: v for d, v in held.items() if d in touched}).join(
-        updates.select("transaction_id"), "transaction_id", "left_anti"
-    )
-    version = current + 1
-    target = _version_path(history, version)
-    rows = staying.unionByName(updates.drop("replaced"))
-    sink_parquet(rows.hint("rebalance", *PARTITION_COLUMNS), target)
-    written = scan_processed(spark, target).select(*PARTITION_COLUMNS).distinct().collect()
-    held = {d: v for d, v in held.items() if d not in touched} | {tuple(date): version for date in written}
-    commit = [(version, [(*date, v) for date, v in sorted(held.items())])]
-    spark.createDataFrame(commit, HISTORY_COMMITS).coalesce(1).write.mode("append").json(f"{history}/_commits")
-    return version
+    order = Window.partitionBy("transaction_id").orderBy(F.asc_nulls_last("transaction_ts"), *PARTITION_COLUMNS, "slice")
+    best = slices.withColumn("_copy", F.row_number().over(order)).where("_copy = 1")
+    return best.select(*PROCESSED.fieldNames())
 
 
 def upsert_processed_history(spark: SparkSession, root: str, slice_days: int = 7) -> DataFrame:
-    """Merges the raw zone into a new history table slice by slice, in arrival-date order.
+    """Merges the raw zone into a new history slice by slice, in arrival-date order.
 
     Slices are runs of ``slice_days`` arrival dates from the earliest date
     on. The final history equals the cleaning job over the whole raw zone.
@@ -268,7 +236,7 @@ def upsert_processed_history(spark: SparkSession, root: str, slice_days: int = 7
         while start <= bounds["hi"]:
             end = start + dt.timedelta(days=slice_days)
             in_slice = (arrival_date() >= F.lit(start)) & (arrival_date() < F.lit(end))
-            upsert_history(spark, history, raw.filter(in_slice))
+            upsert_history(spark, history, raw.filter(in_slice), start.isoformat())
             start = end
     return read_history(spark, history)
 

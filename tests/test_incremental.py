@@ -7,9 +7,10 @@ import os
 from pyspark.sql import functions as F
 
 from fraudlake.functions.timestamps import arrival_date
-from fraudlake.plans.jobs import latest_commit, read_history, refresh_partitions, run_clean_job, upsert_history
+from fraudlake.operators.clean import clean_transactions
+from fraudlake.plans.jobs import read_history, refresh_partitions, run_clean_job, upsert_history
 from fraudlake.plans.zones import raw_rows
-from fraudlake.schemas import PROCESSED
+from fraudlake.schemas import PROCESSED, RAW
 from fraudlake.sources.files import scan_processed
 
 
@@ -39,46 +40,33 @@ def test_refresh_twice_gives_the_same_zone(spark, sf001, scratch):
 def test_history_merge_is_repeatable_and_survives_a_stop(spark, sf001, scratch):
     raw = raw_rows(spark, sf001)
     first, second = raw.filter(before(dt.date(2025, 3, 15))), raw.filter(~before(dt.date(2025, 3, 15)))
-
-    reference = os.path.join(scratch, "reference")
-    upsert_history(spark, reference, first)
-    upsert_history(spark, reference, second)
-    want = canon(read_history(spark, reference))
+    want = canon(clean_transactions(raw))
 
     history = os.path.join(scratch, "history")
-    assert upsert_history(spark, history, first) == 1
+    assert read_history(spark, history).count() == 0
+    upsert_history(spark, history, first, "2025-03-01")
     after_first = canon(read_history(spark, history))
-    # merging the same slice again changes nothing
-    upsert_history(spark, history, first)
-    assert canon(read_history(spark, history)) == after_first
-    # a stopped run leaves an uncommitted version folder behind; readers ignore it
-    spark.range(3).write.parquet(os.path.join(history, "version=000003"))
+    assert after_first == canon(clean_transactions(first))
+    # a stopped merge leaves only a hidden staging folder behind; readers ignore it
+    clean_transactions(second).write.parquet(os.path.join(history, ".spark-staging-stopped", "slice=2025-03-15"))
     assert canon(read_history(spark, history)) == after_first
-    # the rerun rewrites that version and commits it
-    assert upsert_history(spark, history, second) == 3
+    upsert_history(spark, history, second, "2025-03-15")
+    assert canon(read_history(spark, history)) == want
+    # merging a slice again, even an older one, changes nothing
+    upsert_history(spark, history, first, "2025-03-01")
     assert canon(read_history(spark, history)) == want
 
 
-def test_history_merge_rewrites_only_the_dates_it_changes(spark, sf001, scratch):
-    # made-up copies: one that is later than the payment it repeats, one that is earlier
-    first = raw_rows(spark, sf001).filter("transaction_id IS NOT NULL AND day <= '05'").dropDuplicates(["transaction_id"])
-    history = os.path.join(scratch, "dates")
-    upsert_history(spark, history, first)
-    rows = read_history(spark, history).filter("transaction_ts IS NOT NULL").orderBy("transaction_id")
-    by_day = {r["day"]: r for r in rows.collect()}
-    assert len(by_day) > 2
-    late, early = [by_day[d] for d in sorted(by_day)[:2]]
-
-    def copy(row, ts):
-        return first.filter(F.col("transaction_id") == row["transaction_id"]).withColumns(
-            {"transaction_ts": F.lit(ts), "day": F.lit("28")}
-        )
+def test_better_copies_replace_those_of_earlier_slices(spark, scratch):
+    # made-up copies in a later slice: one with a later time, one with an earlier time, one with the same time
+    def payments(day, *rows):
+        fields = [f"{v!r} AS {k}" for k, v in {"customer_id": "C", "year": "2025", "month": "03", "day": day}.items()]
+        found = spark.createDataFrame(rows, "transaction_id string, transaction_ts string, amount double").selectExpr("*", *fields)
+        return spark.createDataFrame([], RAW).unionByName(found, allowMissingColumns=True)
 
-    upsert_history(spark, history, copy(late, "2031-01-01T00:00:00Z").unionByName(copy(early, "2001-01-01T00:00:00Z")))
-    version, held = latest_commit(spark, history)
-    moved = (early["year"], early["month"], early["day"])
-    changed = {date for date, v in held.items() if v == version}
-    assert version == 2 and changed == {moved, (early["year"], early["month"], "28")}
-    days = {r["transaction_id"]: r["day"] for r in read_history(spark, history).collect()}
-    assert days[early["transaction_id"]] == "28" and days[late["transaction_id"]] == late["day"]
-    assert len(days) == rows.count() + read_history(spark, history).filter("transaction_ts IS NULL").count()
+    history = os.path.join(scratch, "copies")
+    hours = {h: f"2025-03-01T{h:02}:00:00Z" for h in (3, 5, 9)}
+    upsert_history(spark, history, payments("01", ("late", hours[5], 1.0), ("early", hours[5], 1.0), ("same", hours[5], 1.0), ("none", "?", 1.0)), "a")
+    upsert_history(spark, history, payments("02", ("late", hours[9], 2.0), ("early", hours[3], 2.0), ("same", hours[5], 2.0), ("none", hours[9], 2.0)), "b")
+    found = {r["transaction_id"]: (r["day"], r["amount"]) for r in read_history(spark, history).collect()}
+    assert found == {"late": ("01", 1.0), "early": ("02", 2.0), "same": ("01", 1.0), "none": ("02", 2.0)}
