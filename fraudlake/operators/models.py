@@ -13,6 +13,7 @@ payments for evaluation, and scores the held-out payments.
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +22,6 @@ from pyspark.sql import functions as F
 from fraudlake.functions.hashing import keyed_uniform
 from fraudlake.schemas import FLAG_COLUMNS
 
-# Weights beyond this size mean the likelihood has no finite maximum.
-DIVERGENT_WEIGHT = 30.0
-
 
 def flag_pattern_counts(features: DataFrame) -> DataFrame:
     """Rows and fraud labels per combination of the five flags (at most 32 rows)."""
@@ -33,32 +31,53 @@ def flag_pattern_counts(features: DataFrame) -> DataFrame:
     )
 
 
-def fit_logistic(x: np.ndarray, n: np.ndarray, y: np.ndarray, max_iter: int = 100, tol: float = 1e-10):
+def has_finite_maximum(x: np.ndarray, n: np.ndarray, y: np.ndarray) -> bool:
+    """Whether exactly one set of finite weights fits grouped binary data best.
+
+    There is none when the patterns do not tell all weights apart, or when some
+    direction only ever raises the fit: it leaves every pattern with both
+    labels alone and never moves one with a single label the wrong way. Such
+    directions form a pointed cone, so one of them lies on an edge, where all
+    but one of its free dimensions are used up by patterns that stay put.
+    """
+    if np.linalg.matrix_rank(x) < x.shape[1]:
+        return False
+    mixed = (y > 0) & (y < n)
+    directions = np.linalg.svd(x[mixed])[2] if mixed.any() else np.eye(x.shape[1])
+    free = directions[np.linalg.matrix_rank(x[mixed]) if mixed.any() else 0 :].T
+    if not free.shape[1]:
+        return True
+    gain = np.where(y[~mixed] > 0, 1.0, -1.0)[:, None] * (x[~mixed] @ free)
+    staying = list(combinations(range(len(gain)), free.shape[1] - 1))
+    edges = np.linalg.svd(gain[np.array(staying)])[2][:, -1] if free.shape[1] > 1 else np.ones((1, 1))
+    moved = edges @ gain.T
+    return not ((moved > -1e-9).all(axis=1) | (moved < 1e-9).all(axis=1)).any()
+
+
+def fit_logistic(x: np.ndarray, n: np.ndarray, y: np.ndarray, max_iter: int = 200, tol: float = 1e-10):
     """Maximum-likelihood logistic weights for grouped binary data.
 
     ``x`` holds one row per pattern (intercept column first), ``n`` the rows
     and ``y`` the positives of each pattern. Returns (weights, log-likelihood);
     raises ValueError when no finite maximum exists.
     """
+    if not has_finite_maximum(x, n, y):
+        raise ValueError("the flag weights have no finite maximum")
+
+    def fit(w: np.ndarray) -> float:
+        return float(-np.sum(y * np.logaddexp(0.0, -(x @ w)) + (n - y) * np.logaddexp(0.0, x @ w)))
+
     w = np.zeros(x.shape[1])
     for _ in range(max_iter):
-        p = 1.0 / (1.0 + np.exp(-(x @ w)))
-        grad = x.T @ (y - n * p)
-        hess = (x * (n * p * (1 - p))[:, None]).T @ x
-        try:
-            step = np.linalg.solve(hess, grad)
-        except np.linalg.LinAlgError as err:
-            raise ValueError("the flag weights have no finite maximum") from err
+        p, q = (np.exp(-np.logaddexp(0.0, side * (x @ w))) for side in (-1, 1))
+        step = np.linalg.solve((x * (n * p * q)[:, None]).T @ x, x.T @ (y * q - (n - y) * p))
+        # a full step may jump over the maximum; rounding may hide the last gains
+        while fit(w + step) < fit(w) and np.max(np.abs(step)) > tol * (1 + np.max(np.abs(w))):
+            step = step / 2
         w = w + step
-        if np.max(np.abs(w)) > DIVERGENT_WEIGHT:
-            raise ValueError("the flag weights have no finite maximum")
-        if np.max(np.abs(step)) < tol:
-            break
-    else:
-        raise ValueError("the flag weights did not converge")
-    eta = x @ w
-    log_lik = float(np.sum(y * eta - n * np.logaddexp(0.0, eta)))
-    return w, log_lik
+        if np.max(np.abs(step)) <= tol * (1 + np.max(np.abs(w))):
+            return w, fit(w)
+    raise ValueError("the flag weights did not converge")
 
 
 def flag_weight_model(spark: SparkSession, features: DataFrame) -> DataFrame:

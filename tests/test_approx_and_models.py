@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlake.operators import approx
-from fraudlake.operators.models import fit_logistic, flag_weight_model
+from fraudlake.operators.models import fit_logistic, flag_weight_model, has_finite_maximum
 from fraudlake.plans import backtest, detection
 from fraudlake.plans.zones import feature_rows, raw_rows
 from fraudlake.schemas import FLAG_COLUMNS
@@ -86,6 +86,34 @@ def test_separable_labels_have_no_maximum():
         fit_logistic(x, np.array([50.0, 50.0]), np.array([0.0, 50.0]))
 
 
+def test_large_finite_weights_fit():
+    # made-up pattern counts: one fraud among very many payments without the flag
+    x, n, y = np.array([[1.0, 0.0], [1.0, 1.0]]), np.array([1e15, 10.0]), np.array([1.0, 9.0])
+    weights, _ = fit_logistic(x, n, y)
+    assert weights == pytest.approx([-math.log(1e15 - 1), math.log(9) + math.log(1e15 - 1)], rel=1e-6)
+
+
+def test_finite_maximum_is_told_from_the_counts():
+    patterns = np.array([[1.0, *map(float, f"{i:05b}")] for i in range(32)])
+    draw = np.random.default_rng(3)
+    finite = 0
+    for _ in range(60):
+        x = patterns[draw.choice(32, 9, replace=False)][:, :4]
+        n = np.full(9, 4.0)
+        y = draw.choice([0.0, 2.0, 4.0], 9, p=[0.45, 0.1, 0.45])
+        if np.linalg.matrix_rank(x) < 4:
+            continue
+        # plain gradient ascent keeps growing exactly when no finite maximum exists
+        w, sizes = np.zeros(4), []
+        for step in range(40_000):
+            w = w + 0.05 * x.T @ (y - n / (1 + np.exp(-(x @ w))))
+            if step in (19_999, 39_999):
+                sizes.append(np.abs(w).max())
+        assert has_finite_maximum(x, n, y) == (sizes[1] - sizes[0] < 1e-3)
+        finite += sizes[1] - sizes[0] < 1e-3
+    assert 5 < finite < 55
+
+
 def test_classifier_beats_chance_on_held_out_rows(spark, sf001):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
