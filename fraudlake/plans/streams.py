@@ -17,7 +17,7 @@ from fraudlake.schemas import FEATURES
 from fraudlake.session import run_dir
 from fraudlake.sources.files import scan_processed
 from fraudlake.sources.tables import read_table, table_path
-from fraudlake.streaming import alerts, jobs, models
+from fraudlake.streaming import alerts, jobs, models, sharing
 from fraudlake.streaming.records import read_landed, scan_landed, stream_source
 
 DRAIN = {"availableNow": True}
@@ -160,6 +160,13 @@ def stream_to_feature_zone(spark: SparkSession, root: str) -> DataFrame:
     return scan_processed(spark, f"{base}/features", FEATURES)
 
 
+def stream_shared_devices(spark: SparkSession, root: str, minutes: int = 10) -> DataFrame:
+    """Stream records on a device or account that another customer used minutes before."""
+    base = run_dir(spark, "stream_shared")
+    _drain(sharing.shared_devices(_records(spark, root), base, f"{base}/_checkpoint", minutes, DRAIN))
+    return sharing.read_shared(spark, base)
+
+
 # Reference SQL (DuckDB) of the drained streams' results.
 
 _DECODED_CTES = """records AS (
@@ -294,3 +301,16 @@ payments AS (
   FROM numbered GROUP BY customer_id, number
 )
 SELECT cases.*, email, kyc_status FROM cases LEFT JOIN customer_master USING (customer_id)"""
+
+STREAM_SHARED_DEVICES_SQL = f"""WITH {_DECODED_CTES},
+uses AS (
+  SELECT sequence_number, arrival_ts, customer_id, 'device' AS shared, device_fingerprint AS shared_value FROM fields
+  UNION ALL SELECT sequence_number, arrival_ts, customer_id, 'account', account_id FROM fields
+)
+SELECT r.sequence_number, r.shared, r.shared_value, r.customer_id, count(DISTINCT o.customer_id) AS other_customers,
+       arg_max(o.sequence_number, (o.arrival_ts, o.sequence_number)) AS last_sequence_number
+FROM uses r JOIN uses o ON r.shared = o.shared AND r.shared_value = o.shared_value AND r.customer_id <> o.customer_id
+ AND (o.arrival_ts, o.sequence_number) < (r.arrival_ts, r.sequence_number)
+ AND o.arrival_ts >= r.arrival_ts - INTERVAL 10 MINUTE
+WHERE r.customer_id <> '' AND o.customer_id <> '' AND r.shared_value <> ''
+GROUP BY ALL"""

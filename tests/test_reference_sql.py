@@ -136,6 +136,7 @@ PAIRS = {
         streams.stream_customer_velocity,
         streams.STREAM_CUSTOMER_VELOCITY_SQL,
     ),
+    "stream_shared_devices": (streams.stream_shared_devices, streams.STREAM_SHARED_DEVICES_SQL),
     "stream_fraud_alerts": (streams.stream_fraud_alerts, streams.STREAM_FRAUD_ALERTS_SQL),
     "stream_to_feature_zone": (streams.stream_to_feature_zone, streams.STREAM_TO_FEATURE_ZONE_SQL),
 }
