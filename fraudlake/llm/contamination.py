@@ -12,7 +12,7 @@ from fraudlake.llm import worker
 from fraudlake.llm.words import LOWER, Texts, byte_set, map_texts
 
 WINDOW = 10
-AUTOMATON_BYTES = 32 << 20  # benchmark text in one automaton; more text takes more scans
+AUTOMATON_BYTES = 2 << 20  # benchmark text in one automaton, which takes up to 100 times that; more text takes more scans
 
 # Words are runs of digits, letters and non-ASCII characters, A-Z in lower case.
 WORD = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
@@ -23,29 +23,45 @@ def normal_words(data: bytes) -> list[bytes]:
     return data.translate(NORMAL.tobytes()).split()
 
 
-def _kept_automaton(items: tuple[tuple[str | None, str], ...], window: int) -> ahocorasick.Automaton:
-    """The automaton of a part of the benchmark; a worker keeps two, for scans that take turns."""
-    kept = worker.keep("automata", dict)
-    if (items, window) not in kept:
-        if len(kept) == 2:
-            kept.clear()
-        kept[items, window] = _automaton(items, window)
-    return kept[items, window]
+class Passages:
+    """An automaton over the numbers of the benchmark's words, which holds its items' windows.
 
+    A window is ``window`` steps long, whatever its words, so the automaton
+    takes a small part of what one over characters would. Each window has its
+    length and the items that hold it.
+    """
 
-def _automaton(items: tuple[tuple[str | None, str], ...], window: int) -> ahocorasick.Automaton:
-    """Windows of the items as `` word word ... ``, each with its length and items."""
-    owners: dict[bytes, set] = {}
-    for item, text in items:
-        words = normal_words(text.encode())
-        for i in range(max(1, len(words) - window + 1) if words else 0):
-            owners.setdefault(b" ".join(words[i : i + window]), set()).add(item)
-    automaton = ahocorasick.Automaton()
-    for key, value in owners.items():
-        automaton.add_word(f" {key.decode('latin-1')} ", (key.count(b" ") + 1, value))
-    if owners:
-        automaton.make_automaton()
-    return automaton
+    def __init__(self, items: tuple[tuple[str | None, str], ...], window: int):
+        self.numbers: dict[bytes, int] = {}
+        owners: dict[tuple[int, ...], frozenset] = {}
+        shared: dict[frozenset, frozenset] = {}  # most windows of an item have the same owners
+        for item, text in items:
+            words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in normal_words(text.encode())]
+            for i in range(max(1, len(words) - window + 1) if words else 0):
+                key = tuple(words[i : i + window])
+                found = owners.get(key, frozenset()) | {item}
+                owners[key] = shared.setdefault(found, found)
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        while owners:
+            key, value = owners.popitem()
+            self.automaton.add_word(key, (len(key), value))
+        if self.numbers:
+            self.automaton.make_automaton()
+
+    def find(self, words: list[bytes]) -> list[tuple[int, tuple[int, frozenset]]]:
+        """Last word, length and items of each window in a text."""
+        if not words or not self.numbers:
+            return []
+        return list(self.automaton.iter(tuple([self.numbers.get(w, 0) for w in words])))
+
+
+def _kept_passages(items: tuple[tuple[str | None, str], ...], window: int) -> Passages:
+    """The automaton of a part of the benchmark; a worker keeps the latest one."""
+    kept = worker.keep("passages", dict)
+    if (items, window) not in kept:
+        kept.clear()
+        kept[items, window] = Passages(items, window)
+    return kept[items, window]
 
 
 def benchmark_parts(benchmark: DataFrame, limit: int = AUTOMATON_BYTES) -> list[tuple]:
@@ -75,14 +91,18 @@ def find_contamination(
 
     Each text is normalised and scanned once. The automaton holds the whole
     benchmark, which test sets keep small; beyond ``AUTOMATON_BYTES`` the
-    documents are scanned once for each part and the hits are united.
+    documents are scanned once for each part and the hits are united, with a
+    checkpoint between scans.
     """
     spark = documents.sparkSession
     keep = tuple(c for c in keep if c not in ("n_words", "n_hit", "items", "spans"))
     rows = documents.select(*dict.fromkeys([*keep, "text"]))
     parts = benchmark_parts(benchmark)
     for i, part in enumerate(parts):
-        rows = _scan(rows, spark.sparkContext.broadcast(part), window, keep, i > 0, i < len(parts) - 1)
+        more = i < len(parts) - 1
+        rows = _scan(rows, spark.sparkContext.broadcast(part), window, keep, i > 0, more)
+        if more:  # one scan at a time, or a task would hold the automata of all parts at once
+            rows = rows.checkpoint()
     return rows
 
 
@@ -90,15 +110,13 @@ def _scan(rows: DataFrame, items, window: int, keep: tuple, again: bool, more: b
     """Scan for one part of the benchmark and unite its hits with those found before."""
 
     def scan(part: pa.RecordBatch, texts: Texts) -> list[pa.Array]:
-        automaton = _kept_automaton(items.value, window)
+        passages = _kept_passages(items.value, window)
         before = [part.column(c).to_pylist() if again else None for c in ("spans", "items")]
         data, out = texts.data.tobytes(), []
         for i, (low, high) in enumerate(zip(texts.offsets[:-1], texts.offsets[1:])):
             text = data[low:high]
             words = normal_words(text)
-            hits = []
-            if words and len(automaton):
-                hits = list(automaton.iter(f" {b' '.join(words).decode('latin-1')} "))
+            hits = passages.find(words)
             known = (before[0][i], before[1][i]) if again else ([], [])
             out.append((len(words), *_unite(text, words, hits, *known)))
         counts, n_hit, found, spans = zip(*out)
@@ -127,11 +145,8 @@ def _unite(text: bytes, words: list[bytes], hits: list, spans: list, items: list
     marked = np.zeros(len(words), bool)
     for span in spans:
         marked |= (chars[starts] >= span["begin"]) & (chars[ends] <= span["end"])
-    # where the space after each word stands in the normalised text
-    after = np.cumsum([len(w) + 1 for w in words])
     names = set(items)
-    for end, (count, owners) in hits:
-        last = int(np.searchsorted(after, end))
+    for last, (count, owners) in hits:
         marked[last - count + 1 : last + 1] = True
         names |= owners
     runs = np.flatnonzero(np.diff(np.concatenate([[False], marked, [False]]).astype(np.int8)))

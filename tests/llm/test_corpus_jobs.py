@@ -125,7 +125,7 @@ def test_repeated_passages(documents):
 
 
 def test_contamination(spark, documents, texts, monkeypatch):
-    items = [(1, " ".join(texts[20].split()[20:33])), (2, "one TWO, three"), (None, "日本語"), (3, None), (4, "!?"), (1, "absent words")]
+    items = [(1, " ".join(texts[20].split()[20:33])), (2, "one TWO, three"), (None, "日本語"), (3, None), (4, "!?"), (1, "absent words"), (5, texts[0]), (6, " ".join(texts[-12].split()[:14]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = by_id(contamination.find_contamination(documents, benchmark))
     for k, text in source(documents).items():
@@ -137,6 +137,17 @@ def test_contamination(spark, documents, texts, monkeypatch):
     assert sorted(v for k, v in hit.items() if "One two" in plain[k]) == [(3, ["2"])]
     assert [v for k, v in hit.items() if "日本語" in plain[k]] == [(9, [])]
     assert any(v[1] == ["1"] and v[0] >= 13 for v in hit.values())
+    # every document against every window of every item
+    word, lower = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+"), {c: c + 32 for c in range(65, 91)}
+    windows = set()
+    for item, text in items:
+        own = word.findall((text or "").translate(lower))
+        windows |= {(tuple(own[i : i + 10]), item) for i in range(max(1, len(own) - 9)) if own}
+    for k, text in plain.items():
+        own = word.findall(text.translate(lower))
+        spans = [(i, i + len(w), item) for w, item in windows for i in range(len(own)) if tuple(own[i : i + len(w)]) == w]
+        expected = len({i for a, b, _ in spans for i in range(a, b)}), sorted({str(i) for _, _, i in spans if i is not None})
+        assert (found[k]["n_words"], found[k]["n_hit"], found[k]["items"]) == (len(own), *expected)
     parts = contamination.benchmark_parts
     monkeypatch.setattr(contamination, "benchmark_parts", lambda b: parts(b, 1))
     again = by_id(contamination.find_contamination(documents, benchmark))
