@@ -123,6 +123,11 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each rule of the filter policy: documents that fail it, and those that no other rule rejects."""
+    return rules.ablation(rules.ledger(read(spark, sf_dir, "documents")), rules.FILTER)
+
+
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of each web page as plain text blocks."""
     return html_text.extract_pages(read(spark, sf_dir, "pages"))

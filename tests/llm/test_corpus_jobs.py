@@ -180,6 +180,14 @@ def test_token_totals(spark, documents):
         assert token_counts.tokens_at_limit(totals, limit) == sum(min(n, limit) for n in lengths)
 
 
+def test_ablation_equals_a_count_by_document(documents):
+    rows = rules.ledger(documents)
+    broken = [{r for i, r in enumerate(rules.RULES) if row["failures"] >> i & 1} & set(rules.FILTER.rules) for row in rows.collect()]
+    expected = {r: (sum(r in b for b in broken), sum(b == {r} for b in broken)) for r in rules.FILTER.rules}
+    found = {r["rule"]: (r["failing"], r["only_this"]) for r in rules.ablation(rows, rules.FILTER).collect()}
+    assert found == expected and any(alone for _, alone in found.values())
+
+
 def test_rule_measurements(documents):
     for k, r in by_id(rules.ledger(documents)).items():
         text = source(documents)[k]
