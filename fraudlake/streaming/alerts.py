@@ -10,6 +10,7 @@ may open a case, widen it or join two; every change is delivered once.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -30,7 +31,7 @@ FIRST_PAYMENTS = (
     "high: boolean, score: int>, places array<struct<customer_id: string, day: long>>, batch long"
 )
 _RUNS = "starts array<long>, ends array<long>, payments array<long>, highs array<long>, scores array<int>"
-DAY_RUNS = f"customer_id string, day long, version long, {_RUNS}"
+DAY_RUNS = f"customer_id string, day long, {_RUNS}, batch long"
 ALERTS = (
     "customer_id string, opened_ts timestamp, last_ts timestamp, payments long, high_band long, max_score int, "
     "email string, kyc_status string, version long"
@@ -80,7 +81,7 @@ def suspicious_runs(payments: Iterable[tuple[int, bool, int]], gap: int) -> list
     ``PAYMENTS_PER_MINUTE`` or more.
     """
     payments = list(payments)
-    minutes = pd.Series([ts // _MINUTE for ts, _, _ in payments]).value_counts()
+    minutes = Counter(ts // _MINUTE for ts, _, _ in payments)
     found = (p for p in payments if p[1] or minutes[p[0] // _MINUTE] >= PAYMENTS_PER_MINUTE)
     return join_runs(((ts, ts, 1, int(high), score) for ts, high, score in found), gap)
 
@@ -91,25 +92,21 @@ def _columns(rows: Iterable[tuple], width: int) -> tuple[list, ...]:
 
 
 def _day_runs(gap: int):
-    """State of one customer and day: the payments, and their suspicious runs when these change."""
+    """The suspicious runs of one customer and day, as one row; none when the day never had any.
 
-    def update(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        version, ids, *payments = state.get if state.exists else (0, [], [], [], [])
-        held = dict(zip(ids, zip(*payments, strict=True), strict=True))
-        before = suspicious_runs(held.values(), gap)
-        for frame in frames:
-            for row in frame.sort_values("batch").itertuples():
-                if row.here:
-                    held[row.transaction_id] = (int(row.ts), bool(row.high), int(row.score))
-                else:
-                    held.pop(row.transaction_id, None)
-        state.update((version + 1, list(held), *_columns(held.values(), 3)))
-        runs = suspicious_runs(held.values(), gap)
-        if runs != before:
-            row = (*key, version + 1, *_columns(runs, 5))
-            yield pd.DataFrame([row], columns=[field.split()[0] for field in DAY_RUNS.split(", ")])
+    Of a payment's copies, which come in order, the first one counts. A day
+    from which a copy was taken away may have lost its runs, and says so.
+    """
 
-    return update
+    def runs(copies: list) -> list[tuple]:
+        first = {}
+        for copy in copies:
+            first.setdefault(copy["transaction_id"], copy)
+        held = [(copy["ts"], copy["high"], copy["score"]) for copy in first.values() if copy["here"]]
+        found = suspicious_runs(held, gap)
+        return [_columns(found, 5)] if found or len(held) < len(copies) else []
+
+    return runs
 
 
 def _customer_cases(gap: int):
@@ -119,7 +116,7 @@ def _customer_cases(gap: int):
         version, held = (state.get[0], list(zip(*state.get[1:], strict=True))) if state.exists else (0, [])
         before = join_runs((run[1:] for run in held), gap)
         for frame in frames:
-            for row in frame.sort_values("version").itertuples():
+            for row in frame.sort_values("batch").itertuples():
                 held = [run for run in held if run[0] != row.day]
                 held += [(row.day, *run) for run in zip(row.starts, row.ends, row.payments, row.highs, row.scores, strict=True)]
         held = [tuple(map(int, run)) for run in held]
@@ -138,28 +135,25 @@ def _customer_cases(gap: int):
 def daily_runs(
     changes: DataFrame, path: str, checkpoint: str, gap_seconds: int = 3600, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Appends the runs of suspicious payments of each customer and day, whenever they change.
+    """Appends the runs of suspicious payments of each customer and day, whenever its payments change.
 
     ``changes`` streams the changelog of ``first_payments``. A run holds
     payments that are each at most ``gap_seconds`` after the one before.
+
+    Few days hold a suspicious payment. Spark keeps the payments of each day
+    and tells which days may: those with a HIGH band or enough payments for a
+    busy minute. Only these are searched for runs.
     """
     place, day = F.col("place"), F.floor(F.col("first.ts") / _DAY)
-    placed = changes.select("transaction_id", "first", "batch", F.explode("places").alias("place")).select(
-        "place.customer_id",
-        "place.day",
-        "transaction_id",
-        *("first.ts", "first.high", "first.score"),
-        ((F.col("first.customer_id") == place["customer_id"]) & (day == place["day"])).alias("here"),
-        "batch",
-    )
-    runs = placed.groupBy("customer_id", "day").applyInPandasWithState(
-        _day_runs(gap_seconds * 1_000_000),
-        DAY_RUNS,
-        "version long, ids array<string>, ts array<long>, high array<boolean>, score array<int>",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return start(runs.writeStream.format("parquet"), checkpoint, trigger, path)
+    here = (F.col("first.customer_id") == place["customer_id"]) & (day == place["day"])
+    # A payment only ever moves to an earlier copy, so the order of the copies tells which one holds.
+    copy = F.struct("transaction_id", "first.arrival_ts", "first.sequence_number", "first.customer_id", "first.ts", "first.high", "first.score", here.alias("here"))
+    placed = changes.withColumn("place", F.explode("places")).select("place.customer_id", "place.day", copy.alias("copy"))
+    days = placed.groupBy("customer_id", "day").agg(F.collect_set("copy").alias("copies"))
+    possible = days.where((F.size("copies") >= PAYMENTS_PER_MINUTE) | F.exists("copies", lambda copy: copy["high"]))
+    search = F.udf(_day_runs(gap_seconds * 1_000_000), f"array<struct<{_RUNS}>>")
+    runs = possible.select("customer_id", "day", F.inline(search(F.sort_array("copies"))))
+    return start(runs.writeStream.outputMode("update").foreachBatch(changelog_writer(path)), checkpoint, trigger)
 
 
 def fraud_alerts(

@@ -65,3 +65,19 @@ def test_five_payments_in_a_minute_are_suspicious():
     payments = [(i * 1_000_000, False, i % 3) for i in range(5)] + [(70_000_000, False, 4)]
     assert alerts.suspicious_runs(payments, 3_600_000_000) == [(0, 4_000_000, 5, 0, 2)]
     assert alerts.suspicious_runs(payments[1:], 3_600_000_000) == []
+
+
+def test_quiet_days_are_not_searched(spark, scratch, monkeypatch):
+    """Most days hold nothing suspicious; Spark tells without a Python call for each of them."""
+
+    def searched(*_):
+        raise AssertionError("a quiet day was searched")
+
+    monkeypatch.setattr(alerts, "_day_runs", lambda gap: searched)
+    quiet = [record(i, 90 * i, customer=f"C{i % 3}", suspicious=False) for i in range(12)]
+    spark.createDataFrame(quiet, STREAM_RECORDS).write.parquet(f"{scratch}/in")
+    records = stream_source(spark, f"{scratch}/in")
+    alerts.first_payments(records, f"{scratch}/a", f"{scratch}/cp/a", DRAIN).awaitTermination()
+    changes = spark.readStream.schema(alerts.FIRST_PAYMENTS).parquet(f"{scratch}/a")
+    alerts.daily_runs(changes, f"{scratch}/b", f"{scratch}/cp/b", trigger=DRAIN).awaitTermination()
+    assert spark.read.schema(alerts.DAY_RUNS).parquet(f"{scratch}/b").count() == 0
