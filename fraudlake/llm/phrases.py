@@ -5,10 +5,12 @@ in all has its share of them in at least one shard, so each shard is mined
 completely at a support lowered to its part of the corpus. The phrases found
 in any shard are then counted exactly over all texts.
 
-A phrase can only be frequent if its parts are. Each length is therefore mined
-after the shorter ones, whose frequent phrases are marked in a bit table of
-fixed size. The table may let a rare phrase pass, never stop a frequent one;
-the final count is over the phrases' own text and settles which ones stay.
+A phrase can only be frequent if its parts are. Words and pairs are mined
+first, then each length after the shorter ones, whose frequent phrases are
+marked in a bit table of fixed size. The table may let a rare phrase pass,
+never stop a frequent one; the final count is over the phrases' own text and
+settles which ones stay. The longest phrases have few candidates left by then
+and are only counted.
 """
 
 from __future__ import annotations
@@ -39,6 +41,9 @@ _BREAK = byte_set((0x0A, 0x0D)) | np.isin(np.arange(256), list(b".,;:!?"))
 _WORD = ~(_BREAK | byte_set((0x20, 0x20), (0x09, 0x09)))
 _TABLE_BITS = 1 << 26  # 8 MB, whatever the corpus
 _SHIFTS = (0, 14)  # a key of 40 bits has two places in the table
+_COUNT_BITS = 24  # a mined key and its count share 64 bits; higher counts stay at the highest
+_MOST = (1 << _COUNT_BITS) - 1
+_PART_BYTES = 32 << 20  # text whose keys are added up at once
 _GATHER = 1 << 19  # words whose text is put together at once
 _COMMON = 10_000  # words with more than this share of all words are joined from a broadcast
 
@@ -108,25 +113,43 @@ def _mark(keys: DataFrame) -> np.ndarray:
     return table.view(np.uint64)
 
 
-def _mine(docs: DataFrame, length: int, tables, least: int, total: int) -> DataFrame:
-    """Keys of the phrases of ``length`` words that reach the lowered support in some shard and may be frequent in all.
+def _mine(docs: DataFrame, lengths: tuple[int, ...], tables, least: int, total: int) -> DataFrame:
+    """Keys of the phrases of these ``lengths`` that reach the lowered support in some shard and may be frequent in all.
 
     A shard is a slice of whole texts. One with a tenth of the corpus may pass
     over phrases with up to a tenth of ``least - 1`` occurrences; all shards
     together then miss less than ``least`` of any phrase. In a corpus of many
     shards none may miss any, and their counts add up to the exact total.
+
+    Keys travel in order, packed with their counts, in parts by their leading
+    bits. A part holds the keys of about ``_PART_BYTES`` of text.
     """
+    part_bits = max(4, (total // _PART_BYTES).bit_length())
+    edges = np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(64 - part_bits)
 
     def count(part: pa.RecordBatch, texts: Texts) -> list[pa.Array]:
         words = _Words(part, texts)
-        keys, counts = np.unique(words.keys(length)[words.windows(length, tables.value)], return_counts=True)
+        found = np.concatenate([words.keys(length)[words.windows(length, tables.value)] for length in lengths])
+        keys, counts = np.unique(found, return_counts=True)
         missed = (least - 1) * min(len(texts.data), SLICE_BYTES) // total
         frequent = counts > missed
-        return [pa.array(keys[frequent].view(np.int64)), pa.array(counts[frequent])]
+        packed = keys[frequent] << np.uint64(_COUNT_BITS) | np.minimum(counts[frequent], _MOST).astype(np.uint64)
+        ends = np.concatenate([[0], np.searchsorted(packed, edges), [len(packed)]])
+        offsets = pa.py_buffer((8 * ends).astype(np.int64))
+        data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, offsets, pa.py_buffer(packed)])
+        return [pa.array(np.arange(len(ends) - 1)), data.cast(pa.binary())]
+
+    needed = min(least, _MOST) if (least - 1) * SLICE_BYTES < total else 1
+
+    def add_up(part: pa.Table) -> pa.Table:
+        packed = np.sort(np.frombuffer(b"".join(part["packed"].to_pylist()), np.uint64))
+        keys = packed >> np.uint64(_COUNT_BITS)
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        sums = np.add.reduceat(packed & np.uint64(_MOST), first) if len(first) else packed
+        return pa.table({"key": keys[first][sums >= needed].view(np.int64)})
 
-    needed = least if (least - 1) * SLICE_BYTES < total else 1
-    found = map_texts(docs, "key long, n long", count, keep=(), also=("lang",))
-    return found.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= needed).select("key")
+    found = map_texts(docs, "part long, packed binary", count, keep=(), also=("lang",))
+    return found.where(F.octet_length("packed") > 0).groupBy("part").applyInArrow(add_up, "key long")
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> DataFrame:
@@ -139,8 +162,9 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> Data
     context = docs.sparkSession.sparkContext
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     tables: dict[int, np.ndarray] = {}
-    for length in range(1, longest + 1):
-        tables[length] = _mark(_mine(docs, length, context.broadcast(dict(tables)), least, total))
+    for lengths in [(1, 2), *((length,) for length in range(3, longest))]:
+        table = _mark(_mine(docs, lengths, context.broadcast(dict(tables)), least, total))
+        tables |= dict.fromkeys(lengths, table)
     marks = context.broadcast(tables)
 
     def count(part: pa.RecordBatch, texts: Texts) -> list[pa.Array]:

@@ -8,6 +8,7 @@ import pytest
 
 from fraudlake.llm import phrases
 from fraudlake.llm.phrases import collocations
+from fraudlake.llm.words import map_texts
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n long"
 
@@ -75,3 +76,12 @@ def test_no_phrases(spark):
     documents = spark.createDataFrame([(1, "a b c", "en", None, None)], SCHEMA)
     assert collocations(documents).count() == 0
     assert collocations(documents.limit(0)).count() == 0
+
+
+def test_the_texts_are_read_three_times(spark, rows, monkeypatch):
+    """Words and pairs are mined together, triples next; the last reading counts these and the longest phrases."""
+    readings = []
+    monkeypatch.setattr(phrases, "map_texts", lambda *args, **kept: readings.append(1) or map_texts(*args, **kept))
+    documents = spark.createDataFrame(rows, SCHEMA)
+    assert phrases.frequent_phrases(documents, 30, 4).where("length = 4").count() > 0
+    assert len(readings) == 3
